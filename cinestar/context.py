@@ -24,7 +24,7 @@ class RunContext:
 
     run_ts: str
     user: str
-    run_id: str = field(default_factory=lambda: uuid.uuid4().hex[:12])
+    run_id: str = field(default_factory=lambda: f"run-{uuid.uuid4().hex[:12]}")
 
     @classmethod
     def now(cls, spark: SparkSession, user: str | None = None) -> "RunContext":

@@ -88,3 +88,88 @@ value_frequencies = _query(A.value_frequencies)
 bridge_conditional_counts = _query(A.bridge_conditional_counts)
 list_outlier_flags = _query(A.list_outlier_flags)
 join_coverage = _query(A.join_coverage)
+
+
+# ------------------------------------------------------------ profiling
+
+from cinestar.plans import profiling as _P
+
+
+def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Exact column profile of the seven raw sources, saved as a table."""
+    return _P.profile_sources(_cat(spark, source_dir))
+
+
+approx_profile_sources = _query(_P.approx_profile_sources)
+profile_source_keys = _query(_P.profile_source_keys)
+profile_list_columns = _query(_P.profile_list_columns)
+likely_numeric_columns = _query(_P.likely_numeric_columns)
+column_sample_values = _query(_P.column_sample_values)
+column_quality_flags = _query(_P.column_quality_flags)
+source_overview = _query(_P.source_overview)
+sampled_profile = _query(_P.sampled_profile)
+
+
+# ------------------------------------------------------------ quality
+
+from cinestar.plans import quality as _Q
+
+gold_integrity_suite = _query(_Q.integrity_suite)
+gold_foreign_key_checks = _query(_Q.foreign_key_checks)
+gold_write_bands = _query(_Q.write_bands)
+sentinel_rates = _query(_Q.sentinel_rates)
+domain_checks = _query(_Q.domain_checks)
+dimension_member_checks = _query(_Q.dimension_member_checks)
+contract_violations = _query(_Q.contract_violations)
+gold_orphans = _query(_Q.gold_orphans)
+
+
+# ------------------------------------------------------------ pipeline
+
+from cinestar.plans import pipeline as _L
+
+
+def land_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Land the seven sources as bronze tables and reconcile row counts."""
+    return _L.new_pipeline(_cat(spark, source_dir)).land_bronze()
+
+
+def _silver(source):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return _L.silver_job(_cat(spark, source_dir), source)
+    job.__name__ = f"silver_{source}"
+    job.__doc__ = f"Land {source}, clean it into silver with its rejects logged, check the balance."
+    return job
+
+
+silver_name_basics = _silver("name_basics")
+silver_title_basics = _silver("title_basics")
+silver_title_crew = _silver("title_crew")
+silver_title_episode = _silver("title_episode")
+silver_title_principals = _silver("title_principals")
+silver_title_ratings = _silver("title_ratings")
+silver_title_akas = _silver("title_akas")
+
+
+def _silver_run(spark: SparkSession, source_dir: str):
+    p = _L.new_pipeline(_cat(spark, source_dir))
+    p.land_bronze()
+    for source in _L.SOURCES:
+        p.build_silver(source)
+    return p
+
+
+def silver_reject_log(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The reject log after one silver run over all seven sources."""
+    return _silver_run(spark, source_dir).run_rejects()
+
+
+def silver_row_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Accepted = bronze - rejected for every silver table; an imbalance stops the run."""
+    return _silver_run(spark, source_dir).row_conservation()
+
+
+def catalogue_build(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Whole run from raw sources to the validated gold model; rows per gold table."""
+    from cinestar.plans.catalogue import Catalogue
+    return _L.new_pipeline(Catalogue(spark, source_dir)).run()

@@ -47,6 +47,17 @@ class Catalogue:
                 self._memo[name] = build()
             return self._memo[name]
 
+    def set_silver(self, source: str, accepted: DataFrame) -> None:
+        """Use a stored silver table instead of cleaning the raw source again."""
+        with self._lock:
+            rejects = self._memo.get(f"silverpair:{source}", (None, None))[1]
+            self._memo[f"silverpair:{source}"] = (accepted, rejects)
+
+    def set_gold(self, name: str, table: DataFrame) -> None:
+        """Use a stored gold table for later tables and queries."""
+        with self._lock:
+            self._memo[f"gold:{name}"] = table
+
     # ----------------------------------------------------------- raw / bronze
     def raw(self, source: str) -> DataFrame:
         """A raw source as stored, every column text, exact ``\\N`` as NULL."""
