@@ -173,3 +173,57 @@ def catalogue_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole run from raw sources to the validated gold model; rows per gold table."""
     from cinestar.plans.catalogue import Catalogue
     return _L.new_pipeline(Catalogue(spark, source_dir)).run()
+
+
+# ------------------------------------------------------------ code lists
+
+from cinestar.context import new_scratch_dir as _scratch
+from cinestar.sources.storage import write_parquet as _write
+
+
+def codes_from_language_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Language codes from the language page's first wikitable, landed as ref_language_codes."""
+    cat = _cat(spark, source_dir)
+    return _write(cat.language_codes(), f"{_scratch(spark, 'codes')}/ref_language_codes")
+
+
+def codes_from_region_page(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Current and former region codes from the region page, landed as ref_region_codes."""
+    cat = _cat(spark, source_dir)
+    return _write(cat.region_codes(), f"{_scratch(spark, 'codes')}/ref_region_codes")
+
+
+def code_list_checks(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Size, NULL and former-region checks of the two code lists; a failure stops the run."""
+    cat = _cat(spark, source_dir)
+    return _Q.code_list_checks(cat.language_codes(), cat.region_codes())
+
+
+# ------------------------------------------------------------ publishing
+
+from cinestar.plans import publish as _X
+
+
+def export_gold_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Export the 14 gold tables as Parquet folders with tiered file counts."""
+    return _X.export_gold(_cat(spark, source_dir))
+
+
+export_manifest = _query(_X.export_and_manifest)
+load_conformed_gold = _query(_X.export_and_load_conformed)
+serving_views = _query(_X.serving_views)
+publish_catalog = _query(_X.publish_catalog)
+
+
+def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rewrite the large gold tables ordered by their clustering keys."""
+    return _X.clustered_layout(_cat(spark, source_dir))
+
+
+# ------------------------------------------------------------ history
+
+from cinestar.plans import history as _H
+
+scd2_title_history = _query(_H.scd2_title_history)
+upsert_dim_name = _query(_H.upsert_dim_name)
+ratings_as_of_title_version = _query(_H.ratings_as_of_title_version)

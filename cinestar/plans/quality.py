@@ -240,3 +240,37 @@ def gold_orphans(cat: Catalogue) -> DataFrame:
         missing(cat.silver("title_akas"), "titleId", titles, "Tconst", "BRIDGE_AKAS", "titleId", "titleId"),
         crew_missing,
     ])
+
+
+# ------------------------------------------------------------ code lists
+
+# (check, band low, band high) for the extracted code lists.
+CODE_LIST_BANDS = {"language_rows": (150, 220), "region_rows": (200, 300), "region_historical": (5, 5)}
+
+
+def code_list_checks(languages: DataFrame, regions: DataFrame, raise_on_failure: bool = True) -> DataFrame:
+    """Size bands, NULL counts and the number of former regions of the two code lists.
+
+    Any failed check stops the run when ``raise_on_failure`` is set.
+    """
+    lang = languages.agg(F.count(F.lit(1)).alias("language_rows"),
+                         F.count_if(F.col("LanguageCode").isNull()).alias("language_null_codes"),
+                         F.count_if(F.col("LanguageDescription").isNull()).alias("language_null_descriptions"))
+    reg = regions.agg(F.count(F.lit(1)).alias("region_rows"),
+                      F.count_if(F.col("IsHistorical") == "1").alias("region_historical"),
+                      F.count_if(F.col("RegionCode").isNull()).alias("region_null_codes"),
+                      F.count_if(F.col("RegionDescription").isNull()).alias("region_null_descriptions"))
+    names = ["language_rows", "language_null_codes", "language_null_descriptions", "region_rows",
+             "region_historical", "region_null_codes", "region_null_descriptions"]
+    both = lang.crossJoin(reg)
+
+    def passed(name):
+        lo, hi = CODE_LIST_BANDS.get(name, (0, 0))
+        return F.col(name).between(lo, hi)
+
+    cells = F.array(*[F.struct(F.lit(n).alias("check_name"), F.col(n).cast("bigint").alias("observed"),
+                               passed(n).alias("passed")) for n in names])
+    report = both.select(F.inline(cells))
+    if raise_on_failure:
+        raise_on_failed_checks(report, "code list checks")
+    return report

@@ -26,3 +26,14 @@ def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str
     out = df.repartition(files) if files else df
     out.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
+
+
+def list_dirs(spark: SparkSession, path: str) -> list[tuple[str, str]]:
+    """(name, full path) of the sub-folders of ``path``, sorted by name; hidden ones skipped."""
+    fs, p = _fs_path(spark, path)
+    out = []
+    for status in fs.listStatus(p):
+        name = status.getPath().getName()
+        if status.isDirectory() and not name.startswith(("_", ".")):
+            out.append((name, status.getPath().toString()))
+    return sorted(out)
