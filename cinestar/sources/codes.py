@@ -9,6 +9,7 @@ and no page passes through the driver.  Nested tables are not supported.
 from __future__ import annotations
 
 import html as _html
+from functools import lru_cache
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -21,12 +22,21 @@ _CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 _ITEM_RE = r"(?is)<li\b[^>]*>(.*?)</li>"
 
 
-@F.pandas_udf("string")
-def html_unescape(values: pd.Series) -> pd.Series:
+def _unescape_batch(values: pd.Series) -> pd.Series:
     """Decode HTML entities (named and numeric) in a batch of strings."""
     return values.map(lambda v: None if v is None else _html.unescape(v))
 
 
+@lru_cache(maxsize=1)
+def _unescape_udf():
+    return F.pandas_udf(_unescape_batch, "string")
+
+
+def html_unescape(c: Column) -> Column:
+    """Arrow-batched entity decoding (Spark has no built-in for numeric entities)."""
+    return _unescape_udf()(c)
+
+
 def cell_text(c: Column) -> Column:
     """Tags removed, entities decoded, ``[n]`` footnotes removed, then trimmed."""
     no_tags = F.regexp_replace(c, r"<[^>]*>", "")
