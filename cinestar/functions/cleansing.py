@@ -98,16 +98,25 @@ def clean_text(c: Column | str, case: str = "keep",
         _CASES[case](F.trim(c)))
 
 
+# A JSON array of plain strings: no quotes, backslashes or control characters
+# inside items and no spaces between tokens.  Unwrapping such text with string
+# functions gives exactly the parsed items joined by commas.
+SIMPLE_JSON_LIST = r'^\["[^"\\\x00-\x1f]*"(,"[^"\\\x00-\x1f]*")*\]$'
+
+
 def unwrap_json_list(c: Column | str) -> Column:
     """Character lists: a JSON array of strings becomes its items joined by commas.
 
     Missing gives ``Unknown``; text that is not a JSON array loses a leading
-    ``["`` and a trailing ``"]``.
+    ``["`` and a trailing ``"]``.  Plain arrays are unwrapped with string
+    functions; only the rest goes through the JSON parser.
     """
     c = col_of(c)
+    inner = F.substring(c, F.lit(3), F.length(c) - F.lit(4))
     parsed = F.from_json(c, "array<string>")
     stripped = F.regexp_replace(F.regexp_replace(c, r'^\["', ""), r'"\]$', "")
     return (F.when(is_missing(c), F.lit(UNKNOWN_TEXT))
+            .when(c.rlike(SIMPLE_JSON_LIST), F.replace(inner, F.lit('","'), F.lit(",")))
             .when(parsed.isNotNull(), F.array_join(parsed, ","))
             .otherwise(stripped))
 

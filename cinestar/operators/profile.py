@@ -59,23 +59,18 @@ def profile_columns(counts: DataFrame) -> DataFrame:
         F.col("none_literal_count").cast("bigint").alias("none_literal_count"))
 
 
-def approx_profile(df: DataFrame, dataset: str, rsd: float = 0.01) -> DataFrame:
+def approx_profile(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
     """Exact rows and NULLs, approximate distinct values (HyperLogLog++, relative sd ``rsd``).
 
-    One aggregation over the table, no shuffle of values: at rsd 0.01 a 5%
-    error is five standard deviations.
+    ``cells`` is the output of :func:`melt` (possibly for many tables).  One
+    sketch function grouped by column keeps the aggregation buffer small, and
+    only per-partition sketches are shuffled, never the values.  At rsd 0.01
+    a 5% error is five standard deviations.
     """
-    aggs = [F.count(F.lit(1)).alias("__rows")]
-    for c in df.columns:
-        aggs += [F.count_if(F.col(c).isNull()).alias(f"n::{c}"),
-                 F.approx_count_distinct(c, rsd).alias(f"d::{c}")]
-    row = df.agg(*aggs)
-    cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"`n::{c}`").alias("null_count"),
-                               F.col(f"`d::{c}`").cast("double").alias("approx_unique_count"))
-                      for c in df.columns])
-    return row.select(F.lit(dataset).alias("dataset"), F.col("__rows").alias("total_rows"),
-                      F.inline(cells)).select(
-        "dataset", "column_name", "total_rows", "null_count", "approx_unique_count")
+    return cells.groupBy("dataset", "column_name").agg(
+        F.count(F.lit(1)).alias("total_rows"),
+        F.count_if(F.col("value").isNull()).alias("null_count"),
+        F.approx_count_distinct("value", rsd).cast("double").alias("approx_unique_count"))
 
 
 def profile_key(df: DataFrame, dataset: str, keys: list[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import threading
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cinestar.context import RunContext
+from cinestar.context import RunContext, new_scratch_dir
 from cinestar.plans import gold as G
 from cinestar.plans import silver as S
 from cinestar.plans.model import GOLD_TABLES, SOURCES
@@ -40,6 +40,7 @@ class Catalogue:
         self.region_url = region_url
         self._memo: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
+        self._stage_root: str | None = None
 
     def _get(self, name: str, build):
         with self._lock:
@@ -50,8 +51,7 @@ class Catalogue:
     def set_silver(self, source: str, accepted: DataFrame) -> None:
         """Use a stored silver table instead of cleaning the raw source again."""
         with self._lock:
-            rejects = self._memo.get(f"silverpair:{source}", (None, None))[1]
-            self._memo[f"silverpair:{source}"] = (accepted, rejects)
+            self._memo[f"silver:{source}"] = accepted
 
     def set_gold(self, name: str, table: DataFrame) -> None:
         """Use a stored gold table for later tables and queries."""
@@ -60,9 +60,16 @@ class Catalogue:
 
     # ----------------------------------------------------------- raw / bronze
     def raw(self, source: str) -> DataFrame:
-        """A raw source as stored, every column text, exact ``\\N`` as NULL."""
-        return self._get(f"raw:{source}", lambda: read_source(
-            self.spark, self.source_dir, source, SOURCES.get(source), self.fmt))
+        """A raw source as stored, every column text, exact ``\\N`` as NULL.
+
+        A source stored in fewer parts than the cluster runs in parallel (one
+        large file) is spread out, so cleansing does not run in one task.
+        """
+        def read():
+            df = read_source(self.spark, self.source_dir, source, SOURCES.get(source), self.fmt)
+            parallelism = self.spark.sparkContext.defaultParallelism
+            return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+        return self._get(f"raw:{source}", read)
 
     def bronze(self, source: str) -> DataFrame:
         """The raw source with bronze audit columns (not stored)."""
@@ -79,7 +86,20 @@ class Catalogue:
                          lambda: S.clean(source, self.bronze(source), self.ctx))
 
     def silver(self, source: str) -> DataFrame:
-        return self._silver_pair(source)[0]
+        """The accepted silver rows, cleaned once and staged in the shared folder."""
+        return self._get(f"silver:{source}", lambda: self.stage(self._silver_pair(source)[0],
+                                                                 f"silver_{source}"))
+
+    def stage(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` below this catalogue's staging folder and read it back.
+
+        """
+        with self._lock:
+            if self._stage_root is None:
+                self._stage_root = new_scratch_dir(self.spark, "catalogue")
+        path = f"{self._stage_root}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.parquet(path)
 
     def rejects(self, source: str) -> DataFrame:
         return self._silver_pair(source)[1]

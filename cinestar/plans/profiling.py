@@ -32,8 +32,8 @@ def profile_sources(cat: Catalogue, save_to: str | None = None) -> DataFrame:
 
 
 def approx_profile_sources(cat: Catalogue, rsd: float = 0.01) -> DataFrame:
-    """Column profile with approximate distinct counts, one aggregation per source."""
-    return P.union_all([P.approx_profile(cat.raw(s), s, rsd) for s in SOURCES])
+    """Column profile with approximate distinct counts, one aggregation over all sources."""
+    return P.approx_profile(P.union_all([P.melt(cat.raw(s), s) for s in SOURCES]), rsd)
 
 
 def profile_source_keys(cat: Catalogue) -> DataFrame:

@@ -22,14 +22,14 @@ _CELL_RE = r"(?is)<t[dh]\b[^>]*>(.*?)</t[dh]>"
 _ITEM_RE = r"(?is)<li\b[^>]*>(.*?)</li>"
 
 
-def _unescape_batch(values: pd.Series) -> pd.Series:
-    """Decode HTML entities (named and numeric) in a batch of strings."""
-    return values.map(lambda v: None if v is None else _html.unescape(v))
-
-
 @lru_cache(maxsize=1)
 def _unescape_udf():
-    return F.pandas_udf(_unescape_batch, "string")
+    # Defined inside so the function ships to Python workers with the task.
+    def unescape_batch(values: pd.Series) -> pd.Series:
+        """Decode HTML entities (named and numeric) in a batch of strings."""
+        return values.map(lambda v: None if v is None else _html.unescape(v))
+
+    return F.pandas_udf(unescape_batch, "string")
 
 
 def html_unescape(c: Column) -> Column:
