@@ -217,7 +217,10 @@ publish_catalog = _query(_X.publish_catalog)
 
 def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the large gold tables ordered by their clustering keys."""
-    return _X.clustered_layout(_cat(spark, source_dir))
+    cat = _cat(spark, source_dir)
+    root = _scratch(spark, "clustered")
+    _X.ensure_namespaces(spark, root)
+    return _X.clustered_layout(cat, f"{root}/tables", namespace="gold")
 
 
 # ------------------------------------------------------------ history
