@@ -21,9 +21,10 @@ def _cat(spark: SparkSession, source_dir: str):
 
 def _gold(name):
     def job(spark: SparkSession, source_dir: str) -> DataFrame:
-        return _cat(spark, source_dir).gold(name)
+        from cinestar.plans.gold_jobs import publish_gold_table
+        return publish_gold_table(_cat(spark, source_dir), name)
     job.__name__ = f"gold_{name}"
-    job.__doc__ = f"The gold table {name}, built from the raw sources."
+    job.__doc__ = f"Build gold table {name} from the raw sources, store, check and report it."
     return job
 
 

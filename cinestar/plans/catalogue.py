@@ -90,6 +90,13 @@ class Catalogue:
         return self._get(f"silver:{source}", lambda: self.stage(self._silver_pair(source)[0],
                                                                  f"silver_{source}"))
 
+    def warehouse_dir(self) -> str:
+        """Folder where this catalogue's jobs store the tables they publish."""
+        with self._lock:
+            if self._stage_root is None:
+                self._stage_root = new_scratch_dir(self.spark, "catalogue")
+        return f"{self._stage_root}/warehouse"
+
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` below this catalogue's staging folder and read it back.
 
