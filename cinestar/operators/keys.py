@@ -49,26 +49,20 @@ def dense_keys(df: DataFrame, order_by: list[Column | str], key: str, *,
        .withColumn(_POS, F.monotonically_increasing_id())
        .write.mode("overwrite").parquet(path))
     staged = spark.read.parquet(path)
-    # One row per bucket: a table whose size is bounded by the bucket count.
-    offsets = (staged.groupBy(_BUCKET)
-               .agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
-               .withColumn("__offset", F.coalesce(F.sum("__n").over(
-                   Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)),
-                   F.lit(0)))
-               .select(_BUCKET, "__first", "__offset"))
+    # One row per bucket: a table whose size is bounded by the bucket count,
+    # stored once so later reads of the keyed table do not recount.
+    (staged.groupBy(_BUCKET)
+     .agg(F.count(F.lit(1)).alias("__n"), F.min(_POS).alias("__first"))
+     .withColumn("__offset", F.coalesce(F.sum("__n").over(
+         Window.orderBy(_BUCKET).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0)))
+     .select(_BUCKET, "__first", "__offset")
+     .coalesce(1).write.mode("overwrite").parquet(f"{path}/_offsets"))
+    offsets = spark.read.parquet(f"{path}/_offsets")
     keyed = staged.join(F.broadcast(offsets), _BUCKET)
     key_col = (F.col("__offset") + F.col(_POS) - F.col("__first") + F.lit(1)).cast(key_type)
     return keyed.select(key_col.alias(key), *[F.col(c) for c in df.columns])
 
 
-def small_keys(df: DataFrame, order_by: list[Column | str], key: str,
-               key_type: str = KEY_TYPE) -> DataFrame:
-    """``row_number`` over one window, for inputs bounded by a fixed, small size."""
-    cols, rest = _sort_cols(df, order_by)
-    w = Window.orderBy(*cols, *[F.col(c) for c in rest])
-    return df.select(F.row_number().over(w).cast(key_type).alias(key), *df.columns)
-
-
 def survivors(df: DataFrame, key: str | list[str], order_by: list[str]) -> DataFrame:
     """One row per key: the first row in ascending order of ``order_by`` (NULLs first).
 
