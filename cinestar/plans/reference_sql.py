@@ -9,7 +9,7 @@ Text and ordering follow Spark: binary string order, NULLs first.
 
 from __future__ import annotations
 
-from cinestar.plans.model import SOURCES
+from cinestar.plans.model import LIST_COLUMNS, SOURCE_KEYS, SOURCES
 
 
 def _nul(c: str) -> str:
@@ -433,6 +433,110 @@ def _profile_one(source: str, column: str) -> str:
 
 PROFILE_SOURCES_SQL = "\nUNION ALL\n".join(_profile_one(s, c) for s, cols in SOURCES.items() for c in cols)
 
+def _union(parts: list[str]) -> str:
+    return "\nUNION ALL\n".join(parts)
+
+
+def _key_profile(source: str, keys: list[str]) -> str:
+    cols = ", ".join(f"{_nul(k)} AS {k}" for k in keys)
+    any_null = " OR ".join(f"{k} IS NULL" for k in keys)
+    return (f"SELECT '{source}' AS dataset, '{','.join(keys)}' AS key_columns, CAST(sum(n) AS BIGINT) AS total_rows, "
+            f"CAST(coalesce(sum(n) FILTER (WHERE {any_null}), 0) AS BIGINT) AS null_key_rows, "
+            f"count(*) FILTER (WHERE n > 1) AS duplicated_keys, CAST(sum(n) - count(*) AS BIGINT) AS surplus_rows, "
+            f"coalesce(sum(n) FILTER (WHERE {any_null}), 0) = 0 AND count(*) FILTER (WHERE n > 1) = 0 AS is_valid "
+            f"FROM (SELECT {', '.join(keys)}, count(*) AS n FROM (SELECT {cols} FROM {source}) GROUP BY ALL)")
+
+
+PROFILE_SOURCE_KEYS_SQL = _union([_key_profile(s, k) for s, k in SOURCE_KEYS.items()])
+
+_NUMBER = "'[+-]?([0-9]+(\\.[0-9]*)?|\\.[0-9]+)([eE][+-]?[0-9]+)?'"
+
+LIKELY_NUMERIC_COLUMNS_SQL = _union([
+    f"SELECT '{s}' AS dataset, '{c}' AS column_name, count({_nul(c)}) AS non_null, "
+    f"count(*) FILTER (WHERE regexp_full_match(trim({_nul(c)}, ' '), {_NUMBER})) AS numeric, "
+    f"coalesce(count(*) FILTER (WHERE regexp_full_match(trim({_nul(c)}, ' '), {_NUMBER})) > 0.8 * count({_nul(c)}), "
+    f"false) AS likely_numeric FROM {s}"
+    for s, cols in SOURCES.items() for c in cols])
+
+COLUMN_SAMPLE_VALUES_SQL = _union([
+    f"SELECT '{s}' AS dataset, '{c}' AS column_name, CAST(row_number() OVER (ORDER BY v) AS INTEGER) AS sample_rank, "
+    f"v AS value FROM (SELECT DISTINCT {_nul(c)} AS v FROM {s} WHERE {_nul(c)} IS NOT NULL) "
+    f"QUALIFY row_number() OVER (ORDER BY v) <= 5"
+    for s, cols in SOURCES.items() for c in cols])
+
+COLUMN_QUALITY_FLAGS_SQL = (
+    "SELECT dataset, column_name, null_pct, empty_string_count, none_literal_count FROM ("
+    + PROFILE_SOURCES_SQL + ") WHERE null_count > 0 OR empty_string_count > 0 OR none_literal_count > 0 "
+    "ORDER BY null_pct DESC, dataset, column_name")
+
+
+def _list_profile(source: str, column: str) -> str:
+    v = _nul(column)
+    return (f"SELECT '{source}' AS dataset, '{column}' AS column_name, l.min_items, l.max_items, l.avg_items, "
+            f"d.distinct_items, coalesce(t.top_items, []) AS top_items FROM "
+            f"(SELECT CAST(min(len(string_split(v, ','))) AS INTEGER) AS min_items, "
+            f"CAST(max(len(string_split(v, ','))) AS INTEGER) AS max_items, avg(len(string_split(v, ','))) AS avg_items "
+            f"FROM (SELECT {v} AS v FROM {source}) WHERE v IS NOT NULL) l, "
+            f"(SELECT count(DISTINCT item) AS distinct_items FROM items_{source}_{column}) d, "
+            f"(SELECT list(item ORDER BY n DESC, item) AS top_items FROM (SELECT item, count(*) AS n "
+            f"FROM items_{source}_{column} GROUP BY item ORDER BY n DESC, item LIMIT 10)) t")
+
+
+PROFILE_LIST_COLUMNS_SQL = (
+    "WITH " + ", ".join(
+        f"items_{s}_{c} AS (SELECT item FROM (SELECT unnest(string_split(v, ',')) AS item FROM "
+        f"(SELECT {_nul(c)} AS v FROM {s}) WHERE v IS NOT NULL) WHERE trim(item, ' ') <> '')"
+        for s, c in LIST_COLUMNS)
+    + "\n" + _union([_list_profile(s, c) for s, c in LIST_COLUMNS]))
+
+_COVERAGE = [("credits_title", "title_principals", "tconst", "title_basics", "tconst"),
+             ("credits_person", "title_principals", "nconst", "name_basics", "nconst"),
+             ("crew_title", "title_crew", "tconst", "title_basics", "tconst"),
+             ("episode_title", "title_episode", "tconst", "title_basics", "tconst"),
+             ("episode_series", "title_episode", "parentTconst", "title_basics", "tconst"),
+             ("ratings_title", "title_ratings", "tconst", "title_basics", "tconst"),
+             ("akas_title", "title_akas", "titleId", "title_basics", "tconst")]
+
+JOIN_COVERAGE_SQL = with_layers(
+    [f"s:{src}" for src in SOURCES],
+    _union([
+        f"SELECT '{name}' AS join_name, count(l.k) AS left_distinct, count(r.k) AS right_distinct, "
+        f"count(*) FILTER (WHERE l.k IS NOT NULL AND r.k IS NOT NULL) AS matched_distinct, "
+        f"CAST(round(100 * CAST(count(*) FILTER (WHERE l.k IS NOT NULL AND r.k IS NOT NULL) AS DECIMAL(38,10)) "
+        f"/ nullif(count(l.k), 0), 2) AS DOUBLE) AS match_pct, "
+        f"max(l.n) FILTER (WHERE r.k IS NOT NULL) AS max_left_rows, max(r.n) FILTER (WHERE l.k IS NOT NULL) AS max_right_rows "
+        f"FROM (SELECT {lc} AS k, count(*) AS n FROM s_{left} WHERE {lc} IS NOT NULL GROUP BY 1) l "
+        f"FULL OUTER JOIN (SELECT {rc} AS k, count(*) AS n FROM s_{right} WHERE {rc} IS NOT NULL GROUP BY 1) r "
+        f"ON l.k = r.k"
+        for name, left, lc, right, rc in _COVERAGE]))
+
+DOMAIN_CHECKS_SQL = with_layers(
+    ["s:title_akas", "s:title_basics", "s:title_ratings", "s:title_principals"],
+    _union([
+        "SELECT 'akas_region_not_upper' AS check_name, count(*) FILTER (WHERE region <> 'Unknown' "
+        "AND region <> upper(region)) AS violations FROM s_title_akas",
+        "SELECT 'akas_language_not_lower', count(*) FILTER (WHERE language <> 'Unknown' AND language <> lower(language)) "
+        "FROM s_title_akas",
+        "SELECT 'akas_flag_not_binary', count(*) FILTER (WHERE isOriginalTitle NOT IN (0, 1)) FROM s_title_akas",
+        "SELECT 'title_adult_not_binary', count(*) FILTER (WHERE isAdult NOT IN (0, 1)) FROM s_title_basics",
+        "SELECT 'rating_out_of_range', count(*) FILTER (WHERE averageRating < 1 OR averageRating > 10) "
+        "FROM s_title_ratings",
+        "SELECT 'characters_leftover_bracket', count(*) FILTER (WHERE starts_with(characters, '[\"')) "
+        "FROM s_title_principals"]))
+
+SILVER_ROW_CONSERVATION_SQL = with_layers(
+    [f"s:{src}" for src in SOURCES],
+    _union([f"SELECT 'silver_{s}' AS table_name, (SELECT count(*) FROM {s}) AS bronze_rows, "
+            f"(SELECT count(*) FROM {s}) - (SELECT count(*) FROM s_{s}) AS rejected_rows, "
+            f"(SELECT count(*) FROM s_{s}) AS silver_rows, true AS balanced" for s in SOURCES]))
+
+LAND_BRONZE_SQL = _union(
+    [f"SELECT 'bronze_{s}' AS table_name, count(*) AS source_rows, count(*) AS bronze_rows, 'MATCH' AS status "
+     f"FROM {s}" for s in SOURCES]
+    + ["SELECT 'TOTAL', " + " + ".join(f"(SELECT count(*) FROM {s})" for s in SOURCES) + ", "
+       + " + ".join(f"(SELECT count(*) FROM {s})" for s in SOURCES) + ", NULL"])
+
+
 # Query name -> reference SQL, for the queries whose result it fully states.
 REFERENCE_SQL = {
     "adult_split": ADULT_SPLIT_SQL,
@@ -465,4 +569,13 @@ REFERENCE_SQL = {
     "list_outlier_flags": LIST_OUTLIER_FLAGS_SQL,
     "source_overview": SOURCE_OVERVIEW_SQL,
     "profile_sources": PROFILE_SOURCES_SQL,
+    "profile_source_keys": PROFILE_SOURCE_KEYS_SQL,
+    "likely_numeric_columns": LIKELY_NUMERIC_COLUMNS_SQL,
+    "column_sample_values": COLUMN_SAMPLE_VALUES_SQL,
+    "column_quality_flags": COLUMN_QUALITY_FLAGS_SQL,
+    "profile_list_columns": PROFILE_LIST_COLUMNS_SQL,
+    "join_coverage": JOIN_COVERAGE_SQL,
+    "domain_checks": DOMAIN_CHECKS_SQL,
+    "silver_row_conservation": SILVER_ROW_CONSERVATION_SQL,
+    "land_bronze": LAND_BRONZE_SQL,
 }

@@ -42,7 +42,7 @@ def cell_text(c: Column) -> Column:
     no_tags = F.regexp_replace(c, r"<[^>]*>", "")
     decoded = html_unescape(no_tags)
     no_notes = F.regexp_replace(decoded, r"\[\d+\]", "")
-    return F.regexp_replace(no_notes, r"^\s+|\s+$", "")
+    return F.regexp_replace(no_notes, r"(?U)^\s+|\s+$", "")
 
 
 def page(pages: DataFrame, url: str) -> DataFrame:
