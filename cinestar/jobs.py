@@ -231,3 +231,9 @@ from cinestar.plans import history as _H
 scd2_title_history = _query(_H.scd2_title_history)
 upsert_dim_name = _query(_H.upsert_dim_name)
 ratings_as_of_title_version = _query(_H.ratings_as_of_title_version)
+
+
+def dim_date(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Calendar dimension over the catalogue's known release years."""
+    from cinestar.plans.gold import dim_date as build
+    return build(_cat(spark, source_dir).gold("dim_title"))

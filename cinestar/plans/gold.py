@@ -204,3 +204,31 @@ def fact_episodes(silver_episodes: DataFrame, titles: DataFrame, ctx: RunContext
     keyed = dense_keys(facts, ["SeriesTitleKey", "TitleKey", "SeasonNumber", "EpisodeNumber"],
                        "EpisodeKey")
     return with_gold_audit(keyed, ctx)
+
+
+# ------------------------------------------------------------------ calendar
+
+def dim_date(titles: DataFrame) -> DataFrame:
+    """Calendar dimension covering every day of the known release years of the titles.
+
+    ``DateKey`` is ``YYYYMMDD``.  Days come from a distributed range, so only
+    the two boundary years reach the driver.
+    """
+    spark = titles.sparkSession
+    years = titles.filter(F.col("ReleaseYear") != F.lit(UNKNOWN_INT)).agg(
+        F.min("ReleaseYear").alias("lo"), F.max("ReleaseYear").alias("hi")).first()
+    if years["lo"] is None:
+        return spark.createDataFrame([], "DateKey int, FullDate date, Year int, Quarter int, Month int, "
+                                         "MonthName string, Day int, DayOfWeek int, DayName string, "
+                                         "WeekOfYear int, IsWeekend boolean")
+    import datetime as _dt
+    start = _dt.date(years["lo"], 1, 1)
+    days = (_dt.date(years["hi"], 12, 31) - start).days + 1
+    d = F.date_add(F.lit(start), F.col("id").cast("int"))
+    return spark.range(days).select(d.alias("FullDate")).select(
+        F.date_format("FullDate", "yyyyMMdd").cast("int").alias("DateKey"), "FullDate",
+        F.year("FullDate").alias("Year"), F.quarter("FullDate").alias("Quarter"),
+        F.month("FullDate").alias("Month"), F.date_format("FullDate", "MMMM").alias("MonthName"),
+        F.dayofmonth("FullDate").alias("Day"), F.dayofweek("FullDate").alias("DayOfWeek"),
+        F.date_format("FullDate", "EEEE").alias("DayName"), F.weekofyear("FullDate").alias("WeekOfYear"),
+        F.dayofweek("FullDate").isin(1, 7).alias("IsWeekend"))

@@ -78,3 +78,12 @@ def test_bridge_profession_primary_flag(names, ctx):
     b = G.bridge_profession(G.name_survivors_keyed(names), profs, ctx)
     assert sorted((int(r.NameKey), int(r.ProfessionKey), r.IsPrimary) for r in b.collect()) == \
         [(1, 2, 1), (1, 3, 0)]
+
+
+def test_dim_date_spans_known_years(spark):
+    titles = spark.createDataFrame([(2000,), (-9999,), (2001,)], "ReleaseYear int")
+    cal = G.dim_date(titles)
+    rows = cal.orderBy("DateKey").collect()
+    assert len(rows) == 366 + 365
+    assert rows[0].DateKey == 20000101 and rows[-1].DateKey == 20011231
+    assert rows[0].DayName == "Saturday" and rows[0].IsWeekend and rows[0].Quarter == 1
