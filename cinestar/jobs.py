@@ -9,8 +9,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinestar.context import new_scratch_dir as _scratch
 from cinestar.plans import analytics as A
-from cinestar.plans.catalogue import open_catalogue
+from cinestar.plans import history as _H
+from cinestar.plans import pipeline as _L
+from cinestar.plans import profiling as _P
+from cinestar.plans import publish as _X
+from cinestar.plans import quality as _Q
+from cinestar.plans.catalogue import Catalogue, open_catalogue
+from cinestar.sources.storage import write_parquet as _write
 
 
 def _cat(spark: SparkSession, source_dir: str):
@@ -93,8 +100,6 @@ join_coverage = _query(A.join_coverage)
 
 # ------------------------------------------------------------ profiling
 
-from cinestar.plans import profiling as _P
-
 
 def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
     """Exact column profile of the seven raw sources, saved as a table."""
@@ -113,7 +118,6 @@ sampled_profile = _query(_P.sampled_profile)
 
 # ------------------------------------------------------------ quality
 
-from cinestar.plans import quality as _Q
 
 gold_integrity_suite = _query(_Q.integrity_suite)
 gold_foreign_key_checks = _query(_Q.foreign_key_checks)
@@ -127,8 +131,6 @@ gold_orphans = _query(_Q.gold_orphans)
 
 # ------------------------------------------------------------ pipeline
 
-from cinestar.plans import pipeline as _L
-
 
 def land_bronze(spark: SparkSession, source_dir: str) -> DataFrame:
     """Land the seven sources as bronze tables and reconcile row counts."""
@@ -172,15 +174,11 @@ def silver_row_conservation(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def catalogue_build(spark: SparkSession, source_dir: str) -> DataFrame:
     """Whole run from raw sources to the validated gold model; rows per gold table."""
-    from cinestar.plans.catalogue import Catalogue
     return _L.new_pipeline(Catalogue(spark, source_dir)).run()
 
 
 # ------------------------------------------------------------ code lists
 
-from cinestar.context import new_scratch_dir as _scratch
-from cinestar.sources.storage import write_parquet as _write
-
 
 def codes_from_language_page(spark: SparkSession, source_dir: str) -> DataFrame:
     """Language codes from the language page's first wikitable, landed as ref_language_codes."""
@@ -202,8 +200,6 @@ def code_list_checks(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ publishing
 
-from cinestar.plans import publish as _X
-
 
 def export_gold_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
     """Export the 14 gold tables as Parquet folders with tiered file counts."""
@@ -226,7 +222,6 @@ def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------ history
 
-from cinestar.plans import history as _H
 
 scd2_title_history = _query(_H.scd2_title_history)
 upsert_dim_name = _query(_H.upsert_dim_name)
