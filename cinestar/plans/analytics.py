@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
-from cinestar.functions.common import pct, round_half_up
+from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT, known
+from cinestar.functions.common import one_decimal, pct, round_half_up
 from cinestar.operators.lists import list_length
 from cinestar.operators.lookup import broadcast_if_small
 from cinestar.plans.catalogue import Catalogue, title_rating
@@ -222,8 +222,7 @@ def season_distribution(cat: Catalogue) -> DataFrame:
 def series_size_vs_rating(cat: Catalogue) -> DataFrame:
     """Pearson correlation of series size (seasons, episodes) with the series' rating."""
     sizes = (cat.gold("fact_episodes").groupBy(F.col("SeriesTitleKey").alias("TitleKey"))
-             .agg(F.count_distinct(F.when(F.col("SeasonNumber") != F.lit(UNKNOWN_INT),
-                                          F.col("SeasonNumber"))).alias("seasons"),
+             .agg(F.count_distinct(known("SeasonNumber")).alias("seasons"),
                   F.count(F.lit(1)).alias("episodes")))
     rated = sizes.join(title_rating(cat.gold("fact_title_ratings")), "TitleKey") \
                  .join(_titles(cat, "TitleKey"), "TitleKey", "left_semi")
@@ -349,7 +348,7 @@ def rating_coverage(cat: Catalogue) -> DataFrame:
 
 def rating_summary(cat: Catalogue) -> DataFrame:
     """Lowest, highest and mean rating, total votes and rated titles of the ratings fact."""
-    r = F.col("AverageRating").try_cast("decimal(12,1)")
+    r = one_decimal("AverageRating")
     return cat.gold("fact_title_ratings").agg(
         F.min(r).try_cast("decimal(3,1)").alias("min_rating"),
         F.max(r).try_cast("decimal(3,1)").alias("max_rating"),
@@ -364,8 +363,7 @@ def runtime_trend(cat: Catalogue) -> DataFrame:
             .filter(F.col("ReleaseYear") != F.lit(UNKNOWN_INT))
             .groupBy("ReleaseYear")
             .agg(F.count(F.lit(1)).alias("movie_count"),
-                 F.avg(F.when(F.col("RuntimeMinutes") != F.lit(UNKNOWN_INT), F.col("RuntimeMinutes")))
-                 .alias("avg_runtime"))
+                 F.avg(known("RuntimeMinutes")).alias("avg_runtime"))
             .orderBy("ReleaseYear"))
 
 

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.context import RunContext, new_scratch_dir
+from cinestar.functions.common import one_decimal
 from cinestar.plans import gold as G
 from cinestar.plans import silver as S
 from cinestar.plans.model import GOLD_TABLES, SOURCES
@@ -192,7 +193,6 @@ def title_rating(fact_ratings: DataFrame) -> DataFrame:
     are reduced per title with a partially aggregated ``max(struct)``.
     """
     rated = fact_ratings.filter(F.col("AverageRating").isNotNull()).select(
-        "TitleKey", F.struct(F.col("NumVotes"), F.col("AverageRating").try_cast("decimal(12,1)")
-                             .alias("rating")).alias("s"))
+        "TitleKey", F.struct(F.col("NumVotes"), one_decimal("AverageRating").alias("rating")).alias("s"))
     return rated.groupBy("TitleKey").agg(F.max("s").alias("s")).select(
         "TitleKey", F.col("s.rating").alias("rating"), F.col("s.NumVotes").alias("NumVotes"))

@@ -17,7 +17,7 @@ from cinestar.operators.lookup import orphans
 from cinestar.operators.profile import union_all
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.gold import crew_items
-from cinestar.plans.model import FIXED_BANDS, FOREIGN_KEYS, GOLD, GOLD_TABLES
+from cinestar.plans.model import FIXED_BANDS, FOREIGN_KEYS, GOLD_TABLES
 
 # A decimal(10,0) key cannot number more rows than this.
 KEY_CAPACITY = 9_999_999_999
