@@ -5,7 +5,8 @@ window: rows are range-partitioned on the order, sorted within each bucket,
 staged to the shared folder together with their bucket and position, and the
 key is the bucket's offset (a prefix sum over one row per bucket) plus the
 row's place in its bucket.  Staging fixes the bucketing, so the count pass and
-the numbering pass see the same buckets even if tasks are retried.
+the numbering pass see the same buckets even if tasks are retried, and the
+upstream plan (joins, explodes) runs once, not once more for range sampling.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from cinestar.context import scratch_path
 KEY_TYPE = "decimal(10,0)"
 _BUCKET = "__bucket"
 _POS = "__pos"
+_SEQ = "__seq"
 
 
 def _sort_cols(df: DataFrame, order_by: list[Column | str]) -> tuple[list[Column], list[str]]:
@@ -35,20 +37,29 @@ def dense_keys(df: DataFrame, order_by: list[Column | str], key: str, *,
     """Add ``key``: a gapless 1..N number following ``order_by`` (ascending, NULLs first).
 
     Remaining columns break ties, so identical sort keys are numbered in a
-    reproducible order.  The key becomes the first column.  The input is
-    staged once as Parquet under ``stage_dir`` (default: the shared folder).
+    reproducible order.  The key becomes the first column.
+
+    The input is first written once with a position column, which makes
+    identical rows distinguishable: a group of copies holding a large share
+    of all rows is then split over several buckets instead of one.  The
+    staged rows are range-partitioned on the full order, sorted within each
+    bucket and written with their bucket and position; the per-bucket offsets
+    (one row per bucket) are stored next to them.
     """
     spark = df.sparkSession
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     cols, rest = _sort_cols(df, order_by)
-    tie = [F.col(c) for c in rest]
     path = stage_dir or scratch_path(spark, "keys", f"{key}-{uuid.uuid4().hex[:12]}")
-    (df.repartitionByRange(max(1, n), *cols)
-       .sortWithinPartitions(*cols, *tie)
-       .withColumn(_BUCKET, F.spark_partition_id())
-       .withColumn(_POS, F.monotonically_increasing_id())
-       .write.mode("overwrite").parquet(path))
-    staged = spark.read.parquet(path)
+    df.withColumn(_SEQ, F.monotonically_increasing_id()).write.mode("overwrite").parquet(f"{path}/_input")
+    rows = spark.read.parquet(f"{path}/_input")
+    order = [*cols, *[F.col(c) for c in rest], F.col(_SEQ)]
+    (rows.repartitionByRange(max(1, n), *order)
+         .sortWithinPartitions(*order)
+         .withColumn(_BUCKET, F.spark_partition_id())
+         .withColumn(_POS, F.monotonically_increasing_id())
+         .drop(_SEQ)
+         .write.mode("overwrite").parquet(f"{path}/_keyed"))
+    staged = spark.read.parquet(f"{path}/_keyed")
     # One row per bucket: a table whose size is bounded by the bucket count,
     # stored once so later reads of the keyed table do not recount.
     (staged.groupBy(_BUCKET)

@@ -49,3 +49,16 @@ def test_survivors_pick_first_in_order(spark):
         "key string, name string, n int")
     got = {r.key: (r.name, r.n) for r in survivors(df, "key", ["name", "n"]).collect()}
     assert got == {"k1": (None, 5), "k2": ("z", 0), "hot": ("x", 1)}
+
+
+def test_copies_of_one_row_spread_over_buckets(spark):
+    # A third of the rows are copies of one row.
+    df = spark.createDataFrame([("hot", 1)] * 600 + [(f"k{i:04d}", i) for i in range(1200)], "a string, b int")
+    from cinestar.context import new_scratch_dir
+    path = new_scratch_dir(spark, "test-keys")
+    keyed = dense_keys(df, ["a"], "k", buckets=8, stage_dir=path)
+    per_bucket = spark.read.parquet(f"{path}/_keyed").groupBy("__bucket").count().collect()
+    assert len(per_bucket) > 1 and max(r["count"] for r in per_bucket) < 600
+    assert sorted(int(r.k) for r in keyed.select("k").collect()) == list(range(1, 1801))
+    hot = sorted(int(r.k) for r in keyed.filter("a = 'hot'").collect())
+    assert hot == list(range(1, 601))
