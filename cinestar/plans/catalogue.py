@@ -41,13 +41,23 @@ class Catalogue:
         self.region_url = region_url
         self._memo: dict[str, DataFrame] = {}
         self._lock = threading.RLock()
+        self._locks: dict[str, threading.Lock] = {}
         self._stage_root: str | None = None
 
     def _get(self, name: str, build):
+        """Build ``name`` once; different names may build at the same time from several threads."""
         with self._lock:
-            if name not in self._memo:
-                self._memo[name] = build()
-            return self._memo[name]
+            if name in self._memo:
+                return self._memo[name]
+            lock = self._locks.setdefault(name, threading.Lock())
+        with lock:
+            with self._lock:
+                if name in self._memo:
+                    return self._memo[name]
+            value = build()
+            with self._lock:
+                self._memo[name] = value
+            return value
 
     def set_silver(self, source: str, accepted: DataFrame) -> None:
         """Use a stored silver table instead of cleaning the raw source again."""
@@ -172,6 +182,21 @@ class Catalogue:
     def all_gold(self) -> dict[str, DataFrame]:
         return {t.name: self.gold(t.name) for t in GOLD_TABLES}
 
+    def build_gold(self, names: list[str] | None = None, workers: int = 4) -> dict[str, DataFrame]:
+        """Build gold tables concurrently, dimensions first, then bridges and facts.
+
+        Each table is still one or more distributed jobs; running independent
+        tables side by side keeps the cluster busy while small jobs schedule.
+        """
+        from concurrent.futures import ThreadPoolExecutor
+        names = names or [t.name for t in GOLD_TABLES]
+        first = [n for n in names if n.startswith("dim_") and n != "dim_principals"]
+        waves = [first, [n for n in names if n not in first]]
+        with ThreadPoolExecutor(max_workers=workers) as pool:
+            for wave in waves:
+                list(pool.map(self.gold, wave))
+        return {n: self.gold(n) for n in names}
+
 
 _OPEN: dict[tuple, Catalogue] = {}
 _OPEN_LOCK = threading.Lock()
