@@ -7,6 +7,8 @@ take the values the catalogue's reports use by default.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cinestar.context import new_scratch_dir as _scratch
@@ -157,8 +159,8 @@ silver_title_akas = _silver("title_akas")
 def _silver_run(spark: SparkSession, source_dir: str):
     p = _L.new_pipeline(_cat(spark, source_dir))
     p.land_bronze()
-    for source in _L.SOURCES:
-        p.build_silver(source)
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        list(pool.map(p.build_silver, _L.SOURCES))
     return p
 
 
