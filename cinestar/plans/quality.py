@@ -274,3 +274,14 @@ def code_list_checks(languages: DataFrame, regions: DataFrame, raise_on_failure:
     if raise_on_failure:
         raise_on_failed_checks(report, "code list checks")
     return report
+
+
+def row_count_checks(gold, expected: dict[str, int]) -> DataFrame:
+    """Each gold table's row count against an exact expected count (a run parameter)."""
+    parts = []
+    for name, want in expected.items():
+        parts.append(_gold(gold, name).agg(F.count(F.lit(1)).alias("row_count")).select(
+            F.lit(upper_name(name)).alias("table_name"), "row_count",
+            F.lit(want).cast("bigint").alias("expected_count"),
+            F.when(F.col("row_count") == F.lit(want), "PASS").otherwise("FAIL").alias("status")))
+    return union_all(parts)

@@ -27,3 +27,9 @@ def test_code_list_checks_fail_on_defects(spark):
     assert Q.code_list_checks(langs, regions).filter(~F.col("passed")).count() == 0
     with pytest.raises(Q.CheckFailed):
         Q.code_list_checks(langs.limit(10), regions)
+
+
+def test_row_count_checks(spark):
+    gold = {"dim_crew": spark.range(2), "dim_genre": spark.range(3)}
+    got = {r.table_name: r.status for r in Q.row_count_checks(gold, {"dim_crew": 2, "dim_genre": 4}).collect()}
+    assert got == {"DIM_CREW": "PASS", "DIM_GENRE": "FAIL"}
