@@ -19,6 +19,7 @@ def test_int_or_sentinel(spark):
     assert got == [-9999, -9999, -9999, -9999, -9999, -9999, 1999, 7, -9999, -9999]
 
 
+# Names, titles and ids in these tests are made up.
 def test_clean_text_cases(spark):
     assert _one(spark, ["jean-luc McDONALD", "  o'brien  jean "], lambda c: clean_text(c, "initcap")) == \
         ["Jean-luc Mcdonald", "O'brien  Jean"]

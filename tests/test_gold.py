@@ -4,6 +4,7 @@ import pytest
 
 from cinestar.plans import gold as G
 
+# Titles, people and codes below are made up for the tests.
 TITLE_COLS = ("tconst string, titleType string, primaryTitle string, originalTitle string, isAdult int, "
               "startYear int, endYear int, runtimeMinutes int, genres string")
 NAME_COLS = ("nconst string, primaryName string, birthYear int, deathYear int, primaryProfession string, "
