@@ -214,6 +214,11 @@ serving_views = _query(_X.serving_views)
 publish_catalog = _query(_X.publish_catalog)
 
 
+def gold_bucketed_layout(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Write the large gold tables bucketed on their join keys so their joins need no shuffle."""
+    return _X.bucketed_layout(_cat(spark, source_dir))
+
+
 def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
     """Rewrite the large gold tables ordered by their clustering keys."""
     cat = _cat(spark, source_dir)

@@ -62,6 +62,38 @@ def clustered_layout(cat: Catalogue, out_dir: str | None = None, rows_per_file:
     return spark.createDataFrame(rows, "table_name string, clustering_keys string, row_count bigint")
 
 
+# Bucket column per table for the co-located layout: title-keyed tables on
+# TitleKey (episodes on their own title, since one series may hold a large
+# share of all episodes), person-keyed tables on NameKey.
+BUCKET_COLUMNS = {
+    "dim_title": "TitleKey", "dim_principals": "TitleKey", "fact_title_ratings": "TitleKey",
+    "fact_episodes": "TitleKey", "bridge_title_genre": "TitleKey", "bridge_title_crew": "TitleKey",
+    "bridge_akas": "TitleKey", "dim_name": "NameKey", "bridge_profession": "NameKey",
+}
+
+
+def bucketed_layout(cat: Catalogue, namespace: str = "gold_bucketed", buckets: int | None = None,
+                    out_dir: str | None = None) -> DataFrame:
+    """Write the large gold tables bucketed and sorted on their join key, as catalog tables.
+
+    Tables bucketed on the same column into the same number of buckets join
+    without a shuffle, so queries joining credits, ratings, bridges and titles
+    on ``TitleKey`` reuse one partitioning.
+    """
+    spark = cat.spark
+    n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    root = out_dir or new_scratch_dir(spark, "bucketed")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_ident(namespace)} LOCATION '{root}/{namespace}.db'")
+    rows = []
+    for name, column in BUCKET_COLUMNS.items():
+        table = f"{_sql_ident(namespace)}.{_sql_ident(GOLD[name].stored_name)}"
+        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        (cat.gold(name).write.bucketBy(n, column).sortBy(column).mode("overwrite")
+         .option("path", f"{root}/{GOLD[name].stored_name}").saveAsTable(table))
+        rows.append((name, column, n, spark.table(table).count()))
+    return spark.createDataFrame(rows, "table_name string, bucket_column string, buckets int, row_count bigint")
+
+
 def serving_projection(df: DataFrame) -> list:
     """Every column; timestamps cut to whole milliseconds as UTC wall-clock ``timestamp_ntz``."""
     cols = []

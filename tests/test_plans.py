@@ -50,3 +50,20 @@ def test_gold_reads_are_column_pruned(spark, sf):
     cat = open_catalogue(spark, sf)
     plan = _plan(cat.gold("dim_principals").select("Category"))
     assert "Characters" not in plan and "Job" not in plan
+
+
+def test_bucketed_gold_tables_join_without_a_shuffle(spark, sf):
+    from cinestar.plans.publish import bucketed_layout
+    cat = open_catalogue(spark, sf)
+    out = {r.table_name: r.row_count for r in bucketed_layout(cat, "gold_bucketed_test").collect()}
+    assert out["dim_principals"] == cat.gold("dim_principals").count()
+    joined = (spark.table("gold_bucketed_test.gold_dim_principals")
+              .join(spark.table("gold_bucketed_test.gold_dim_title"), "TitleKey")
+              .groupBy("Tconst").count())
+    prev = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = joined._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Exchange hashpartitioning(TitleKey" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", prev)
