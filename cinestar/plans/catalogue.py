@@ -183,18 +183,17 @@ class Catalogue:
     def all_gold(self) -> dict[str, DataFrame]:
         return {t.name: self.gold(t.name) for t in GOLD_TABLES}
 
-    def build_gold(self, names: list[str] | None = None, workers: int = 4) -> dict[str, DataFrame]:
-        """Build gold tables concurrently, dimensions first, then bridges and facts.
+    def build_gold(self, names: list[str] | None = None, workers: int = 6) -> dict[str, DataFrame]:
+        """Build gold tables concurrently; each starts as soon as the tables it reads exist.
 
-        Each table is still one or more distributed jobs; running independent
-        tables side by side keeps the cluster busy while small jobs schedule.
+        Every table is still distributed jobs; running independent tables side
+        by side keeps the cluster busy while small jobs schedule.  A table
+        waits on the per-table lock of any input another thread is building.
         """
         names = names or [t.name for t in GOLD_TABLES]
-        first = [n for n in names if n.startswith("dim_") and n != "dim_principals"]
-        waves = [first, [n for n in names if n not in first]]
         with ThreadPoolExecutor(max_workers=workers) as pool:
-            for wave in waves:
-                list(pool.map(self.gold, wave))
+            list(pool.map(self.silver, SOURCES))
+            list(pool.map(self.gold, names))
         return {n: self.gold(n) for n in names}
 
 
