@@ -45,6 +45,15 @@ class Catalogue:
         self._locks: dict[str, threading.Lock] = {}
         self._stage_root: str | None = None
 
+    @classmethod
+    def published(cls, spark: SparkSession, source_dir: str, gold_dir: str,
+                  ctx: RunContext | None = None) -> "Catalogue":
+        """A catalogue whose gold tables are the stored ``<gold_dir>/gold_<name>`` tables of a finished load."""
+        cat = cls(spark, source_dir, ctx)
+        for t in GOLD_TABLES:
+            cat.set_gold(t.name, spark.read.parquet(f"{gold_dir.rstrip('/')}/{t.stored_name}"))
+        return cat
+
     def _get(self, name: str, build):
         """Build ``name`` once; different names may build at the same time from several threads."""
         with self._lock:

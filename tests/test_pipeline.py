@@ -68,3 +68,14 @@ def test_integrity_and_foreign_keys_find_seeded_defects(spark, src):
     suite = {(r.table_name, r.check_name): r.value for r in Q.integrity_suite(broken).collect()}
     assert suite[("BRIDGE_TITLE_GENRE", "duplicate_keys")] == 1
     assert suite[("DIM_TITLE", "duplicate_keys")] == 0 and suite[("DIM_TITLE", "null_keys")] == 0
+
+
+def test_queries_on_published_gold_match_built_gold(spark, src):
+    from cinestar.plans import analytics as A
+    root = new_scratch_dir(spark, "test-pipeline")
+    p = _pipeline(spark, src, root)
+    p.run()
+    published = Catalogue.published(spark, src, f"{root}/gold")
+    built = Catalogue(spark, src, RunContext("2026-01-05 00:00:00", "tester", "run-a"))
+    for query in (A.rating_trend, A.crew_of_title, A.episodes_per_season, A.title_regions):
+        assert sorted(query(published).collect()) == sorted(query(built).collect())
