@@ -27,6 +27,42 @@ def resolve_key(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str,
     return (df.join(lookup, df[natural] == lookup["__nk"], how).drop("__nk"))
 
 
+# A key holding more than this share of a table's rows is joined separately;
+# there can be at most 1 / HOT_SHARE such keys.
+HOT_SHARE = 0.01
+
+
+def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """Values of ``key`` held by more than ``share`` of the rows (at most ``1 / share`` of them).
+
+    Counting is pre-aggregated per partition, so a key on a third of all rows
+    costs one partial count per task.
+    """
+    total = df.count()
+    counts = df.groupBy(F.col(key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.filter(F.col("__n") > F.lit(share * total)).select("__hot")
+
+
+def resolve_key_split(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, surrogate: str,
+                      alias: str | None = None, share: float = HOT_SHARE) -> DataFrame:
+    """:func:`resolve_key` (inner) with hot keys split off.
+
+    Rows of keys above ``share`` of the table join a broadcast of just those
+    keys' dimension rows, so no task receives a hot key's rows whole; the
+    remaining rows take the ordinary shuffle join.  The broadcast side holds at
+    most ``1 / share`` keys.
+    """
+    hot = F.broadcast(hot_keys(df, natural, share))
+    is_hot = df[natural] == hot["__hot"]
+    hot_rows = df.join(hot, is_hot, "left_semi")
+    cold_rows = df.join(hot, is_hot, "left_anti")
+    lookup = dim.select(F.col(dim_natural).alias("__nk"), F.col(surrogate).alias(alias or surrogate))
+    hot_lookup = F.broadcast(lookup.join(hot, lookup["__nk"] == hot["__hot"], "left_semi"))
+    joined_hot = hot_rows.join(hot_lookup, hot_rows[natural] == hot_lookup["__nk"]).drop("__nk")
+    joined_cold = cold_rows.join(lookup, cold_rows[natural] == lookup["__nk"]).drop("__nk")
+    return joined_hot.unionByName(joined_cold)
+
+
 def resolve_or_unknown(df: DataFrame, dim: DataFrame, code: str, dim_code: str,
                        surrogate: str, alias: str | None = None, unknown: int = -9999) -> DataFrame:
     """Case-insensitive code lookup; a miss becomes ``unknown`` and the row stays.
@@ -44,7 +80,18 @@ def resolve_or_unknown(df: DataFrame, dim: DataFrame, code: str, dim_code: str,
                   .drop("__code", "__key"))
 
 
-def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """Child rows whose key matches no parent key; a NULL key is an orphan too."""
+def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
+            share: float = HOT_SHARE) -> DataFrame:
+    """Child rows whose key matches no parent key; a NULL key is an orphan too.
+
+    Hot child keys (above ``share`` of the rows) are checked against a
+    broadcast of just their parent keys; the other rows take the shuffle join.
+    """
     keys = parent.select(F.col(parent_col).alias("__pk")).filter(F.col("__pk").isNotNull()).distinct()
-    return child.join(keys, child[child_col] == keys["__pk"], "left_anti")
+    hot = F.broadcast(hot_keys(child, child_col, share))
+    is_hot = child[child_col] == hot["__hot"]
+    hot_rows = child.join(hot, is_hot, "left_semi")
+    cold_rows = child.join(hot, is_hot, "left_anti")
+    hot_parents = F.broadcast(keys.join(hot, keys["__pk"] == hot["__hot"], "left_semi"))
+    return (hot_rows.join(hot_parents, hot_rows[child_col] == hot_parents["__pk"], "left_anti")
+            .unionByName(cold_rows.join(keys, cold_rows[child_col] == keys["__pk"], "left_anti")))

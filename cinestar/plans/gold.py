@@ -4,7 +4,9 @@ Dimensions pick one survivor per natural key (pre-aggregated per key),
 bridges and facts resolve natural keys to surrogate keys with equi-joins,
 and every table gets a gapless surrogate key from :func:`dense_keys`.
 Small code-list dimensions are broadcast after a size check; large lookups
-are shuffle joins whose skewed keys adaptive execution splits.
+are shuffle joins.  Lookups with known hot keys (a person on a large share of
+all credits or crew lists, a series with episodes everywhere) split the hot
+keys off into a broadcast join of just their dimension rows.
 """
 
 from __future__ import annotations
@@ -16,7 +18,7 @@ from cinestar.context import OPEN_END, RunContext
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.operators.keys import KEY_TYPE, dense_keys, survivors
 from cinestar.operators.lists import explode_items, explode_positions, stack_roles
-from cinestar.operators.lookup import broadcast_if_small, resolve_key, resolve_or_unknown
+from cinestar.operators.lookup import broadcast_if_small, resolve_key, resolve_key_split, resolve_or_unknown
 
 TITLE_SURVIVOR_ORDER = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
                         "endYear", "runtimeMinutes", "genres"]
@@ -155,7 +157,7 @@ def bridge_title_crew(silver_crew: DataFrame, titles: DataFrame, names: DataFram
     """Title to person links per crew role; items that resolve to no person are dropped."""
     items = crew_items(silver_crew)
     with_title = resolve_key(items, titles, "tconst", "Tconst", "TitleKey")
-    with_name = resolve_key(with_title, names, "item", "NCONST", "NameKey")
+    with_name = resolve_key_split(with_title, names, "item", "NCONST", "NameKey")
     links = with_name.select(_key("CrewKey").alias("CrewKey"), "TitleKey", "NameKey")
     return with_gold_audit(dense_keys(links, ["TitleKey", "CrewKey", "NameKey"], "titleCrewKey"), ctx)
 
@@ -178,7 +180,7 @@ def dim_principals(silver_credits: DataFrame, titles: DataFrame, names: DataFram
                    ctx: RunContext) -> DataFrame:
     """Credits whose title and person both resolve."""
     rows = resolve_key(silver_credits, titles, "tconst", "Tconst", "TitleKey")
-    rows = resolve_key(rows, names, "nconst", "NCONST", "NameKey")
+    rows = resolve_key_split(rows, names, "nconst", "NCONST", "NameKey")
     credits = rows.select("NameKey", "TitleKey", F.col("ordering").cast("int").alias("Ordering"),
                           F.col("category").alias("Category"), F.col("job").alias("Job"),
                           F.col("characters").alias("Characters"))
@@ -198,7 +200,7 @@ def fact_title_ratings(silver_ratings: DataFrame, titles: DataFrame, ctx: RunCon
 def fact_episodes(silver_episodes: DataFrame, titles: DataFrame, ctx: RunContext) -> DataFrame:
     """Episodes whose own id and series id both resolve to current titles."""
     rows = resolve_key(silver_episodes, titles, "tconst", "Tconst", "TitleKey")
-    rows = resolve_key(rows, titles, "parentTconst", "Tconst", "TitleKey", alias="SeriesTitleKey")
+    rows = resolve_key_split(rows, titles, "parentTconst", "Tconst", "TitleKey", alias="SeriesTitleKey")
     facts = rows.select("TitleKey", "SeriesTitleKey", F.col("seasonNumber").alias("SeasonNumber"),
                         F.col("episodeNumber").alias("EpisodeNumber"))
     keyed = dense_keys(facts, ["SeriesTitleKey", "TitleKey", "SeasonNumber", "EpisodeNumber"],

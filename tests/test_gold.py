@@ -88,3 +88,16 @@ def test_dim_date_spans_known_years(spark):
     assert len(rows) == 366 + 365
     assert rows[0].DateKey == 20000101 and rows[-1].DateKey == 20011231
     assert rows[0].DayName == "Saturday" and rows[0].IsWeekend and rows[0].Quarter == 1
+
+
+def test_hot_keys_join_apart_with_the_same_result(spark):
+    from cinestar.operators.lookup import hot_keys, resolve_key, resolve_key_split
+    # A third of the credits belong to one made-up person.
+    credits = spark.createDataFrame([("nm1", i) for i in range(300)] + [(f"nm{i}", i) for i in range(2, 600)]
+                                    + [("nm404", 1)], "nconst string, n int")
+    names = spark.createDataFrame([(f"nm{i}", i) for i in range(1, 600)], "NCONST string, NameKey int")
+    assert [r["__hot"] for r in hot_keys(credits, "nconst").collect()] == ["nm1"]
+    split = resolve_key_split(credits, names, "nconst", "NCONST", "NameKey")
+    plain = resolve_key(credits, names, "nconst", "NCONST", "NameKey")
+    assert sorted(split.collect()) == sorted(plain.collect())
+    assert split.filter("nconst = 'nm1'").count() == 300
