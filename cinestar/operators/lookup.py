@@ -36,11 +36,12 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """Values of ``key`` held by more than ``share`` of the rows (at most ``1 / share`` of them).
 
     Counting is pre-aggregated per partition, so a key on a third of all rows
-    costs one partial count per task.
+    costs one partial count per task.  The row total is a scalar subquery over
+    the same counts, so finding the keys starts no job of its own.
     """
-    total = df.count()
     counts = df.groupBy(F.col(key).alias("__hot")).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.filter(F.col("__n") > F.lit(share * total)).select("__hot")
+    total = counts.agg(F.sum("__n")).scalar()
+    return counts.filter(F.col("__n") > F.lit(share) * total).select("__hot")
 
 
 def resolve_key_split(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, surrogate: str,
@@ -95,3 +96,16 @@ def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str
     hot_parents = F.broadcast(keys.join(hot, keys["__pk"] == hot["__hot"], "left_semi"))
     return (hot_rows.join(hot_parents, hot_rows[child_col] == hot_parents["__pk"], "left_anti")
             .unionByName(cold_rows.join(keys, cold_rows[child_col] == keys["__pk"], "left_anti")))
+
+
+def orphan_count(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
+    """One row, ``orphan_rows``: child rows whose key matches no parent key (a NULL key counts).
+
+    Child keys are counted before the anti-join, so each task sends one
+    partial count per distinct key: a key on a third of all rows costs no
+    more to check than any other, and the join sees distinct keys only.
+    """
+    per_key = child.groupBy(F.col(child_col).alias("__ck")).agg(F.count(F.lit(1)).alias("__n"))
+    keys = parent.select(F.col(parent_col).alias("__pk")).filter(F.col("__pk").isNotNull()).distinct()
+    missing = per_key.join(keys, per_key["__ck"] == keys["__pk"], "left_anti")
+    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinestar.context import OPEN_END
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.functions.common import pct
-from cinestar.operators.lookup import orphans
+from cinestar.operators.lookup import orphan_count, orphans
 from cinestar.operators.profile import union_all
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.gold import crew_items
@@ -64,8 +64,7 @@ def foreign_key_checks(gold) -> DataFrame:
     """Orphan rows for each of the 15 foreign keys; a NULL key is an orphan."""
     parts = []
     for child, ccol, parent, pcol in FOREIGN_KEYS:
-        n = orphans(_gold(gold, child).select(ccol), _gold(gold, parent), ccol, pcol).agg(
-            F.count(F.lit(1)).alias("orphan_rows"))
+        n = orphan_count(_gold(gold, child), _gold(gold, parent), ccol, pcol)
         parts.append(n.select(F.lit(upper_name(child)).alias("child_table"),
                               F.lit(ccol).alias("child_column"),
                               F.lit(upper_name(parent)).alias("parent_table"), "orphan_rows"))

@@ -44,3 +44,15 @@ def test_orphans_with_a_hot_key_match_plain_anti_join(spark):
     want = child.join(parent.withColumnRenamed("k", "p"), child["k"] == F.col("p"), "left_anti")
     assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
     assert got.filter("k = 'k0'").count() == 300 and got.filter("k is null").count() == 1
+
+
+def test_orphan_count_matches_row_level_anti_join(spark):
+    from cinestar.operators.lookup import orphan_count
+    # Made-up keys: a third of the rows share one orphan key, plus NULLs and repeats.
+    child = spark.createDataFrame([("k0",)] * 300 + [(f"k{i}",) for i in range(1, 600)] + [("k1",)] * 5
+                                  + [(None,)] * 3, "k string")
+    parent = spark.createDataFrame([(f"k{i}",) for i in range(1, 500)] + [(None,)], "k string")
+    want = child.join(parent.withColumnRenamed("k", "p"), child["k"] == F.col("p"), "left_anti").count()
+    assert orphan_count(child, parent, "k", "k").collect()[0].orphan_rows == want == 300 + 100 + 3
+    empty = child.limit(0)
+    assert orphan_count(empty, parent, "k", "k").collect()[0].orphan_rows == 0
