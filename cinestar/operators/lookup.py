@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 # Largest dimension we broadcast; anything bigger goes through a shuffle join.
 BROADCAST_MAX_ROWS = 100_000
@@ -44,24 +45,37 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     return counts.filter(F.col("__n") > F.lit(share) * total).select("__hot")
 
 
-def resolve_key_split(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, surrogate: str,
-                      alias: str | None = None, share: float = HOT_SHARE) -> DataFrame:
-    """:func:`resolve_key` (inner) with hot keys split off.
+def _hashable(df: DataFrame) -> list[Column]:
+    return [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
 
-    Rows of keys above ``share`` of the table join a broadcast of just those
-    keys' dimension rows, so no task receives a hot key's rows whole; the
-    remaining rows take the ordinary shuffle join.  The broadcast side holds at
-    most ``1 / share`` keys.
+
+def resolve_key_salted(df: DataFrame, dim: DataFrame, natural: str, dim_natural: str, surrogate: str,
+                       alias: str | None = None, hot: DataFrame | None = None,
+                       share: float = HOT_SHARE, salts: int | None = None) -> DataFrame:
+    """:func:`resolve_key` (inner) with the rows of hot keys spread over ``salts`` join tasks.
+
+    ``hot`` (a ``__hot`` column, as from :func:`hot_keys`) may be found on a
+    staged source of ``df`` so the upstream plan runs once; any set of keys
+    gives the same result, only the spread changes.  A hot row's salt hashes
+    its map task and its content, so copies of one row in many tasks spread
+    as well; each hot key's dimension row is repeated once per salt (at most
+    ``1 / share`` keys times ``salts`` extra rows).  Other rows keep salt 0.
+    One pass over ``df`` and one shuffle join.
     """
-    hot = F.broadcast(hot_keys(df, natural, share))
-    is_hot = df[natural] == hot["__hot"]
-    hot_rows = df.join(hot, is_hot, "left_semi")
-    cold_rows = df.join(hot, is_hot, "left_anti")
+    n = salts or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    hot = hot if hot is not None else hot_keys(df, natural, share)
+    flags = F.broadcast(hot.select("__hot", F.lit(n).alias("__spread")))
+    salt = F.pmod(F.xxhash64(F.spark_partition_id(), *_hashable(df)), F.col("__spread"))
+    rows = (df.join(flags, df[natural] == flags["__hot"], "left")
+              .withColumn("__rsalt", F.when(F.col("__spread").isNotNull(), salt).otherwise(F.lit(0)))
+              .drop("__hot", "__spread"))
     lookup = dim.select(F.col(dim_natural).alias("__nk"), F.col(surrogate).alias(alias or surrogate))
-    hot_lookup = F.broadcast(lookup.join(hot, lookup["__nk"] == hot["__hot"], "left_semi"))
-    joined_hot = hot_rows.join(hot_lookup, hot_rows[natural] == hot_lookup["__nk"]).drop("__nk")
-    joined_cold = cold_rows.join(lookup, cold_rows[natural] == lookup["__nk"]).drop("__nk")
-    return joined_hot.unionByName(joined_cold)
+    lookup = (lookup.join(flags, lookup["__nk"] == flags["__hot"], "left")
+                    .withColumn("__lsalt", F.explode(F.sequence(
+                        F.lit(0), F.coalesce(F.col("__spread"), F.lit(1)) - F.lit(1))))
+                    .drop("__hot", "__spread"))
+    cond = (rows[natural] == lookup["__nk"]) & (rows["__rsalt"] == lookup["__lsalt"])
+    return rows.join(lookup, cond).drop("__nk", "__rsalt", "__lsalt")
 
 
 def resolve_or_unknown(df: DataFrame, dim: DataFrame, code: str, dim_code: str,
