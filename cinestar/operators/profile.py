@@ -22,6 +22,19 @@ def union_all(frames: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, frames)
 
 
+def side_by_side(first: DataFrame, *others: DataFrame) -> DataFrame:
+    """The columns of several one-row results in one row.
+
+    Each further result is a scalar subquery (it fails if it has more than
+    one row), so no join of any kind is planned.
+    """
+    cols = [F.col(c) for c in first.columns]
+    for other in others:
+        packed = other.select(F.struct(*other.columns).alias("s")).scalar()
+        cols += [packed.getField(c).alias(c) for c in other.columns]
+    return first.select(*cols)
+
+
 def melt(df: DataFrame, dataset: str, columns: list[str] | None = None) -> DataFrame:
     """(dataset, column_name, value) for every cell of ``columns`` (text)."""
     columns = columns or df.columns
@@ -111,7 +124,7 @@ def profile_list(df: DataFrame, dataset: str, column: str, top: int = 10,
     w = Window.orderBy(F.desc("n"), F.asc("item"))
     ranked = items.withColumn("rk", F.row_number().over(w)).filter(F.col("rk") <= top)
     tops = ranked.agg(F.sort_array(F.collect_list(F.struct("rk", "item"))).alias("t"))
-    return (lengths.crossJoin(distinct).crossJoin(tops)
+    return (side_by_side(lengths, distinct, tops)
             .select(F.lit(dataset).alias("dataset"), F.lit(column).alias("column_name"),
                     "min_items", "max_items", "avg_items", "distinct_items",
                     F.coalesce(F.col("t.item"), F.array().cast("array<string>")).alias("top_items")))

@@ -16,6 +16,7 @@ from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT, known
 from cinestar.functions.common import one_decimal, pct, round_half_up
 from cinestar.operators.lists import list_length
 from cinestar.operators.lookup import broadcast_if_small
+from cinestar.operators.profile import side_by_side
 from cinestar.plans.catalogue import Catalogue, title_rating
 
 
@@ -341,7 +342,7 @@ def rating_coverage(cat: Catalogue) -> DataFrame:
     """Share of current titles with a rating, in percent with one decimal."""
     rated = cat.gold("fact_title_ratings").agg(F.count_distinct("TitleKey").alias("rated_titles"))
     current = cat.gold("dim_title").agg(F.count_if(F.col("IsCurrent")).alias("current_titles"))
-    return rated.crossJoin(current).select(
+    return side_by_side(rated, current).select(
         "rated_titles", "current_titles",
         pct("rated_titles", "current_titles", 1).alias("coverage_pct"))
 
@@ -411,7 +412,7 @@ def bridge_conditional_counts(cat: Catalogue) -> DataFrame:
         F.count_if(F.col("RegionKey") == unknown).alias("unknown_regions"),
         F.count_if(F.col("LanguageKey") != unknown).alias("matched_languages"),
         F.count_if(F.col("LanguageKey") == unknown).alias("unknown_languages"))
-    return prof.crossJoin(crew).crossJoin(akas)
+    return side_by_side(prof, crew, akas)
 
 
 def list_outlier_flags(cat: Catalogue, max_directors: int = 50, max_writers: int = 100) -> DataFrame:

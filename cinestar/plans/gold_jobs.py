@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from cinestar.context import OPEN_END
 from cinestar.functions.cleansing import UNKNOWN_INT
-from cinestar.operators.lookup import orphans
+from cinestar.operators.profile import side_by_side
 from cinestar.plans import analytics as A
 from cinestar.plans import quality as Q
 from cinestar.plans.catalogue import Catalogue
@@ -65,14 +65,18 @@ def _unmatched_genres(cat: Catalogue) -> DataFrame:
 
 
 def _unresolved_crew(cat: Catalogue) -> DataFrame:
-    missing = orphans(crew_items(cat.silver("title_crew")), cat.gold("dim_name"), "item", "NCONST")
-    return missing.groupBy("list_column").agg(F.count(F.lit(1)).alias("unresolved_items"))
+    # Items are counted per person before the anti-join, so a hot person costs one row per task.
+    per_item = (crew_items(cat.silver("title_crew")).groupBy("list_column", "item")
+                .agg(F.count(F.lit(1)).alias("n")))
+    names = cat.gold("dim_name").select(F.col("NCONST").alias("item")).filter(F.col("item").isNotNull())
+    missing = per_item.join(names, per_item["item"] == names["item"], "left_anti")
+    return missing.groupBy("list_column").agg(F.sum("n").alias("unresolved_items"))
 
 
 def _dropped_credits(cat: Catalogue) -> DataFrame:
     silver = cat.silver("title_principals").agg(F.count(F.lit(1)).alias("silver_rows"))
     kept = cat.gold("dim_principals").agg(F.count(F.lit(1)).alias("gold_rows"))
-    return silver.crossJoin(kept).withColumn("dropped", F.col("silver_rows") - F.col("gold_rows"))
+    return side_by_side(silver, kept).withColumn("dropped", F.col("silver_rows") - F.col("gold_rows"))
 
 
 REPORTS = {

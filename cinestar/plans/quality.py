@@ -14,7 +14,7 @@ from cinestar.context import OPEN_END
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.functions.common import pct
 from cinestar.operators.lookup import orphan_count, orphans
-from cinestar.operators.profile import union_all
+from cinestar.operators.profile import side_by_side, union_all
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.gold import crew_items
 from cinestar.plans.model import FIXED_BANDS, FOREIGN_KEYS, GOLD_TABLES
@@ -261,7 +261,7 @@ def code_list_checks(languages: DataFrame, regions: DataFrame, raise_on_failure:
                       F.count_if(F.col("RegionDescription").isNull()).alias("region_null_descriptions"))
     names = ["language_rows", "language_null_codes", "language_null_descriptions", "region_rows",
              "region_historical", "region_null_codes", "region_null_descriptions"]
-    both = lang.crossJoin(reg)
+    both = side_by_side(lang, reg)
 
     def passed(name):
         lo, hi = CODE_LIST_BANDS.get(name, (0, 0))

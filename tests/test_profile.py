@@ -1,6 +1,8 @@
 """Column and list profiles against brute-force pandas versions."""
 
 import pandas as pd
+import pytest
+from pyspark.sql import functions as F
 
 from cinestar.operators import profile as P
 
@@ -36,3 +38,15 @@ def test_sample_values_smallest_first(spark):
     df = spark.createDataFrame([(v,) for v in ["b", "a", "a", None, "B", "c", "d", "e", "f"]], "v string")
     got = [r.value for r in P.sample_values(df, "t", 5).orderBy("sample_rank").collect()]
     assert got == ["B", "a", "b", "c", "d"]
+
+
+def test_side_by_side_joins_one_row_results_without_a_join(spark):
+    from cinestar.operators.profile import side_by_side
+    a = spark.range(10).agg(F.count(F.lit(1)).alias("n"))
+    b = spark.range(10).agg(F.max("id").alias("hi"), F.min("id").alias("lo"))
+    got = side_by_side(a, b)
+    assert got.columns == ["n", "hi", "lo"]
+    assert [tuple(r) for r in got.collect()] == [(10, 9, 0)]
+    assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
+    with pytest.raises(Exception, match="(?i)more than one row"):
+        side_by_side(a, spark.range(2).withColumnRenamed("id", "x")).collect()
