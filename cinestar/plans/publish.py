@@ -87,7 +87,7 @@ def bucketed_layout(cat: Catalogue, namespace: str = "gold_bucketed", buckets: i
     rows = []
     for name, column in BUCKET_COLUMNS.items():
         table = f"{_sql_ident(namespace)}.{_sql_ident(GOLD[name].stored_name)}"
-        spark.sql(f"DROP TABLE IF EXISTS {table}")
+        unregister_external(spark, namespace, GOLD[name].stored_name)
         (cat.gold(name).write.bucketBy(n, column).sortBy(column).mode("overwrite")
          .option("path", f"{root}/{GOLD[name].stored_name}").saveAsTable(table))
         rows.append((name, column, n, spark.table(table).count()))
@@ -122,10 +122,24 @@ def ensure_namespaces(spark: SparkSession, root: str) -> None:
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {_sql_ident(layer)} LOCATION '{root}/{layer}.db'")
 
 
+def unregister_external(spark: SparkSession, namespace: str, name: str) -> None:
+    """Remove an earlier external entry ``namespace.name``; its files stay where they are.
+
+    A managed table of that name is left alone and stops the run, since
+    dropping it would delete data this library did not write.
+    """
+    if not spark.catalog.tableExists(name, namespace):
+        return
+    kind = spark.catalog.getTable(f"{namespace}.{name}").tableType
+    if kind != "EXTERNAL":
+        raise RuntimeError(f"{namespace}.{name} exists as a {kind.lower()} table; not replacing it")
+    spark.sql(f"DROP TABLE {_sql_ident(namespace)}.{_sql_ident(name)}")
+
+
 def register_table(spark: SparkSession, namespace: str, name: str, path: str,
                    clustering: str | None = None) -> None:
-    """Register Parquet files at ``path`` as an external table (replacing an earlier entry)."""
-    spark.sql(f"DROP TABLE IF EXISTS {_sql_ident(namespace)}.{_sql_ident(name)}")
+    """Register Parquet files at ``path`` as an external table (replacing an earlier external entry)."""
+    unregister_external(spark, namespace, name)
     props = f" TBLPROPERTIES ('clustering_keys'='{clustering}')" if clustering else ""
     spark.sql(f"CREATE TABLE {_sql_ident(namespace)}.{_sql_ident(name)} USING parquet "
               f"LOCATION '{path}'{props}")

@@ -2,6 +2,8 @@
 
 import os
 
+import pytest
+
 from cinestar.context import new_scratch_dir
 from cinestar.plans.model import GOLD
 from cinestar.sources import export as X
@@ -41,3 +43,16 @@ def test_clustered_files_hold_disjoint_ranges(spark):
               .groupBy("f").agg(F.min("k").alias("lo"), F.max("k").alias("hi")).orderBy("lo").collect())
     assert len(ranges) == 4
     assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
+
+
+def test_register_table_never_drops_a_managed_table(spark, tmp_path):
+    from cinestar.plans.publish import register_table
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS reg_guard_test LOCATION '{tmp_path}/reg_guard_test.db'")
+    spark.range(3).write.mode("overwrite").saveAsTable("reg_guard_test.kept")
+    spark.range(2).write.parquet(str(tmp_path / "ext"))
+    with pytest.raises(RuntimeError, match="managed"):
+        register_table(spark, "reg_guard_test", "kept", str(tmp_path / "ext"))
+    assert spark.table("reg_guard_test.kept").count() == 3
+    register_table(spark, "reg_guard_test", "ext", str(tmp_path / "ext"))
+    register_table(spark, "reg_guard_test", "ext", str(tmp_path / "ext"))
+    assert spark.table("reg_guard_test.ext").count() == 2
