@@ -72,18 +72,25 @@ def profile_columns(counts: DataFrame) -> DataFrame:
         F.col("none_literal_count").cast("bigint").alias("none_literal_count"))
 
 
-def approx_profile(cells: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Exact rows and NULLs, approximate distinct values (HyperLogLog++, relative sd ``rsd``).
+def approx_profile(df: DataFrame, dataset: str, rsd: float = 0.01) -> DataFrame:
+    """Exact rows and NULLs, approximate distinct values (HyperLogLog++, relative sd ``rsd``), per column.
 
-    ``cells`` is the output of :func:`melt` (possibly for many tables).  One
-    sketch function grouped by column keeps the aggregation buffer small, and
-    only per-partition sketches are shuffled, never the values.  At rsd 0.01
+    One global aggregation over ``df`` with one sketch per column: each task
+    keeps one small sketch per column (about 13 KB at rsd 0.01) and only the
+    sketches are shuffled, never the values or one row per cell.  At rsd 0.01
     a 5% error is five standard deviations.
     """
-    return cells.groupBy("dataset", "column_name").agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_if(F.col("value").isNull()).alias("null_count"),
-        F.approx_count_distinct("value", rsd).cast("double").alias("approx_unique_count"))
+    aggs = [F.count(F.lit(1)).alias("__rows")]
+    for i, c in enumerate(df.columns):
+        aggs += [F.count_if(F.col(c).isNull()).alias(f"__nulls{i}"),
+                 F.approx_count_distinct(c, rsd).alias(f"__distinct{i}")]
+    row = df.agg(*aggs)
+    cells = F.array(*[F.struct(F.lit(c).alias("column_name"),
+                               F.col("__rows").alias("total_rows"),
+                               F.col(f"__nulls{i}").cast("bigint").alias("null_count"),
+                               F.col(f"__distinct{i}").cast("double").alias("approx_unique_count"))
+                      for i, c in enumerate(df.columns)])
+    return row.select(F.lit(dataset).alias("dataset"), F.inline(cells))
 
 
 def profile_key(df: DataFrame, dataset: str, keys: list[str]) -> DataFrame:

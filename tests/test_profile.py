@@ -50,3 +50,20 @@ def test_side_by_side_joins_one_row_results_without_a_join(spark):
     assert "Join" not in got._jdf.queryExecution().optimizedPlan().toString()
     with pytest.raises(Exception, match="(?i)more than one row"):
         side_by_side(a, spark.range(2).withColumnRenamed("id", "x")).collect()
+
+
+def test_approx_profile_within_five_percent_of_exact(spark, data_dir):
+    from cinestar.plans.model import SOURCES
+    from cinestar.sources.raw import read_source
+    src = f"{data_dir}/sf0.01"
+    for name in ["title_principals", "name_basics"]:
+        df = read_source(spark, src, name, SOURCES.get(name), "parquet")
+        pdf = df.toPandas()
+        got = {r.column_name: r for r in P.approx_profile(df, name).collect()}
+        assert set(got) == set(pdf.columns)
+        for c in pdf.columns:
+            exact = pdf[c].dropna().nunique()
+            r = got[c]
+            assert r.dataset == name and r.total_rows == len(pdf)
+            assert r.null_count == pdf[c].isna().sum()
+            assert abs(r.approx_unique_count - exact) <= 0.05 * exact, (name, c)
