@@ -59,7 +59,7 @@ def test_approx_profile_within_five_percent_of_exact(spark, data_dir):
     for name in ["title_principals", "name_basics"]:
         df = read_source(spark, src, name, SOURCES.get(name), "parquet")
         pdf = df.toPandas()
-        got = {r.column_name: r for r in P.approx_profile(df, name).collect()}
+        got = {r.column_name: r for r in P.approx_profile(P.melt(df, name)).collect()}
         assert set(got) == set(pdf.columns)
         for c in pdf.columns:
             exact = pdf[c].dropna().nunique()
