@@ -96,20 +96,22 @@ def resolve_or_unknown(df: DataFrame, dim: DataFrame, code: str, dim_code: str,
 
 
 def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str,
-            share: float = HOT_SHARE) -> DataFrame:
+            max_broadcast: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Child rows whose key matches no parent key; a NULL key is an orphan too.
 
-    Hot child keys (above ``share`` of the rows) are checked against a
-    broadcast of just their parent keys; the other rows take the shuffle join.
+    Orphan keys are found first, among the distinct child keys (partially
+    aggregated, so a key on a third of all rows costs one row per task).
+    The child rows are then fetched with a semi-join on those keys: when
+    they are few (at most ``max_broadcast``, checked) the keys are broadcast
+    and the child table is never shuffled; otherwise it is a shuffle
+    semi-join, whose skewed partitions adaptive execution splits.
     """
     keys = parent.select(F.col(parent_col).alias("__pk")).filter(F.col("__pk").isNotNull()).distinct()
-    hot = F.broadcast(hot_keys(child, child_col, share))
-    is_hot = child[child_col] == hot["__hot"]
-    hot_rows = child.join(hot, is_hot, "left_semi")
-    cold_rows = child.join(hot, is_hot, "left_anti")
-    hot_parents = F.broadcast(keys.join(hot, keys["__pk"] == hot["__hot"], "left_semi"))
-    return (hot_rows.join(hot_parents, hot_rows[child_col] == hot_parents["__pk"], "left_anti")
-            .unionByName(cold_rows.join(keys, cold_rows[child_col] == keys["__pk"], "left_anti")))
+    child_keys = child.select(F.col(child_col).alias("__ck")).filter(F.col("__ck").isNotNull()).distinct()
+    missing = broadcast_if_small(child_keys.join(keys, child_keys["__ck"] == keys["__pk"], "left_anti"),
+                                 max_broadcast)
+    unmatched = child.join(missing, child[child_col] == missing["__ck"], "left_semi")
+    return unmatched.unionByName(child.filter(F.col(child_col).isNull()))
 
 
 def orphan_count(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:

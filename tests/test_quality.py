@@ -40,10 +40,11 @@ def test_orphans_with_a_hot_key_match_plain_anti_join(spark):
     # A third of the made-up child rows share one key, which has no parent.
     child = spark.createDataFrame([("k0",)] * 300 + [(f"k{i}",) for i in range(1, 600)] + [(None,)], "k string")
     parent = spark.createDataFrame([(f"k{i}",) for i in range(1, 500)], "k string")
-    got = orphans(child, parent, "k", "k")
     want = child.join(parent.withColumnRenamed("k", "p"), child["k"] == F.col("p"), "left_anti")
-    assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
-    assert got.filter("k = 'k0'").count() == 300 and got.filter("k is null").count() == 1
+    for bound in (100_000, 5):  # broadcast orphan keys, and the shuffle semi-join beyond the bound
+        got = orphans(child, parent, "k", "k", max_broadcast=bound)
+        assert sorted(got.collect(), key=str) == sorted(want.collect(), key=str)
+        assert got.filter("k = 'k0'").count() == 300 and got.filter("k is null").count() == 1
 
 
 def test_orphan_count_matches_row_level_anti_join(spark):
