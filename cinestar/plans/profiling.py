@@ -92,7 +92,7 @@ def sampled_profile(cat: Catalogue, threshold: int = SAMPLE_THRESHOLD, rows: int
         df = cat.raw(s)
         n = df.count()
         sampled = n > threshold
-        src = df.sample(withReplacement=False, fraction=rows / n, seed=seed) if sampled else df
+        src = df.sample(withReplacement=False, fraction=min(1.0, rows / n), seed=seed) if sampled else df
         prof = P.profile_columns(P.value_counts(src, s))
         parts.append(prof.withColumn("sampled", F.lit(sampled))
                          .withColumn("source_rows", F.lit(n).cast("bigint")))

@@ -88,3 +88,42 @@ def test_approx_rating_quantiles_within_rank_error(spark, sf, gold):
             ranks = [i + 1 for i, x in enumerate(values) if math.isclose(x, v, abs_tol=1e-9)]
             assert ranks, (r.ReleaseYear, q, v)
             assert min(abs(k - q * n) for k in ranks) <= max(1.0, 0.01 * n), (r.ReleaseYear, q, v)
+
+
+def test_contract_violations_match_pandas_with_seeded_defects(spark, sf):
+    from cinestar.plans import quality as Q
+    cat = open_catalogue(spark, sf)
+    tables = cat.all_gold()
+    genre = tables["dim_genre"]
+    # Made-up defects: a NULL key and a genre name one character over its limit.
+    bad = spark.createDataFrame([(None, "x" * 101)], "GenreKey decimal(10,0), GenreName string")
+    tables["dim_genre"] = genre.unionByName(bad, allowMissingColumns=True)
+    got = {(r.table_name, r.column_name, r.rule): (r.limit_value, r.violations)
+           for r in Q.contract_violations(tables).collect()}
+    assert len(got) == len(Q.contract_rules())
+    for table, col, rule, limit in Q.contract_rules():
+        values = tables[table].select(col).toPandas()[col]
+        n = int(values.isna().sum()) if rule == "not_null" else int((values.dropna().str.len() > limit).sum())
+        assert got[(table.upper(), col, rule)] == (limit, n), (table, col, rule)
+    assert got[("DIM_GENRE", "GenreKey", "not_null")][1] == 1
+    assert got[("DIM_GENRE", "GenreName", "max_length")][1] == 1
+
+
+def test_sampled_profile_samples_only_large_sources(spark, sf):
+    from cinestar.plans import profiling
+    cat = open_catalogue(spark, sf)
+    sizes = {s: cat.raw(s).count() for s in ["title_ratings", "title_principals"]}
+    small, large = sorted(sizes, key=sizes.get)
+    threshold, rows = sizes[small], 2000
+    first = profiling.sampled_profile(cat, threshold=threshold, rows=rows, seed=42).collect()
+    again = profiling.sampled_profile(cat, threshold=threshold, rows=rows, seed=42).collect()
+    assert sorted(map(tuple, first)) == sorted(map(tuple, again))
+    for r in first:
+        assert r.source_rows == cat.raw(r.dataset).count()
+        if r.source_rows > threshold:
+            want = min(rows, r.source_rows)
+            assert r.sampled and abs(r.profiled_rows - want) <= 5 * want ** 0.5
+        else:
+            assert not r.sampled and r.profiled_rows == r.source_rows
+    assert {r.dataset for r in first if r.sampled} >= {large}
+    assert {r.dataset for r in first if not r.sampled} >= {small}
