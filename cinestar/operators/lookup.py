@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
+from cinestar.context import scratch_path
+
 # Largest dimension we broadcast; anything bigger goes through a shuffle join.
 BROADCAST_MAX_ROWS = 100_000
 
@@ -45,6 +49,19 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     return counts.filter(F.col("__n") > F.lit(share) * total).select("__hot")
 
 
+def stored_hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
+    """:func:`hot_keys` computed once and stored below the shared folder.
+
+    The set holds at most ``1 / share`` rows, written as one file; every
+    later reader (both sides of a salted join) reads it instead of scanning
+    and counting ``df`` again.
+    """
+    spark = df.sparkSession
+    path = scratch_path(spark, "hot-keys", f"{key}-{uuid.uuid4().hex[:12]}")
+    hot_keys(df, key, share).coalesce(1).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def _hashable(df: DataFrame) -> list[Column]:
     return [F.col(f.name) for f in df.schema.fields if not isinstance(f.dataType, MapType)]
 

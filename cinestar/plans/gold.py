@@ -6,7 +6,8 @@ and every table gets a gapless surrogate key from :func:`dense_keys`.
 Small code-list dimensions are broadcast after a size check; large lookups
 are shuffle joins.  Lookups with known hot keys (a person on a large share of
 all credits or crew lists, a series with episodes everywhere) find those keys
-on the staged silver input and salt their rows over many join tasks.
+once on the staged silver input, store them, and salt their rows over many
+join tasks.
 """
 
 from __future__ import annotations
@@ -18,8 +19,8 @@ from cinestar.context import OPEN_END, RunContext
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.operators.keys import KEY_TYPE, dense_keys, survivors
 from cinestar.operators.lists import explode_items, explode_positions, stack_roles
-from cinestar.operators.lookup import (broadcast_if_small, hot_keys, resolve_key, resolve_key_salted,
-                                        resolve_or_unknown)
+from cinestar.operators.lookup import (broadcast_if_small, resolve_key, resolve_key_salted,
+                                        resolve_or_unknown, stored_hot_keys)
 
 TITLE_SURVIVOR_ORDER = ["titleType", "primaryTitle", "originalTitle", "isAdult", "startYear",
                         "endYear", "runtimeMinutes", "genres"]
@@ -159,7 +160,7 @@ def bridge_title_crew(silver_crew: DataFrame, titles: DataFrame, names: DataFram
     items = crew_items(silver_crew)
     with_title = resolve_key(items, titles, "tconst", "Tconst", "TitleKey")
     with_name = resolve_key_salted(with_title, names, "item", "NCONST", "NameKey",
-                                   hot=hot_keys(items, "item"))
+                                   hot=stored_hot_keys(items, "item"))
     links = with_name.select(_key("CrewKey").alias("CrewKey"), "TitleKey", "NameKey")
     return with_gold_audit(dense_keys(links, ["TitleKey", "CrewKey", "NameKey"], "titleCrewKey"), ctx)
 
@@ -183,7 +184,7 @@ def dim_principals(silver_credits: DataFrame, titles: DataFrame, names: DataFram
     """Credits whose title and person both resolve."""
     rows = resolve_key(silver_credits, titles, "tconst", "Tconst", "TitleKey")
     rows = resolve_key_salted(rows, names, "nconst", "NCONST", "NameKey",
-                              hot=hot_keys(silver_credits, "nconst"))
+                              hot=stored_hot_keys(silver_credits, "nconst"))
     credits = rows.select("NameKey", "TitleKey", F.col("ordering").cast("int").alias("Ordering"),
                           F.col("category").alias("Category"), F.col("job").alias("Job"),
                           F.col("characters").alias("Characters"))
@@ -204,7 +205,7 @@ def fact_episodes(silver_episodes: DataFrame, titles: DataFrame, ctx: RunContext
     """Episodes whose own id and series id both resolve to current titles."""
     rows = resolve_key(silver_episodes, titles, "tconst", "Tconst", "TitleKey")
     rows = resolve_key_salted(rows, titles, "parentTconst", "Tconst", "TitleKey", alias="SeriesTitleKey",
-                              hot=hot_keys(silver_episodes, "parentTconst"))
+                              hot=stored_hot_keys(silver_episodes, "parentTconst"))
     facts = rows.select("TitleKey", "SeriesTitleKey", F.col("seasonNumber").alias("SeasonNumber"),
                         F.col("episodeNumber").alias("EpisodeNumber"))
     keyed = dense_keys(facts, ["SeriesTitleKey", "TitleKey", "SeasonNumber", "EpisodeNumber"],

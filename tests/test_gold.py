@@ -91,7 +91,7 @@ def test_dim_date_spans_known_years(spark):
 
 
 def test_hot_keys_join_apart_with_the_same_result(spark):
-    from cinestar.operators.lookup import hot_keys, resolve_key, resolve_key_salted
+    from cinestar.operators.lookup import hot_keys, resolve_key, resolve_key_salted, stored_hot_keys
     # A third of the made-up credits belong to one person, 50 of them identical copies.
     credits = spark.createDataFrame([("nm1", i) for i in range(250)] + [("nm1", 7)] * 50
                                     + [(f"nm{i}", i) for i in range(2, 600)]
@@ -99,7 +99,8 @@ def test_hot_keys_join_apart_with_the_same_result(spark):
     names = spark.createDataFrame([(f"nm{i}", i) for i in range(1, 600)], "NCONST string, NameKey int")
     assert [r["__hot"] for r in hot_keys(credits, "nconst").collect()] == ["nm1"]
     plain = resolve_key(credits, names, "nconst", "NCONST", "NameKey")
-    for hot in (None, hot_keys(credits, "nconst"), credits.selectExpr("nconst as __hot").distinct()):
+    assert [r["__hot"] for r in stored_hot_keys(credits, "nconst").collect()] == ["nm1"]
+    for hot in (None, stored_hot_keys(credits, "nconst"), credits.selectExpr("nconst as __hot").distinct()):
         salted = resolve_key_salted(credits, names, "nconst", "NCONST", "NameKey", hot=hot, salts=5)
         assert salted.columns == plain.columns
         assert sorted(salted.collect()) == sorted(plain.collect())
