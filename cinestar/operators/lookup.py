@@ -56,9 +56,14 @@ def stored_hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFr
     later reader (both sides of a salted join) reads it instead of scanning
     and counting ``df`` again.
     """
+    return _stored(hot_keys(df, key, share).coalesce(1), f"hot-keys-{key}")
+
+
+def _stored(df: DataFrame, what: str) -> DataFrame:
+    """``df`` written once below the shared folder and read back."""
     spark = df.sparkSession
-    path = scratch_path(spark, "hot-keys", f"{key}-{uuid.uuid4().hex[:12]}")
-    hot_keys(df, key, share).coalesce(1).write.parquet(path)
+    path = scratch_path(spark, "lookup", f"{what}-{uuid.uuid4().hex[:12]}")
+    df.write.parquet(path)
     return spark.read.parquet(path)
 
 
@@ -118,15 +123,17 @@ def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str
 
     Orphan keys are found first, among the distinct child keys (partially
     aggregated, so a key on a third of all rows costs one row per task).
-    The child rows are then fetched with a semi-join on those keys: when
-    they are few (at most ``max_broadcast``, checked) the keys are broadcast
-    and the child table is never shuffled; otherwise it is a shuffle
-    semi-join, whose skewed partitions adaptive execution splits.
+    The orphan keys are stored once, so the size check and the fetch read
+    them instead of aggregating the child table twice.  The child rows are
+    then fetched with a semi-join on those keys: when they are few (at most
+    ``max_broadcast``, checked) the keys are broadcast and the child table
+    is never shuffled; otherwise it is a shuffle semi-join, whose skewed
+    partitions adaptive execution splits.
     """
     keys = parent.select(F.col(parent_col).alias("__pk")).filter(F.col("__pk").isNotNull()).distinct()
     child_keys = child.select(F.col(child_col).alias("__ck")).filter(F.col("__ck").isNotNull()).distinct()
-    missing = broadcast_if_small(child_keys.join(keys, child_keys["__ck"] == keys["__pk"], "left_anti"),
-                                 max_broadcast)
+    missing = _stored(child_keys.join(keys, child_keys["__ck"] == keys["__pk"], "left_anti"), "orphan-keys")
+    missing = broadcast_if_small(missing, max_broadcast)
     unmatched = child.join(missing, child[child_col] == missing["__ck"], "left_semi")
     return unmatched.unionByName(child.filter(F.col(child_col).isNull()))
 
