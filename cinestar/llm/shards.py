@@ -56,7 +56,9 @@ def shard_plan(units: DataFrame, shards: int) -> DataFrame:
     row = (row.withColumn("alone", F.filter("all", lambda x: x.bytes * shards > F.col("total")))
            .withColumn("others", F.filter("all", lambda x: x.bytes * shards <= F.col("total")))
            .withColumn("left", (F.lit(shards) - F.size("alone")).cast("bigint")))
-    row = row.withColumn("capacity", smallest_capacity(F.col("others"), F.col("left")))
+    # Stored step by step: an expression used inside a fold would be evaluated anew for every element.
+    row = stored(row.select("alone", "others", "left"), "shard-units")
+    row = stored(row.withColumn("capacity", smallest_capacity(F.col("others"), F.col("left"))), "shard-capacity")
     return row.select(F.struct(F.transform("alone", lambda x: x.unit).alias("alone"),
                                _first_units(F.col("others"), F.col("capacity")).alias("cuts")).alias("plan"))
 
