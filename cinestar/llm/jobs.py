@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestar.llm import byte_pairs, exact_copies, mixing, shards, token_counts, token_files
+from cinestar.llm import byte_pairs, exact_copies, mixing, near_copies, shards, token_counts, token_files
 from cinestar.llm.chunks import tokenizer_file
 
 
@@ -38,3 +38,8 @@ def exact_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame
 def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
     return mixing.mix(_documents(spark, source_dir))
+
+
+def near_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document with the first one of its group of near copies."""
+    return near_copies.near_copy_groups(_documents(spark, source_dir))
