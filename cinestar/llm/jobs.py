@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestar.llm import byte_pairs, exact_copies, mixing, near_copies, shards, token_counts, token_files
+from cinestar.llm import (byte_pairs, exact_copies, languages, mixing, near_copies, shards, token_counts,
+                          token_files, toxicity)
 from cinestar.llm.chunks import tokenizer_file
 
 
@@ -43,3 +44,13 @@ def source_mix(spark: SparkSession, source_dir: str) -> DataFrame:
 def near_copies_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document with the first one of its group of near copies."""
     return near_copies.near_copy_groups(_documents(spark, source_dir))
+
+
+def languages_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every text's language, from a model fitted on two thirds of the documents."""
+    return languages.languages_of(_documents(spark, source_dir))
+
+
+def toxicity_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every text's toxicity, from a model fitted on labelled documents outside the held-out quarter."""
+    return toxicity.toxicity_of(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
