@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestar.llm import (byte_pairs, exact_copies, languages, mixing, near_copies, shards, token_counts,
+from cinestar.llm import (byte_pairs, exact_copies, languages, mixing, near_copies, neighbours, shards, token_counts,
                           token_files, toxicity)
 from cinestar.llm.chunks import tokenizer_file
 
@@ -54,3 +54,8 @@ def languages_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def toxicity_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every text's toxicity, from a model fitted on labelled documents outside the held-out quarter."""
     return toxicity.toxicity_of(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/labels.parquet"))
+
+
+def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    return neighbours.nearest_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
