@@ -18,6 +18,8 @@ from cinestar.operators.lookup import HOT_SHARE, resolve_key_salted
 
 FAN_IN = 8
 RUN = "run int, digest binary, n_bytes bigint, keep_id bigint, group_size bigint"
+RUN_SCHEMA = pa.schema([("run", pa.int32()), ("digest", pa.binary()), ("n_bytes", pa.int64()),
+                        ("keep_id", pa.int64()), ("group_size", pa.int64())])
 
 
 def merge_equal(batches):
@@ -30,13 +32,13 @@ def merge_equal(batches):
     for batch in batches:
         if not batch.num_rows:
             continue
-        table = pa.Table.from_batches([batch])
+        table = pa.Table.from_batches([batch]).cast(RUN_SCHEMA)
         table = table if held is None else pa.concat_tables([held, table]).combine_chunks()
         run, size = table["run"].to_numpy(), table["n_bytes"].to_numpy()
         digest = np.array(table["digest"].to_pylist(), dtype=object)
         first = np.flatnonzero(np.r_[True, (run[1:] != run[:-1]) | (digest[1:] != digest[:-1]) | (size[1:] != size[:-1])])
         folded = table.take(pa.array(first)).set_column(
-            4, "group_size", pa.array(np.add.reduceat(table["group_size"].to_numpy(), first)))
+            4, RUN_SCHEMA.field(4), pa.array(np.add.reduceat(table["group_size"].to_numpy(), first)))
         held = folded.slice(len(first) - 1)
         yield from folded.slice(0, len(first) - 1).combine_chunks().to_batches()
     if held is not None:
