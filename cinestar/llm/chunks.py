@@ -19,8 +19,8 @@ CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
 
 # Longer chunks (keys, encoded data) hardly ever repeat and are not cached.
 LONGEST_CACHED = 48
-# Entries of one worker's cache; at some 200 bytes each it stays near 100 MB.
-CACHE_ENTRIES = 500_000
+# Entries of one worker's cache; at some 200 bytes each it stays near 30 MB.
+CACHE_ENTRIES = 150_000
 
 
 class ChunkCache(dict):
