@@ -5,9 +5,10 @@
 2. Registers are banded.  Documents that share a band form a bucket, named by its smallest document, the hub.
    A hub's buckets are put together, so a pair that shares several bands meets once.
 3. Where a hub's documents meet, registers give an estimate of each pair's similarity, corrected for chance
-   collisions, and pairs that may be similar are counted on their full shingle sets.  Only links
+   collisions.  Documents without a likely partner, as most of those that share a passage, leave.
+4. The others meet again with their full shingle sets, on which likely pairs are counted.  Only links
    that join two groups go on, so a group of any size sends fewer links than it has documents.
-4. The links' connected components are the groups of near copies.
+5. The links' connected components are the groups of near copies.
 
 A hub with very many documents is spread over blocks.  All blocks hold the hub's first documents, which joins
 what is similar to them; documents that stay apart from the hub are then sent to every block.
@@ -24,7 +25,7 @@ from cinestar.llm.chunks import text_or_empty
 from cinestar.llm.components import components
 from cinestar.llm.numbering import stored
 from cinestar.llm.shingles import REGISTERS, band_keys, estimated_similarity, registers, shingle_set
-from cinestar.operators.lookup import HOT_SHARE, resolve_key_salted
+from cinestar.operators.lookup import HOT_SHARE, broadcast_if_small, resolve_key_salted
 
 PERCENT = 75
 # A pair at exactly 75% shares one of 32 bands of 4 registers with a probability of 0.999995.
@@ -62,6 +63,13 @@ def _bands(sketches: DataFrame) -> DataFrame:
     return sketches.select("doc_id", "registers").mapInArrow(keys, "band bigint, doc_id bigint")
 
 
+def _likely(one: int, others: slice, held: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """Which of ``others`` may be similar to document ``one``, by their registers and set sizes."""
+    near = estimated_similarity(held[one], held[others]) >= percent / 100 - MARGIN
+    small, large = np.minimum(size[others], size[one]), np.maximum(size[others], size[one])
+    return near & (small * 100 >= large * percent)
+
+
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:
     """Links that connect all documents whose sets are similar, directly or over others; none is redundant."""
     held = np.array([registers(s) for s in sets])
@@ -73,8 +81,7 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> l
     values, owner = every[order], owner[order]
     links = []
     for i in range(1, len(ids)):
-        likely = estimated_similarity(held[i], held[:i]) >= percent / 100 - MARGIN
-        likely &= (group[:i] != group[i]) & (np.minimum(size[:i], size[i]) * 100 >= np.maximum(size[:i], size[i]) * percent)
+        likely = _likely(i, slice(i), held, size, percent) & (group[:i] != group[i])
         if not likely.any():
             continue
         low, high = np.searchsorted(values, sets[i]), np.searchsorted(values, sets[i], "right")
@@ -87,6 +94,21 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> l
     return links
 
 
+def _with_partner(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of ``members`` whose document has a likely partner in its ``hub, block``."""
+    def keep(table: pa.Table) -> pa.Table:
+        held = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
+        size, found = table["n_shingles"].to_numpy(), np.zeros(len(held), bool)
+        for i in range(1, len(held)):
+            near = _likely(i, slice(i), held, size)
+            found[:i] |= near
+            found[i] |= near.any()
+        return table.select(["hub", "doc_id", "block", "blocks"]).filter(pa.array(found))
+
+    return (members.join(sketches, "doc_id").groupBy("hub", "block")
+            .applyInArrow(keep, "hub bigint, doc_id bigint, block int, blocks int"))
+
+
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
     """Links among the documents of each ``hub, block`` of ``members``, verified on ``sets``."""
     def link(table: pa.Table) -> pa.Table:
@@ -107,14 +129,19 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
     sketches = stored(_sketches(docs), "sketches")
     worded = sketches.filter("n_shingles > 0")
-    same = stored(worded.groupBy("digest").agg(F.min(F.struct("doc_id", "registers")).alias("first"),
+    same = stored(worded.groupBy("digest").agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("first"),
                                                F.count(F.lit(1)).alias("n")), "equal-sets")
-    first = same.select("first.doc_id", "first.registers")
+    first = same.select("first.doc_id", "first.registers", "first.n_shingles")
     bands = stored(_bands(first), "bands")
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(bands.join(hubs, "band").select("hub", "doc_id").distinct(), "hub-members")
     blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    near = stored(members.join(blocks, "hub"), "hub-blocks")
+    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
+    near = members.join(blocks, "hub")
+    alone = near.filter("blocks = 1").select("hub", "doc_id", F.lit(0).alias("block"), "blocks")
+    # A spread hub's documents may have their partner in another block, so all of them stay.
+    near = stored(_with_partner(alone, first).select("hub", "doc_id", "blocks").union(
+        near.filter("blocks > 1").select("hub", "doc_id", "blocks")), "likely-members")
 
     def shingle(batches):
         for batch in batches:
@@ -122,9 +149,8 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array([shingle_set(t).tobytes() for t in batch.column(1).to_pylist()], pa.binary())],
                 ["doc_id", "shingles"])
 
-    met = near.select("doc_id").distinct()
+    met = broadcast_if_small(near.select("doc_id").distinct())
     sets = docs.join(met, "doc_id", "left_semi").mapInArrow(shingle, "doc_id bigint, shingles binary")
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
     large = near.filter("blocks > 1")
     placed = near.select("hub", "doc_id", own.alias("block"))
     if large.limit(1).count():
