@@ -23,11 +23,11 @@ MISSING_MARKERS = ("", "\\n", "none")
 # Extra missing markers for the credit's job column, compared case-insensitively.
 JOB_MISSING_MARKERS = ("null", "n/a")
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-RATING_PATTERN = r"^[0-9]+(\.[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+RATING_PATTERN = r"^[0-9]+(\.[0-9]+)?\z"
 # A decimal number: optional sign, digits with an optional fraction (or a
 # fraction alone), optional exponent.
-DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+DECIMAL_NUMBER_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def marker_to_null(c: Column | str) -> Column:
@@ -101,23 +101,25 @@ def clean_text(c: Column | str, case: str = "keep",
 # A JSON array of plain strings: no quotes, backslashes or control characters
 # inside items and no spaces between tokens.  Unwrapping such text with string
 # functions gives exactly the parsed items joined by commas.
-SIMPLE_JSON_LIST = r'^\["[^"\\\x00-\x1f]*"(,"[^"\\\x00-\x1f]*")*\]$'
+SIMPLE_JSON_LIST = r'^\["[^"\\\x00-\x1f]*"(,"[^"\\\x00-\x1f]*")*\]\z'
+# Any JSON array of strings, the whole text.
+JSON_STRINGS = (r'^\s*\[\s*(?:"[^"\\]*+(?:\\.[^"\\]*+)*+"(?:\s*,\s*"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)?\s*\]\s*\z')
 
 
 def unwrap_json_list(c: Column | str) -> Column:
     """Character lists: a JSON array of strings becomes its items joined by commas.
 
-    Missing gives ``Unknown``; text that is not a JSON array loses a leading
+    Missing gives ``Unknown``; text that is not wholly such an array loses a leading
     ``["`` and a trailing ``"]``.  Plain arrays are unwrapped with string
     functions; only the rest goes through the JSON parser.
     """
     c = col_of(c)
     inner = F.substring(c, F.lit(3), F.length(c) - F.lit(4))
     parsed = F.from_json(c, "array<string>")
-    stripped = F.regexp_replace(F.regexp_replace(c, r'^\["', ""), r'"\]$', "")
+    stripped = F.regexp_replace(F.regexp_replace(c, r'^\["', ""), r'"\]\z', "")
     return (F.when(is_missing(c), F.lit(UNKNOWN_TEXT))
             .when(c.rlike(SIMPLE_JSON_LIST), F.replace(inner, F.lit('","'), F.lit(",")))
-            .when(parsed.isNotNull(), F.array_join(parsed, ","))
+            .when(c.rlike(JSON_STRINGS) & parsed.isNotNull(), F.array_join(parsed, ","))
             .otherwise(stripped))
 
 

@@ -21,9 +21,24 @@ def round_half_up(c: Column | str, scale: int) -> Column:
 
 def pct(part: Column | str, whole: Column | str, scale: int = 2) -> Column:
     """100 * part / whole rounded half up; NULL when whole is 0."""
-    ratio = F.try_divide(col_of(part).cast("decimal(38,10)") * F.lit(100),
-                         col_of(whole).cast("decimal(38,10)"))
-    return F.round(ratio, scale).cast("double")
+    return rounded_ratio(col_of(part).cast("bigint") * 100, whole, scale)
+
+
+def rounded_ratio(part: Column | str, whole: Column | str, scale: int) -> Column:
+    """part / whole of two whole numbers, rounded half up once, as double; NULL when whole is 0.
+
+    Stays in whole numbers until the end: an average rounded first and again
+    later can end on the wrong side of a half.
+    """
+    part, whole = col_of(part).cast("bigint"), col_of(whole).cast("bigint")
+    steps = F.call_function("div", part * (2 * 10 ** scale) + whole, F.when(whole != 0, whole * 2))
+    return steps.cast("double") / F.lit(float(10 ** scale))
+
+
+def mean_of_one_decimal(c: Column | str, scale: int = 2) -> Column:
+    """Aggregate: the mean of one-decimal values, rounded half up once."""
+    c = col_of(c)
+    return rounded_ratio(F.sum((c * 10).cast("bigint")), F.count(c) * 10, scale)
 
 
 def one_decimal(c: Column | str) -> Column:

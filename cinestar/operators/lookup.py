@@ -52,11 +52,12 @@ def hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
 def stored_hot_keys(df: DataFrame, key: str, share: float = HOT_SHARE) -> DataFrame:
     """:func:`hot_keys` computed once and stored below the shared folder.
 
-    The set holds at most ``1 / share`` rows, written as one file; every
+    The set holds at most ``1 / share`` rows, moved into one file after the
+    counts are filtered where they are; every
     later reader (both sides of a salted join) reads it instead of scanning
     and counting ``df`` again.
     """
-    return _stored(hot_keys(df, key, share).coalesce(1), f"hot-keys-{key}")
+    return _stored(hot_keys(df, key, share).repartition(1), f"hot-keys-{key}")
 
 
 def _stored(df: DataFrame, what: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT, known
-from cinestar.functions.common import one_decimal, pct, round_half_up
+from cinestar.functions.common import mean_of_one_decimal, one_decimal, pct
 from cinestar.operators.lists import list_length
 from cinestar.operators.lookup import broadcast_if_small
 from cinestar.operators.profile import side_by_side
@@ -289,7 +289,7 @@ def rating_trend(cat: Catalogue) -> DataFrame:
     return (_rated_titles(cat).filter(F.col("ReleaseYear") != F.lit(UNKNOWN_INT))
             .groupBy("ReleaseYear")
             .agg(F.count(F.lit(1)).alias("rated_titles"),
-                 round_half_up(F.avg(F.col("rating")), 2).alias("avg_rating"),
+                 mean_of_one_decimal("rating").alias("avg_rating"),
                  F.percentile(r, [0.25, 0.5, 0.75]).alias("q"))
             .select("ReleaseYear", "rated_titles", "avg_rating",
                     _exact(F.col("q")[0]).alias("p25"), _exact(F.col("q")[1]).alias("median"),
@@ -315,7 +315,7 @@ def rating_by_genre(cat: Catalogue) -> DataFrame:
     rated = title_rating(cat.gold("fact_title_ratings")).join(_titles(cat, "TitleKey"), "TitleKey")
     return (rated.join(genres, "TitleKey").groupBy("GenreName")
             .agg(F.count(F.lit(1)).alias("rated_titles"),
-                 round_half_up(F.avg("rating"), 2).alias("avg_rating"),
+                 mean_of_one_decimal("rating").alias("avg_rating"),
                  _exact(F.percentile(F.col("rating").cast("double"), 0.5)).alias("median_rating"))
             .orderBy(F.desc("avg_rating"), "GenreName"))
 
@@ -329,7 +329,7 @@ def top_directors_by_genre(cat: Catalogue, k: int = 10, min_titles: int = 3) ->
     per_pair = (directed.join(genres, "TitleKey").join(rated, "TitleKey")
                 .groupBy("GenreKey", "NameKey")
                 .agg(F.count(F.lit(1)).alias("rated_titles"),
-                     (F.sum("rating").cast("double") / F.count(F.lit(1))).alias("avg_rating"))
+                     (F.sum((F.col("rating") * 10).cast("bigint")) / (F.count("rating") * 10)).alias("avg_rating"))
                 .filter(F.col("rated_titles") >= F.lit(min_titles)))
     ranked = _ranked(per_pair, "GenreKey", "avg_rating", k)
     return (ranked.join(_genres(cat), "GenreKey")
@@ -353,7 +353,7 @@ def rating_summary(cat: Catalogue) -> DataFrame:
     return cat.gold("fact_title_ratings").agg(
         F.min(r).try_cast("decimal(3,1)").alias("min_rating"),
         F.max(r).try_cast("decimal(3,1)").alias("max_rating"),
-        F.round(F.avg(r), 2).try_cast("decimal(5,2)").alias("avg_rating"),
+        mean_of_one_decimal(r).try_cast("decimal(5,2)").alias("avg_rating"),
         F.sum(F.col("NumVotes").cast("bigint")).alias("total_votes"),
         F.count_distinct("TitleKey").alias("rated_titles"))
 

@@ -21,6 +21,7 @@ from cinestar.plans import silver as S
 from cinestar.plans.model import GOLD_TABLES, SOURCES
 from cinestar.sources import codes
 from cinestar.sources.raw import read_source
+from cinestar.sources.storage import fingerprint
 
 # Addresses of the pages that carry the two code lists.
 LANGUAGE_PAGE_URL = "https://codes.example.invalid/languages"
@@ -83,13 +84,16 @@ class Catalogue:
     def raw(self, source: str) -> DataFrame:
         """A raw source as stored, every column text, exact ``\\N`` as NULL.
 
-        A source stored in fewer parts than the cluster runs in parallel (one
-        large file) is spread out, so cleansing does not run in one task.
+        A compressed text file cannot be split and is spread out after
+        reading, so cleansing does not run in one task; other sources are
+        split by the scan itself and not moved.
         """
         def read():
             df = read_source(self.spark, self.source_dir, source, SOURCES.get(source), self.fmt)
+            files = df.inputFiles() if self.fmt == "tsv" else []
+            whole = bool(files) and all(f.endswith(".gz") for f in files)
             parallelism = self.spark.sparkContext.defaultParallelism
-            return df.repartition(parallelism) if df.rdd.getNumPartitions() < parallelism else df
+            return df.repartition(parallelism) if whole and len(files) < parallelism else df
         return self._get(f"raw:{source}", read)
 
     def bronze(self, source: str) -> DataFrame:
@@ -211,8 +215,11 @@ _OPEN_LOCK = threading.Lock()
 
 
 def open_catalogue(spark: SparkSession, source_dir: str, fmt: str = "parquet") -> Catalogue:
-    """The session's catalogue for ``source_dir``, built once and shared by its queries."""
-    key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), fmt)
+    """The session's catalogue for ``source_dir``, built once and shared by its queries.
+
+    A source that was delivered anew since (other files, sizes or times) gets a new catalogue.
+    """
+    key = (spark.sparkContext.applicationId, id(spark), source_dir.rstrip("/"), fmt, fingerprint(spark, source_dir))
     with _OPEN_LOCK:
         if key not in _OPEN:
             _OPEN[key] = Catalogue(spark, source_dir, fmt=fmt)

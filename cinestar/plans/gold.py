@@ -222,7 +222,8 @@ def dim_date(titles: DataFrame) -> DataFrame:
     the two boundary years reach the driver.
     """
     spark = titles.sparkSession
-    years = titles.filter(F.col("ReleaseYear") != F.lit(UNKNOWN_INT)).agg(
+    # A year outside the calendar's 1 to 9999 is as good as unknown.
+    years = titles.filter(F.col("ReleaseYear").between(1, 9999)).agg(
         F.min("ReleaseYear").alias("lo"), F.max("ReleaseYear").alias("hi")).first()
     if years["lo"] is None:
         return spark.createDataFrame([], "DateKey int, FullDate date, Year int, Quarter int, Month int, "

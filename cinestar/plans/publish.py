@@ -153,6 +153,8 @@ def publish(pipeline: Pipeline) -> DataFrame:
         register_table(spark, "bronze", S.bronze_name(source), wh.bronze(source))
         register_table(spark, "silver", S.silver_name(source), wh.silver(source))
     register_table(spark, "silver", REJECT_LOG, wh.reject_log())
+    # The log has a folder per run and source, which the catalog has to be told of.
+    spark.catalog.recoverPartitions(f"silver.{REJECT_LOG}")
     for t in GOLD_TABLES:
         register_table(spark, "gold", t.stored_name, wh.gold(t.name), clustering_keys(t.name))
         g = spark.table(f"gold.{t.stored_name}")

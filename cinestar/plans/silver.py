@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from cinestar.context import RunContext
 from cinestar.functions.cleansing import (
+    marker_to_null,
     JOB_MISSING_MARKERS, clean_text, flag_or_default, int_or_sentinel, is_missing, parse_bigint,
     parse_int, parse_rating, unwrap_json_list)
 
@@ -153,4 +154,6 @@ def clean_snapshot(snapshot: DataFrame, source: str, extra: list[str]) -> DataFr
     ``extra`` columns (such as ``snapshot_ts``) are carried through unchanged.
     """
     rule = SILVER_RULES[source]
+    text = [f.name for f in snapshot.schema.fields if f.dataType.typeName() == "string"]
+    snapshot = snapshot.withColumns({c: marker_to_null(c) for c in text})
     return snapshot.filter(~rule.rejected()).select(*rule.columns(), *[F.col(c) for c in extra])

@@ -21,6 +21,22 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def touch(spark: SparkSession, path: str) -> None:
+    """Create an empty marker file."""
+    fs, p = _fs_path(spark, path)
+    fs.create(p, True).close()
+
+
+def fingerprint(spark: SparkSession, path: str) -> int:
+    """A number that changes when a table below ``path`` gets other files, sizes or times."""
+    fs, p = _fs_path(spark, path)
+    seen = []
+    for table in fs.listStatus(p):
+        for f in fs.listStatus(table.getPath()) if table.isDirectory() else [table]:
+            seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
+    return hash(tuple(sorted(seen)))
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` (optionally as ``files`` files) and return the stored table."""
     out = df.repartition(files) if files else df

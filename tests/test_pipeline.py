@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from cinestar.context import RunContext, new_scratch_dir
 from cinestar.plans import quality as Q
 from cinestar.plans.catalogue import Catalogue
-from cinestar.plans.pipeline import Pipeline, Warehouse
+from cinestar.plans.model import SOURCES
+from cinestar.plans.pipeline import Pipeline, Warehouse, new_pipeline
 
 
 @pytest.fixture(scope="module")
@@ -79,3 +80,26 @@ def test_queries_on_published_gold_match_built_gold(spark, src):
     built = Catalogue(spark, src, RunContext("2026-01-05 00:00:00", "tester", "run-a"))
     for query in (A.rating_trend, A.crew_of_title, A.episodes_per_season, A.title_regions):
         assert sorted(query(published).collect()) == sorted(query(built).collect())
+
+
+def test_a_stopped_run_is_taken_up_and_a_finished_one_followed_by_a_refresh(spark, src, tmp_path):
+    root, delivery = new_scratch_dir(spark, "test-pipeline"), str(tmp_path)
+    for name in SOURCES:
+        spark.read.parquet(f"{src}/{name}.parquet").write.parquet(f"{delivery}/{name}.parquet")
+    spark.read.parquet(f"{src}/code_pages.parquet").write.parquet(f"{delivery}/code_pages.parquet")
+    stopped = new_pipeline(Catalogue(spark, delivery), root)
+    stopped.wh.gold = lambda name: 1 / 0
+    with pytest.raises(ZeroDivisionError):
+        stopped.run()
+    resumed = new_pipeline(Catalogue(spark, delivery), root)
+    assert resumed.ctx == stopped.ctx
+    resumed.run()
+    log = resumed.reject_log().count()
+    assert log == resumed.run_rejects().count()
+    spark.read.parquet(f"{src}/title_ratings.parquet").limit(10).write.mode("append").parquet(
+        f"{delivery}/title_ratings.parquet")
+    following = new_pipeline(Catalogue(spark, delivery), root)
+    assert following.ctx.run_id != stopped.ctx.run_id
+    landed = {r.table_name: r for r in following.land_bronze().collect()}["bronze_title_ratings"]
+    assert landed.status == "MATCH"
+    assert landed.bronze_rows == spark.read.parquet(f"{src}/title_ratings.parquet").count() + 10
