@@ -38,6 +38,7 @@ class RangeCoder:
     """Packs arrays of token ids by one shared table of their counts, many blocks at a time."""
 
     def __init__(self, ids: np.ndarray, counts: np.ndarray):
+        ids, counts = (ids, counts) if len(ids) else ([0], [1])  # a stream without tokens
         order = np.argsort(ids)
         self.ids = np.asarray(ids, np.uint32)[order]
         share = 1 + np.asarray(counts, np.float64)[order] * (((1 << BITS) - len(ids)) / max(1, np.sum(counts)))
