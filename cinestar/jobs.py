@@ -20,6 +20,7 @@ from cinestar.plans import pipeline as _L
 from cinestar.plans import profiling as _P
 from cinestar.plans import publish as _X
 from cinestar.plans import quality as _Q
+from cinestar.plans import reports as _R
 from cinestar.plans.catalogue import Catalogue, open_catalogue
 from cinestar.sources.storage import write_parquet as _write
 
@@ -131,6 +132,16 @@ domain_checks = _query(_Q.domain_checks)
 dimension_member_checks = _query(_Q.dimension_member_checks)
 contract_violations = _query(_Q.contract_violations)
 gold_orphans = _query(_Q.gold_orphans)
+gold_row_count_checks = _query(_Q.row_count_checks)
+
+
+# ------------------------------------------------------------ reports
+
+
+layer_reconciliation = _query(_R.layer_reconciliation)
+title_mart = _query(_R.title_mart)
+rating_history = _query(_R.rating_history)
+repeat_collaborations = _query(_R.repeat_collaborations)
 
 
 # ------------------------------------------------------------ pipeline
@@ -202,6 +213,11 @@ def codes_from_region_page(spark: SparkSession, source_dir: str) -> DataFrame:
     return _write(cat.region_codes(), f"{_scratch(spark, 'codes')}/ref_region_codes")
 
 
+def land_code_lists(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Both code lists delivered as CSV files and landed from them as reference tables."""
+    return Catalogue(spark, source_dir).land_code_lists(_scratch(spark, "code-lists"))
+
+
 def code_list_checks(spark: SparkSession, source_dir: str) -> DataFrame:
     """Size, NULL and former-region checks of the two code lists; a failure stops the run."""
     cat = _cat(spark, source_dir)
@@ -240,6 +256,7 @@ def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 
 scd2_title_history = _query(_H.scd2_title_history)
 upsert_dim_name = _query(_H.upsert_dim_name)
+apply_deliveries = _query(_H.apply_deliveries)
 ratings_as_of_title_version = _query(_H.ratings_as_of_title_version)
 
 

@@ -20,7 +20,7 @@ from cinestar.plans import gold as G
 from cinestar.plans import silver as S
 from cinestar.plans.model import GOLD_TABLES, SOURCES
 from cinestar.sources import codes
-from cinestar.sources.raw import read_source
+from cinestar.sources.raw import read_csv, read_source, write_csv
 from cinestar.sources.storage import fingerprint
 
 # Addresses of the pages that carry the two code lists.
@@ -153,6 +153,26 @@ class Catalogue:
         return self._get("codes:region", lambda: codes.region_codes(
             self.table(CODE_PAGES_TABLE), self.region_url))
 
+    def land_code_lists(self, folder: str) -> DataFrame:
+        """Deliver both code lists as CSV below ``folder``, land those files as reference tables and report their rows.
+
+        From then on the region and language dimensions are built from the landed tables.
+        """
+        parts = []
+        for what, table, codes_of in (("language", "ref_language_codes", self.language_codes),
+                                      ("region", "ref_region_codes", self.region_codes)):
+            extracted = codes_of()
+            file, stored = f"{folder}/{what}_codes.csv", f"{folder}/{table}"
+            write_csv(extracted, file)
+            read_csv(self.spark, file, extracted.columns, multi_line=True).write.mode("overwrite").parquet(stored)
+            landed = self.spark.read.parquet(stored)
+            with self._lock:
+                self._memo[f"codes:{what}"] = landed
+            historical = F.col("IsHistorical") if "IsHistorical" in landed.columns else F.lit(None).cast("string")
+            parts.append(landed.select(F.lit(table).alias("table_name"), F.col(landed.columns[0]).alias("code"),
+                                       F.col(landed.columns[1]).alias("description"), historical.alias("is_historical")))
+        return parts[0].unionByName(parts[1])
+
     # ------------------------------------------------------------------- gold
     def _titles_keyed(self) -> DataFrame:
         return self._get("keyed:titles", lambda: G.title_survivors_keyed(self.silver("title_basics")))

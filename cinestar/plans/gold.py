@@ -12,13 +12,13 @@ join tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cinestar.context import OPEN_END, RunContext
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.operators.keys import KEY_TYPE, dense_keys, survivors
-from cinestar.operators.lists import explode_items, explode_positions, stack_roles
+from cinestar.operators.lists import explode_items, explode_positions, split_list, stack_roles
 from cinestar.operators.lookup import (broadcast_if_small, resolve_key, resolve_key_salted,
                                         resolve_or_unknown, stored_hot_keys)
 
@@ -154,6 +154,14 @@ def crew_items(silver_crew: DataFrame) -> DataFrame:
             .select("tconst", "CrewKey", roles[F.col("CrewKey")].alias("list_column"), "item"))
 
 
+def has_crew_item() -> Column:
+    """Whether a silver crew row names any director or writer."""
+    def named(item: Column) -> Column:
+        return (F.trim(item) != "") & ~F.lower(F.trim(item)).isin([i.lower() for i in CREW_EMPTY_ITEMS])
+    return F.coalesce(F.exists(split_list("directors"), named), F.lit(False)) | F.coalesce(
+        F.exists(split_list("writers"), named), F.lit(False))
+
+
 def bridge_title_crew(silver_crew: DataFrame, titles: DataFrame, names: DataFrame,
                       ctx: RunContext) -> DataFrame:
     """Title to person links per crew role; items that resolve to no person are dropped."""

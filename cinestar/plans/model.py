@@ -165,3 +165,11 @@ FIXED_BANDS: dict[str, tuple[int, int]] = {
     "dim_region": (200, 300),
     "dim_language": (150, 220),
 }
+
+# Rows of each gold table after one full delivery.
+DELIVERY_ROWS: dict[str, int] = {
+    "dim_genre": 29, "dim_profession": 47, "dim_crew": 2, "dim_region": 245, "dim_language": 184,
+    "dim_name": 15_122_182, "dim_title": 12_323_467, "dim_principals": 98_060_957,
+    "fact_title_ratings": 1_641_397, "fact_episodes": 9_512_634, "bridge_title_genre": 19_175_783,
+    "bridge_profession": 16_847_080, "bridge_title_crew": 23_883_164, "bridge_akas": 55_294_741,
+}

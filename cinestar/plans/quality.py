@@ -16,8 +16,8 @@ from cinestar.functions.common import pct
 from cinestar.operators.lookup import orphan_count, orphans
 from cinestar.operators.profile import side_by_side, union_all
 from cinestar.plans.catalogue import Catalogue
-from cinestar.plans.gold import crew_items
-from cinestar.plans.model import FIXED_BANDS, FOREIGN_KEYS, GOLD_TABLES
+from cinestar.plans.gold import crew_items, has_crew_item
+from cinestar.plans.model import DELIVERY_ROWS, FIXED_BANDS, FOREIGN_KEYS, GOLD_TABLES
 
 # A decimal(10,0) key cannot number more rows than this.
 KEY_CAPACITY = 9_999_999_999
@@ -237,6 +237,8 @@ def gold_orphans(cat: Catalogue) -> DataFrame:
         missing(episodes, "tconst", titles, "Tconst", "FACT_EPISODES", "tconst", "tconst"),
         missing(episodes, "parentTconst", titles, "Tconst", "FACT_EPISODES", "parentTconst", "tconst"),
         missing(cat.silver("title_akas"), "titleId", titles, "Tconst", "BRIDGE_AKAS", "titleId", "titleId"),
+        missing(cat.silver("title_crew").filter(has_crew_item()), "tconst", titles, "Tconst", "BRIDGE_TITLE_CREW", "tconst",
+                "tconst"),
         crew_missing,
     ])
 
@@ -275,12 +277,14 @@ def code_list_checks(languages: DataFrame, regions: DataFrame, raise_on_failure:
     return report
 
 
-def row_count_checks(gold, expected: dict[str, int]) -> DataFrame:
-    """Each gold table's row count against an exact expected count (a run parameter)."""
+def row_count_checks(gold, expected: dict[str, int] = DELIVERY_ROWS) -> DataFrame:
+    """Each gold table's row count against the exact count expected of it.
+
+    The default expects one full delivery; other deliveries pass their own counts.  A mismatch is only reported.
+    """
     parts = []
     for name, want in expected.items():
         parts.append(_gold(gold, name).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(upper_name(name)).alias("table_name"), "row_count",
-            F.lit(want).cast("bigint").alias("expected_count"),
-            F.when(F.col("row_count") == F.lit(want), "PASS").otherwise("FAIL").alias("status")))
+            F.lit(upper_name(name)).alias("table_name"), "row_count", F.lit(want).cast("bigint").alias("expected"),
+            (F.col("row_count") == F.lit(want)).alias("matches")))
     return union_all(parts)

@@ -30,10 +30,19 @@ def read_tsv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
                           nullValue="\\N", mode="PERMISSIVE")
 
 
-def read_csv(spark: SparkSession, path: str, columns: list[str]) -> DataFrame:
-    """Comma-separated text with a header and doubled-quote escaping, all strings."""
+def read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: bool = False) -> DataFrame:
+    """Comma-separated text with a header and doubled-quote escaping, all strings.
+
+    ``multi_line`` allows line breaks inside quoted values; such a file is read by one task.
+    """
     return spark.read.csv(path, schema=text_schema(columns), header=True, quote='"',
-                          escape='"', mode="PERMISSIVE")
+                          escape='"', mode="PERMISSIVE", multiLine=multi_line)
+
+
+def write_csv(df: DataFrame, path: str) -> None:
+    """A small table as one comma-separated file that :func:`read_csv` reads back unchanged."""
+    df.coalesce(1).write.mode("overwrite").csv(path, header=True, quote='"', escape='"', quoteAll=True,
+                                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
 
 
 def _local_exists(path: str) -> bool | None:

@@ -31,8 +31,8 @@ def test_code_list_checks_fail_on_defects(spark):
 
 def test_row_count_checks(spark):
     gold = {"dim_crew": spark.range(2), "dim_genre": spark.range(3)}
-    got = {r.table_name: r.status for r in Q.row_count_checks(gold, {"dim_crew": 2, "dim_genre": 4}).collect()}
-    assert got == {"DIM_CREW": "PASS", "DIM_GENRE": "FAIL"}
+    got = {r.table_name: r.matches for r in Q.row_count_checks(gold, {"dim_crew": 2, "dim_genre": 4}).collect()}
+    assert got == {"DIM_CREW": True, "DIM_GENRE": False}
 
 
 def test_orphans_with_a_hot_key_match_plain_anti_join(spark):
