@@ -10,8 +10,9 @@
    that join two groups go on, so a group of any size sends fewer links than it has documents.
 5. The links' connected components are the groups of near copies.
 
-A hub with very many documents is spread over blocks.  All blocks hold the hub's first documents, which joins
-what is similar to them; documents that stay apart from the hub are then sent to every block.
+A hub with very many documents is spread over blocks, in steps 3 and 4 alike.  All blocks hold a few of the same
+documents, so most members of one large group find a partner, or join, in their own block.  Documents without
+a partner, or apart from the hub's largest group, are then sent to every block.
 """
 
 import hashlib
@@ -94,19 +95,58 @@ def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> l
     return links
 
 
-def _with_partner(members: DataFrame, sketches: DataFrame) -> DataFrame:
-    """The rows of ``members`` whose document has a likely partner in its ``hub, block``."""
-    def keep(table: pa.Table) -> pa.Table:
+def _with_partner(placed: DataFrame, sketches: DataFrame) -> DataFrame:
+    """``hub, doc_id, near`` of ``placed``: whether the document has a likely partner in its ``hub, block``."""
+    def look(table: pa.Table) -> pa.Table:
         held = np.frombuffer(b"".join(table["registers"].to_pylist()), np.uint16).reshape(-1, REGISTERS)
         size, found = table["n_shingles"].to_numpy(), np.zeros(len(held), bool)
         for i in range(1, len(held)):
             near = _likely(i, slice(i), held, size)
             found[:i] |= near
             found[i] |= near.any()
-        return table.select(["hub", "doc_id", "block", "blocks"]).filter(pa.array(found))
+        return table.select(["hub", "doc_id"]).append_column("near", pa.array(found))
 
-    return (members.join(sketches, "doc_id").groupBy("hub", "block")
-            .applyInArrow(keep, "hub bigint, doc_id bigint, block int, blocks int"))
+    return (placed.select("hub", "block", "doc_id").join(sketches, "doc_id").groupBy("hub", "block")
+            .applyInArrow(look, "hub bigint, doc_id bigint, near boolean"))
+
+
+def _in_blocks(members: DataFrame) -> DataFrame:
+    """``hub, doc_id, blocks, block``: over how many blocks each hub is spread, and which one is the document's own."""
+    blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
+    return members.join(blocks, "hub").select(
+        "hub", "doc_id", "blocks", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int").alias("block"))
+
+
+def _in_other_blocks(placed: DataFrame) -> DataFrame:
+    """``placed`` once for each block of the hub but the document's own."""
+    every = placed.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    return every.filter("other != block").select("hub", "doc_id", "blocks", F.col("other").alias("block"))
+
+
+def _with_anchors(placed: DataFrame) -> DataFrame:
+    """``placed``, where about ``ANCHORS`` documents of each spread hub are in all of its blocks."""
+    drawn = F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * BLOCK) < ANCHORS
+    return placed.union(_in_other_blocks(placed.filter("blocks > 1").filter(drawn)))
+
+
+def _likely_members(members: DataFrame, sketches: DataFrame) -> DataFrame:
+    """The rows of ``members`` (``hub, doc_id``) whose document has a likely partner among the hub's documents."""
+    placed = stored(_in_blocks(members), "placed-members")
+    met = stored(_with_partner(_with_anchors(placed), sketches).filter("near").select("hub", "doc_id").distinct(), "likely-members")
+    large = placed.filter("blocks > 1")
+    if not large.limit(1).count():
+        return met
+    without = large.join(met, ["hub", "doc_id"], "left_anti").select(*large.columns)
+    again = _with_partner(large.union(_in_other_blocks(without)), sketches).filter("near").select("hub", "doc_id")
+    return stored(met.union(again).distinct(), "likely-members")
+
+
+def _apart(placed: DataFrame, links: DataFrame) -> DataFrame:
+    """The rows of ``placed`` outside the largest group that ``links`` make among their hub's documents."""
+    own = placed.join(components(links).toDF("doc_id", "own"), "doc_id", "left").withColumn("own", F.coalesce("own", "doc_id"))
+    main = own.groupBy("hub", "own").agg(F.count(F.lit(1)).alias("n")).groupBy("hub").agg(
+        F.max(F.struct("n", "own")).alias("main"))
+    return own.join(main, "hub").filter("own != main.own").select(*placed.columns)
 
 
 def _links(members: DataFrame, sets: DataFrame) -> DataFrame:
@@ -135,13 +175,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     bands = stored(_bands(first), "bands")
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(bands.join(hubs, "band").select("hub", "doc_id").distinct(), "hub-members")
-    blocks = members.groupBy("hub").agg(F.ceil(F.count(F.lit(1)) / BLOCK).cast("int").alias("blocks"))
-    own = F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")
-    near = members.join(blocks, "hub")
-    alone = near.filter("blocks = 1").select("hub", "doc_id", F.lit(0).alias("block"), "blocks")
-    # A spread hub's documents may have their partner in another block, so all of them stay.
-    near = stored(_with_partner(alone, first).select("hub", "doc_id", "blocks").union(
-        near.filter("blocks > 1").select("hub", "doc_id", "blocks")), "likely-members")
+    placed = stored(_in_blocks(_likely_members(members, first)), "near-members")
 
     def shingle(batches):
         for batch in batches:
@@ -149,22 +183,15 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
                 [batch.column(0), pa.array([shingle_set(t).tobytes() for t in batch.column(1).to_pylist()], pa.binary())],
                 ["doc_id", "shingles"])
 
-    met = broadcast_if_small(near.select("doc_id").distinct())
+    met = broadcast_if_small(placed.select("doc_id").distinct())
     sets = docs.join(met, "doc_id", "left_semi").mapInArrow(shingle, "doc_id bigint, shingles binary")
-    large = near.filter("blocks > 1")
-    placed = near.select("hub", "doc_id", own.alias("block"))
-    if large.limit(1).count():
+    large = placed.filter("blocks > 1")
+    spread = large.limit(1).count() > 0
+    if spread:
         sets = stored(sets, "shingle-sets")
-        anchors = (large.groupBy("hub", "blocks").agg(F.array_sort(F.collect_set(
-            F.when(F.pmod(F.xxhash64("doc_id", F.lit(1)), F.col("blocks") * BLOCK) < ANCHORS, F.col("doc_id")))).alias("ids"))
-            .select("hub", "blocks", F.explode(F.array_union("ids", F.array("hub"))).alias("doc_id")))
-        placed = placed.union(_in_every_block(anchors)).distinct()
-    links = stored(_links(placed, sets), "near-links")
-    if large.limit(1).count():
-        group = components(links)
-        apart = (large.join(group.toDF("doc_id", "own"), "doc_id", "left").join(group.toDF("hub", "main"), "hub", "left")
-                 .filter(~F.coalesce("own", "doc_id").eqNullSafe(F.coalesce("main", "hub"))).select("hub", "blocks", "doc_id"))
-        again = large.select("hub", "doc_id", own.alias("block")).union(_in_every_block(apart)).distinct()
+    links = stored(_links(_with_anchors(placed), sets), "near-links")
+    if spread:
+        again = large.union(_in_other_blocks(_apart(large, links)))
         links = links.union(stored(_links(again, sets), "near-links"))
     group = components(links).toDF("first_id", "component_id")
     named = same.select("digest", "n", F.col("first.doc_id").alias("first_id")).join(group, "first_id", "left")
@@ -176,10 +203,6 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
             .withColumn("kept", F.col("doc_id").eqNullSafe(F.col("component_id"))))
 
 
-def _in_every_block(rows: DataFrame) -> DataFrame:
-    return rows.select("hub", "doc_id", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
-
-
 def drop_near_copies(docs: DataFrame) -> DataFrame:
     """``docs`` with one document of each group of near copies, the one with the smallest id."""
     return docs.join(near_copy_groups(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
