@@ -15,6 +15,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import FloatType
 
 from cinestar.llm.numbering import stored
 
@@ -33,36 +34,36 @@ def _matrix(column, kind: str) -> np.ndarray:
     return np.frombuffer(b"".join(parts), kind).reshape(len(parts), -1)
 
 
+def _kind(vectors: DataFrame) -> str:
+    """The type of packed components: 32-bit floats if ``embedding`` has those, else 64-bit ones."""
+    return "<f4" if vectors.schema["embedding"].dataType.elementType == FloatType() else "<f8"
+
+
 def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
-    """``node, ids, vector, coarse``: one row per distinct usable vector with its ``k + 1`` smallest ids.
+    """``node, ids, vector``: one row per distinct usable vector with its ``k + 1`` smallest ids.
 
-    NULL and zero vectors and those with a NULL, NaN or infinite component are left out.  ``vector`` holds 64-bit
-    floats; ``coarse`` has 16-bit ones relative to the largest component of all, which suffice to find neighbours.
+    NULL and zero vectors and those with a NULL, NaN or infinite component are left out.  ``vector`` holds the
+    components as given, so very large ones take no precision from others.
     """
+    kind = _kind(vectors)
     finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = vectors.filter(finite & F.exists("embedding", lambda x: x != 0)).select(
         F.col("vec_id").cast("bigint").alias("vec_id"), F.col("embedding").cast("array<double>").alias("embedding"))
     first = Window.partitionBy("embedding").orderBy("vec_id")
     few = usable.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
-    largest = usable.agg(F.max(F.array_max(F.transform("embedding", F.abs)))).first()[0]
     nodes = few.groupBy("embedding").agg(F.array_sort(F.collect_list("vec_id")).alias("ids"))
 
     def pack(column: pa.Array) -> pa.Array:
         rows = column.values.to_numpy(zero_copy_only=False)
         rows = [rows[a:b] for a, b in zip(column.offsets.to_pylist(), column.offsets.to_pylist()[1:])]
-        return pa.StructArray.from_arrays(
-            [pa.array([r.astype("<f8").tobytes() for r in rows], pa.binary()),
-             pa.array([(r / largest).astype("<f2").tobytes() for r in rows], pa.binary())],
-            ["vector", "coarse"])
+        return pa.array([r.astype(kind).tobytes() for r in rows], pa.binary())
 
-    packed = nodes.select(F.col("ids")[0].alias("node"), "ids",
-                          F.arrow_udf(pack, "vector binary, coarse binary")("embedding").alias("v"))
-    return packed.select("node", "ids", "v.vector", "v.coarse")
+    return nodes.select(F.col("ids")[0].alias("node"), "ids", F.arrow_udf(pack, "binary")("embedding").alias("vector"))
 
 
-def _nearest_within(ids: np.ndarray, coarse: np.ndarray, most: int, limit: np.ndarray | None = None):
+def _nearest_within(ids: np.ndarray, vectors: np.ndarray, most: int, limit: np.ndarray | None = None):
     """For each of ``ids`` its ``most`` nearest others, only those nearer than its ``limit`` if given."""
-    x = coarse.astype(np.float32)
+    x = vectors.astype(np.float64)
     far = np.stack([((x - row) ** 2).sum(axis=1) for row in x])
     np.fill_diagonal(far, np.inf)
     most = min(most, len(ids) - 1)
@@ -72,25 +73,25 @@ def _nearest_within(ids: np.ndarray, coarse: np.ndarray, most: int, limit: np.nd
     return np.repeat(ids, near.shape[1])[good.reshape(-1)], ids[near][good], distance[good]
 
 
-EDGE = "a bigint, b bigint, distance float"
+EDGE = "a bigint, b bigint, distance double"
 
 
 def _edges(found) -> pa.RecordBatch:
     a, b, distance = (np.concatenate(c) if c else np.empty(0) for c in (zip(*found) if found else ([], [], [])))
     return pa.RecordBatch.from_arrays([pa.array(a.astype(np.int64)), pa.array(b.astype(np.int64)),
-                                       pa.array(distance.astype(np.float32))], ["a", "b", "distance"])
+                                       pa.array(distance.astype(np.float64))], ["a", "b", "distance"])
 
 
-def _meet(meetings: DataFrame, most: int) -> DataFrame:
+def _meet(meetings: DataFrame, most: int, kind: str) -> DataFrame:
     """What the members of each row of ``meetings`` (an array ``members``) learn about each other."""
     def meet(batches):
         for batch in batches:
             found = []
             for members in batch.column(0).to_pylist():
                 ids = np.array([m["node"] for m in members])
-                coarse = np.frombuffer(b"".join(m["coarse"] for m in members), "<f2").reshape(len(ids), -1)
-                limit = np.array([m["limit"] for m in members], np.float32)
-                found.append(_nearest_within(ids, coarse, most, limit))
+                held = np.frombuffer(b"".join(m["vector"] for m in members), kind).reshape(len(ids), -1)
+                limit = np.array([m["limit"] for m in members])
+                found.append(_nearest_within(ids, held, most, limit))
             yield _edges(found)
 
     return meetings.select("members").mapInArrow(meet, EDGE)
@@ -102,38 +103,38 @@ def _best(edges: DataFrame, k: int) -> DataFrame:
     return edges.withColumn("n", rank).filter(F.col("n") <= k).drop("n").dropDuplicates(["a", "b"])
 
 
-def neighbour_graph(nodes: DataFrame, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
-    """``a, b, distance``: about the ``k`` nearest nodes ``b`` of each node ``a``; distances are squared and coarse."""
-    nodes = nodes.select("node", "coarse")
+def neighbour_graph(nodes: DataFrame, kind: str, k: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+    """``a, b, distance``: about the ``k`` nearest nodes ``b`` of each node ``a``; distances are squared."""
+    nodes = nodes.select("node", "vector")
     total = nodes.count()
     bits = max(0, int(np.ceil(np.log2(max(1, total) / (CELL / 2)))))
 
     def cells(batches):
         for batch in batches:
             if batch.num_rows:
-                x = _matrix(batch.column(1), "<f2").astype(np.float32)
+                x = _matrix(batch.column(1), kind).astype(np.float64)
                 for p in range(PARTITIONS):
                     plane = np.random.default_rng(p).standard_normal((x.shape[1], bits))
                     cell = ((x @ plane > 0) @ (1 << np.arange(bits, dtype=np.int64))) * PARTITIONS + p
                     yield pa.RecordBatch.from_arrays([pa.array(cell.astype(np.int64)), *batch.columns],
-                                                     ["cell", "node", "coarse"])
+                                                     ["cell", "node", "vector"])
 
-    placed = stored(nodes.mapInArrow(cells, "cell bigint, node bigint, coarse binary"), "cells")
-    member = F.struct("node", "coarse", F.lit(float("inf")).cast("float").alias("limit"))
+    placed = stored(nodes.mapInArrow(cells, "cell bigint, node bigint, vector binary"), "cells")
+    member = F.struct("node", "vector", F.lit(float("inf")).alias("limit"))
     blocks = placed.groupBy("cell").agg(F.ceil(F.count(F.lit(1)) / CELL).alias("blocks"))
     meetings = (placed.join(blocks, "cell").groupBy("cell", F.pmod(F.xxhash64("node", "cell"), "blocks"))
                 .agg(F.collect_list(member).alias("members")))
-    edges = stored(_best(_meet(meetings, k), k), "graph")
+    edges = stored(_best(_meet(meetings, k, kind), k), "graph")
     for _ in range(rounds if total > CELL else 0):
         known = nodes.join(edges.groupBy(F.col("a").alias("node")).agg(
-            F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(float("inf")).cast("float").alias("limit")),
-            "node", "left").withColumn("limit", F.coalesce("limit", F.lit(float("inf")).cast("float")))
+            F.when(F.count(F.lit(1)) >= k, F.max("distance")).otherwise(float("inf")).alias("limit")),
+            "node", "left").withColumn("limit", F.coalesce("limit", F.lit(float("inf"))))
         both = edges.select("a", "b").union(edges.select("b", "a")).distinct()
         blocks = both.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / MEETING).alias("blocks"))
         named = both.join(known, F.col("b") == F.col("node")).drop("b")
         meetings = (named.join(blocks, "a").groupBy("a", F.pmod(F.xxhash64("node", "a"), "blocks"))
-                    .agg(F.collect_list(F.struct("node", "coarse", "limit")).alias("members")))
-        edges = stored(_best(edges.union(_meet(meetings, TOLD)), k), "graph")
+                    .agg(F.collect_list(F.struct("node", "vector", "limit")).alias("members")))
+        edges = stored(_best(edges.union(_meet(meetings, TOLD, kind)), k), "graph")
     return edges
 
 
@@ -146,14 +147,14 @@ def _distance(kind: str):
     return F.arrow_udf(distance, "double")
 
 
-def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, kept: int = KEPT) -> DataFrame:
-    """``query_id, node, distance``: the ``kept`` nearest nodes found for each query (``query_id, node, coarse``).
+def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, kind: str, kept: int = KEPT) -> DataFrame:
+    """``query_id, node, distance``: the ``kept`` nearest nodes found for each query (``query_id, node, vector``).
 
-    ``node`` is where the query starts; distances are coarse.
+    ``node`` is where the query starts, which has its vector.
     """
-    away = _distance("<f2")
+    away = _distance(kind)
     links = edges.select("a", "b").union(edges.select("b", "a"))
-    asked = queries.select("query_id", F.col("coarse").alias("asked"))
+    asked = queries.select("query_id", F.col("vector").alias("asked"))
     best = Window.partitionBy("query_id").orderBy("distance", "node")
     seen = stored(queries.select("query_id", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("visited")), "search")
     while True:
@@ -164,8 +165,8 @@ def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, kept: i
             return seen.select("query_id", "node", "distance")
         new = (turn.filter("now").join(links, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")).distinct()
                .join(turn.select("query_id", "node"), ["query_id", "node"], "left_anti"))
-        new = new.join(nodes.select("node", "coarse"), "node").join(asked, "query_id").select(
-            "query_id", "node", away("asked", "coarse").alias("distance"), F.lit(False).alias("visited"))
+        new = new.join(nodes.select("node", "vector"), "node").join(asked, "query_id").select(
+            "query_id", "node", away("asked", "vector").alias("distance"), F.lit(False).alias("visited"))
         seen = turn.select("query_id", "node", "distance", (F.col("visited") | F.col("now")).alias("visited")).union(new)
         seen = stored(seen.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= kept).drop("n"), "search")
 
@@ -176,18 +177,17 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFr
     Queries are the rows whose ``vec_id`` is divisible by ``every``.  ``score`` is the Euclidean distance of the
     original vectors; ties go to the smaller ``vec_id``.  With fewer than ``k`` others all are returned.
     """
+    kind = _kind(vectors)
     nodes = stored(vector_nodes(vectors, k), "vectors")
-    edges = neighbour_graph(nodes)
+    edges = neighbour_graph(nodes, kind)
     queries = stored(_query_nodes(vectors.filter(F.col("vec_id") % every == 0), nodes), "queries")
     asked = queries.select(F.col("start").alias("node")).distinct().join(nodes, "node")
-    found = search_graph(asked.select(F.col("node").alias("query_id"), "node", "coarse"), nodes, edges)
+    found = search_graph(asked.select(F.col("node").alias("query_id"), "node", "vector"), nodes, edges, kind)
     near = Window.partitionBy("query_id").orderBy("distance", "node")
-    found = found.withColumn("n", F.row_number().over(near)).filter(F.col("n") <= 3 * (k + 1)).select(
-        F.col("query_id").alias("start"), "node")
-    found = (found.join(nodes.select("node", "vector", "ids"), "node")
-             .join(asked.select(F.col("node").alias("start"), F.col("vector").alias("asked")), "start")
-             .select("start", _distance("<f8")("asked", "vector").alias("score"), "ids")
-             .select("start", "score", F.explode("ids").alias("vec_id")))
+    # Each node has an id, so the nearest ids are those of as many nodes.
+    found = found.withColumn("n", F.row_number().over(near)).filter(F.col("n") <= k + 1).select(
+        F.col("query_id").alias("start"), "node", F.col("distance").alias("score"))
+    found = found.join(nodes.select("node", "ids"), "node").select("start", "score", F.explode("ids").alias("vec_id"))
     order = Window.partitionBy("start").orderBy("score", "vec_id")
     # One more than asked for, as the query itself may be among them.
     found = found.withColumn("n", F.row_number().over(order)).filter(F.col("n") <= k + 1).drop("n")
@@ -199,7 +199,8 @@ def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFr
 
 def _query_nodes(queries: DataFrame, nodes: DataFrame) -> DataFrame:
     """``query_id, start``: every usable query and the node that holds its vector."""
+    kind = _kind(queries)
     pack = F.arrow_udf(lambda column: pa.array(
-        [np.array(v, "<f8").tobytes() if v and None not in v else b"" for v in column.to_pylist()], pa.binary()), "binary")
+        [np.array(v, kind).tobytes() if v and None not in v else b"" for v in column.to_pylist()], pa.binary()), "binary")
     return queries.select(F.col("vec_id").cast("bigint").alias("query_id"), pack(F.col("embedding").cast("array<double>")).alias("vector")).join(
         nodes.select(F.col("node").alias("start"), "vector"), "vector").select("query_id", "start")

@@ -106,6 +106,18 @@ def test_nearest_vectors_with_copies_and_unusable_rows(spark):
     assert {r.query_id for r in got} == {0, 50, 100}
 
 
+def test_one_huge_component_and_near_identical_vectors_keep_the_nearest(spark):
+    random = np.random.default_rng(5)
+    x = np.vstack([random.standard_normal((200, 8)), 1 + 1e-5 * random.standard_normal((200, 8))]).astype(np.float32)
+    x[399, 3] = 3e38
+    rows = [(i, v.tolist()) for i, v in enumerate(x)]
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<float>"), 50).collect()
+    for q in range(0, 400, 50):
+        away = np.sqrt(((x.astype(float) - x[q]) ** 2).sum(axis=1))
+        want = [int(i) for i in np.lexsort((np.arange(400), away)) if i != q][:10]
+        assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == want
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Made-up insults among made-up words.
     pick = random.Random(6)
