@@ -39,6 +39,11 @@ def _kind(vectors: DataFrame) -> str:
     return "<f4" if vectors.schema["embedding"].dataType.elementType == FloatType() else "<f8"
 
 
+def _packed(vector: np.ndarray, kind: str) -> bytes:
+    """The bytes of ``vector``; equal vectors have equal bytes, as adding zero turns -0.0 into 0.0."""
+    return (vector + 0.0).astype(kind).tobytes()
+
+
 def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
     """``node, ids, vector``: one row per distinct usable vector with its ``k + 1`` smallest ids.
 
@@ -56,7 +61,7 @@ def vector_nodes(vectors: DataFrame, k: int) -> DataFrame:
     def pack(column: pa.Array) -> pa.Array:
         rows = column.values.to_numpy(zero_copy_only=False)
         rows = [rows[a:b] for a, b in zip(column.offsets.to_pylist(), column.offsets.to_pylist()[1:])]
-        return pa.array([r.astype(kind).tobytes() for r in rows], pa.binary())
+        return pa.array([_packed(r, kind) for r in rows], pa.binary())
 
     return nodes.select(F.col("ids")[0].alias("node"), "ids", F.arrow_udf(pack, "binary")("embedding").alias("vector"))
 
@@ -201,6 +206,6 @@ def _query_nodes(queries: DataFrame, nodes: DataFrame) -> DataFrame:
     """``query_id, start``: every usable query and the node that holds its vector."""
     kind = _kind(queries)
     pack = F.arrow_udf(lambda column: pa.array(
-        [np.array(v, kind).tobytes() if v and None not in v else b"" for v in column.to_pylist()], pa.binary()), "binary")
+        [_packed(np.array(v), kind) if v and None not in v else b"" for v in column.to_pylist()], pa.binary()), "binary")
     return queries.select(F.col("vec_id").cast("bigint").alias("query_id"), pack(F.col("embedding").cast("array<double>")).alias("vector")).join(
         nodes.select(F.col("node").alias("start"), "vector"), "vector").select("query_id", "start")

@@ -118,6 +118,12 @@ def test_one_huge_component_and_near_identical_vectors_keep_the_nearest(spark):
         assert [r.vec_id for r in sorted(got, key=lambda r: r["rank"]) if r.query_id == q] == want
 
 
+def test_a_query_with_a_negative_zero_finds_its_neighbours(spark):
+    rows = [(0, [-0.0, 1.0]), (1, [0.0, 1.0]), (2, [-0.0, 3.0]), (3, [1.0, -0.0])]
+    got = nearest_vectors(spark.createDataFrame(rows, "vec_id bigint, embedding array<double>"), 2, 2).collect()
+    assert sorted((r.query_id, r["rank"], r.vec_id) for r in got) == [(0, 1, 1), (0, 2, 3), (2, 1, 0), (2, 2, 1)]
+
+
 def test_toxicity_tolerates_inserted_characters():
     # Made-up insults among made-up words.
     pick = random.Random(6)
