@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.llm.chunks import text_or_empty
-from cinestar.llm.numbering import stored
+from cinestar.llm.numbering import numbered, stored
 from cinestar.operators.lookup import HOT_SHARE, resolve_key_salted
 
 FAN_IN = 8
@@ -80,6 +80,7 @@ def mark_copies(docs: DataFrame, text: str = "text") -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` without the rows whose text another row with a smaller id has."""
-    kept = mark_copies(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi")
+    """``docs`` with one row of each text, the one with the smallest id; a NULL id comes after all others."""
+    rows = numbered(docs)
+    kept = mark_copies(rows.withColumn("doc_id", F.col("__row"))).filter("kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestar.llm.chunks import text_or_empty
-from cinestar.llm.numbering import positions, stored
+from cinestar.llm.numbering import numbered, positions, stored
 from cinestar.operators.lookup import broadcast_if_small
 
 WEIGHTS = (5, 2, 1)
@@ -110,6 +110,7 @@ def mix(docs: DataFrame, weights=WEIGHTS, most: int = MOST_PASSES, seed: int = S
 def take_mix(docs: DataFrame) -> DataFrame:
     """``docs`` as mixed: a row for each time a document is taken; documents without words are left out."""
     times = F.when(F.col("size") > 0, F.col("taken") / F.col("size")).otherwise(0).cast("int")
-    taken = mix(docs).select("doc_id", times.alias("__times")).filter("__times > 0")
-    return (docs.join(taken, "doc_id").withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
+    rows = numbered(docs)
+    taken = mix(rows.withColumn("doc_id", F.col("__row"))).select(F.col("doc_id").alias("__row"), times.alias("__times"))
+    return (rows.join(taken.filter("__times > 0"), "__row").withColumn("__time", F.explode(F.sequence(F.lit(1), F.col("__times"))))
             .select(*docs.columns))

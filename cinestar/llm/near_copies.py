@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from cinestar.llm.chunks import text_or_empty
 from cinestar.llm.components import components
-from cinestar.llm.numbering import stored
+from cinestar.llm.numbering import numbered, stored
 from cinestar.llm.shingles import REGISTERS, band_keys, estimated_similarity, registers, shingle_set
 from cinestar.operators.lookup import HOT_SHARE, broadcast_if_small, resolve_key_salted
 
@@ -163,10 +163,26 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
     """``doc_id, n_shingles, component_id, kept`` for each row of ``docs``.
 
     ``component_id`` is the smallest ``doc_id`` that can be reached over links between near copies, the
-    document itself included; the document with that id is ``kept``.  Texts without words (NULL, empty,
-    white space) have no shingles and no links.  Rows that repeat an id share its component.
+    document itself included, and NULL if all of them are; one row with that id is ``kept``.  Texts without words
+    (NULL, empty, white space) have no shingles and no links.
     """
-    docs = docs.select(F.col("doc_id").cast("bigint").alias("doc_id"), text_or_empty().alias("text"))
+    rows = numbered(docs)
+    groups = _groups_of_rows(rows)
+    ids = rows.select("__row", F.col("doc_id").cast("bigint").alias("id"))
+    if ids.filter("NOT __row <=> id").isEmpty():
+        return groups
+    groups = stored(groups, "row-groups")
+    sizes = groups.groupBy("component_id").agg(F.count(F.lit(1)).alias("n"))
+    hot = sizes.filter(F.col("n") > HOT_SHARE * sizes.agg(F.sum("n")).scalar()).select(F.col("component_id").alias("__hot"))
+    first = ids.join(sizes, F.col("__row") == F.col("component_id"), "left_semi")
+    found = resolve_key_salted(groups, first, "component_id", "__row", "id", alias="first_id", hot=hot)
+    return found.join(ids, F.col("doc_id") == F.col("__row")).select(
+        F.col("id").alias("doc_id"), "n_shingles", F.col("first_id").alias("component_id"), "kept")
+
+
+def _groups_of_rows(rows: DataFrame) -> DataFrame:
+    """:func:`near_copy_groups` with the unique ``__row`` of each row for its ``doc_id``."""
+    docs = rows.select(F.col("__row").alias("doc_id"), text_or_empty().alias("text"))
     sketches = stored(_sketches(docs), "sketches")
     worded = sketches.filter("n_shingles > 0")
     same = stored(worded.groupBy("digest").agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("first"),
@@ -204,5 +220,7 @@ def near_copy_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """``docs`` with one document of each group of near copies, the one with the smallest id."""
-    return docs.join(near_copy_groups(docs).filter("kept").select("doc_id"), "doc_id", "left_semi")
+    """``docs`` with one row of each group of near copies, the one with the smallest id; a NULL id comes after all others."""
+    rows = numbered(docs)
+    kept = _groups_of_rows(rows).filter("kept").select(F.col("doc_id").alias("__row"))
+    return rows.join(kept, "__row", "left_semi").select(*docs.columns)

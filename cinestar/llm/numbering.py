@@ -1,4 +1,4 @@
-"""Positions within groups when one group may hold a large share of all rows."""
+"""Unique numbers for rows, and positions within groups when one group may hold a large share of all rows."""
 
 import uuid
 
@@ -15,6 +15,21 @@ def stored(df: DataFrame, what: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
+def numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with ``__row``: a bigint of its own for each row, ascending with ``doc_id``, NULL last.
+
+    Where no ``doc_id`` is NULL or repeated, it is the number itself.  Otherwise the rows are sorted and stored
+    with their numbers, so that every reader sees the same ones.
+    """
+    doc_id = F.col("doc_id").cast("bigint")
+    unclear = docs.groupBy(doc_id.alias("id")).agg(F.count(F.lit(1)).alias("n")).filter("n > 1 OR id IS NULL")
+    if unclear.isEmpty():
+        return docs.withColumn("__row", doc_id)
+    # The place in the input parts rows with one id, so many of them are sorted by many tasks.
+    placed = docs.withColumn("__at", F.monotonically_increasing_id()).orderBy(doc_id.asc_nulls_last(), "__at")
+    return stored(placed.drop("__at").withColumn("__row", F.monotonically_increasing_id()), "numbered-rows")
+
+
 def positions(df: DataFrame, groups: list[str], order: Column, name: str, spread: int | None = None,
               about: DataFrame | None = None) -> DataFrame:
     """``df`` with ``name``: each row's place in its group from 0, gapless, in ascending order of ``order``.
