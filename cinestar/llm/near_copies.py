@@ -31,8 +31,10 @@ from cinestar.operators.lookup import HOT_SHARE, broadcast_if_small, resolve_key
 PERCENT = 75
 # A pair at exactly 75% shares one of 32 bands of 4 registers with a probability of 0.999995.
 BAND_ROWS = 4
-# Estimates this far below the limit (over five standard errors) rule a pair out.
+# Estimates this far below the limit (over five standard errors) rule a pair out, unless both sets have fewer than
+# SMALL shingles: a few registers say too little, and counting is cheap.
 MARGIN = 0.2
+SMALL = 16
 BLOCK = 3_000
 ANCHORS = 100
 
@@ -68,7 +70,7 @@ def _likely(one: int, others: slice, held: np.ndarray, size: np.ndarray, percent
     """Which of ``others`` may be similar to document ``one``, by their registers and set sizes."""
     near = estimated_similarity(held[one], held[others]) >= percent / 100 - MARGIN
     small, large = np.minimum(size[others], size[one]), np.maximum(size[others], size[one])
-    return near & (small * 100 >= large * percent)
+    return (near | (large < SMALL)) & (small * 100 >= large * percent)
 
 
 def linked(ids: np.ndarray, sets: list[np.ndarray], percent: int = PERCENT) -> list[tuple[int, int]]:

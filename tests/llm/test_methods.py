@@ -13,6 +13,7 @@ from cinestar.llm.mixing import fit_budget
 from cinestar.llm.near_copies import linked
 from cinestar.llm.neighbours import nearest_vectors
 from cinestar.llm.shards import smallest_capacity
+from cinestar.llm.shingles import shingle_set
 from cinestar.llm.token_files import RangeCoder
 from cinestar.llm.toxicity import fit_machine
 from pyspark.sql import functions as F
@@ -83,6 +84,12 @@ def test_links_connect_exactly_the_similar_sets():
     assert all((group[i] == group[j]) == (found[i] == found[j]) for i in range(12) for j in range(12))
 
 
+def test_short_texts_are_linked_whatever_their_registers_say():
+    # Made-up words whose few registers make the texts look less similar than they are.
+    words = [f"w7785x{i}" for i in range(8)]
+    assert linked(np.array([1, 2]), [shingle_set(" ".join(words)), shingle_set(" ".join(words[:7]))]) == [(2, 1)]
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(120, 119), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
