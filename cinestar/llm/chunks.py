@@ -30,9 +30,9 @@ class ChunkCache(dict):
     chunks come back at once and memory stays bounded.
     """
 
-    def __init__(self, encode, limit: int = CACHE_ENTRIES):
+    def __init__(self, encode, limit: int = CACHE_ENTRIES, longest: int = LONGEST_CACHED):
         super().__init__()
-        self.encode, self.limit = encode, limit
+        self.encode, self.limit, self.longest = encode, limit, longest
 
     def values_of(self, chunks: list[str]) -> list:
         """The value of each chunk, in order."""
@@ -45,7 +45,7 @@ class ChunkCache(dict):
         self.update(zip(new, self.encode(new)))
         values = list(map(self.__getitem__, chunks))
         for chunk in new:
-            if len(chunk) > LONGEST_CACHED:
+            if len(chunk) > self.longest:
                 del self[chunk]
         return values
 

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestar.llm import (byte_pairs, exact_copies, languages, mixing, near_copies, neighbours, shards, token_counts,
+from cinestar.llm import (byte_pairs, exact_copies, infill, languages, mixing, near_copies, neighbours, shards, token_counts,
                           token_files, toxicity)
 from cinestar.llm.chunks import tokenizer_file
 
@@ -59,3 +59,8 @@ def toxicity_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The ten nearest embeddings of every hundredth one."""
     return neighbours.nearest_vectors(spark.read.parquet(f"{source_dir}/embeddings.parquet"))
+
+
+def infill_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every text reordered for infilling and restored from that, with digests of both."""
+    return infill.infill_round_trip(_documents(spark, source_dir))
