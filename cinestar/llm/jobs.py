@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cinestar.llm import (byte_pairs, exact_copies, infill, languages, mixing, near_copies, neighbours, shards, token_counts,
-                          token_files, toxicity)
+from cinestar.llm import (byte_pairs, decontamination, exact_copies, infill, languages, mixing, near_copies, neighbours,
+                          shards, token_counts, token_files, toxicity)
 from cinestar.llm.chunks import tokenizer_file
 
 
@@ -64,3 +64,8 @@ def nearest_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
 def infill_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every text reordered for infilling and restored from that, with digests of both."""
     return infill.infill_round_trip(_documents(spark, source_dir))
+
+
+def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every document's words that repeat items of the ``benchmark`` table, and how many items those are."""
+    return decontamination.contamination(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))

@@ -15,44 +15,50 @@ _BYTE[65:91] = _BYTE[97:123]
 _PLACE = _random.integers(1, 1 << 63, SHINGLE, dtype=np.uint64) | np.uint64(1)
 _WHITE = np.zeros(256, bool)
 _WHITE[[9, 10, 11, 12, 13, 32]] = True
-_BASE = 0x9E3779B97F4A7C15
-_BACK = pow(_BASE, -1, 1 << 64)
+BASE = 0x9E3779B97F4A7C15
+_BACK = pow(BASE, -1, 1 << 64)
 _powers = [np.ones(1, np.uint64), np.ones(1, np.uint64)]
 
 
-def _powers_to(n: int) -> list[np.ndarray]:
+def powers_to(n: int) -> list[np.ndarray]:
     """Powers of the base and of its inverse modulo 2**64, for ``n`` places at least."""
     while len(_powers[0]) < n:
-        for i, base in enumerate((_BASE, _BACK)):
+        for i, base in enumerate((BASE, _BACK)):
             _powers[i] = np.append(_powers[i], _powers[i] * np.uint64(pow(base, len(_powers[i]), 1 << 64)))
     return _powers
 
 
-def _mixed(h: np.ndarray) -> np.ndarray:
+def mixed(h: np.ndarray) -> np.ndarray:
     h = (h ^ h >> np.uint64(31)) * np.uint64(0xBF58476D1CE4E5B9)
     h = (h ^ h >> np.uint64(29)) * np.uint64(0x94D049BB133111EB)
     return h ^ h >> np.uint64(32)
 
 
+def hashed_words(raw: np.ndarray, breaks: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start, end and hash of each word of ``raw``, A-Z read as a-z; ``breaks`` marks the bytes between words."""
+    edges = np.flatnonzero(np.diff(breaks[raw], prepend=True, append=True))
+    start, end = edges[::2], edges[1::2]
+    if not len(start):
+        return start, end, np.empty(0, np.uint64)
+    up, down = powers_to(len(raw) + 1)
+    sums = np.append(np.uint64(0), np.cumsum(_BYTE[raw] * up[:len(raw)]))
+    return start, end, mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+
+
 def shingle_set(text: str) -> np.ndarray:
     """Sorted distinct hashes of the text's five-word shingles, A-Z read as a-z.
 
     Words are runs of anything but ASCII white space.  A text of fewer than five words has one shingle,
     all its words; one without words has none.
     """
-    raw = np.frombuffer(text.encode(), np.uint8)
-    edges = np.flatnonzero(np.diff(_WHITE[raw], prepend=True, append=True))
-    if not len(edges):
-        return np.empty(0, np.uint64)
-    start, end = edges[::2], edges[1::2]
-    up, down = _powers_to(len(raw) + 1)
-    sums = np.append(np.uint64(0), np.cumsum(_BYTE[raw] * up[:len(raw)]))
-    words = _mixed((sums[end] - sums[start]) * down[start] + (end - start).astype(np.uint64))
+    words = hashed_words(np.frombuffer(text.encode(), np.uint8), _WHITE)[2]
+    if not len(words):
+        return words
     n = max(1, len(words) - SHINGLE + 1)
     total = np.full(n, min(len(words), SHINGLE), np.uint64)
     for i in range(min(len(words), SHINGLE)):
         total += words[i:i + n] * _PLACE[i]
-    return np.unique(_mixed(total))
+    return np.unique(mixed(total))
 
 
 def registers(shingles: np.ndarray) -> np.ndarray:
@@ -82,7 +88,7 @@ def band_keys(held: np.ndarray, rows: int) -> np.ndarray:
     bands = filled.reshape(len(held), REGISTERS // rows, rows)
     key = np.broadcast_to(np.arange(REGISTERS // rows, dtype=np.uint64), bands.shape[:2])
     for i in range(rows):
-        key = _mixed(key * np.uint64(_BASE) + bands[:, :, i])
+        key = mixed(key * np.uint64(BASE) + bands[:, :, i])
     return key.view(np.int64)
 
 
