@@ -1,9 +1,10 @@
 """Text preparation jobs as functions of the session and the folder with the ``documents`` table."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cinestar.llm import (byte_pairs, decontamination, exact_copies, infill, languages, mixing, near_copies, neighbours,
-                          shards, token_counts, token_files, toxicity)
+from cinestar.llm import (byte_pairs, decontamination, exact_copies, hard_negatives, infill, languages, mixing, near_copies,
+                          neighbours, shards, token_counts, token_files, toxicity)
 from cinestar.llm.chunks import tokenizer_file
 
 
@@ -69,3 +70,13 @@ def infill_of_documents(spark: SparkSession, source_dir: str) -> DataFrame:
 def benchmark_passages(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every document's words that repeat items of the ``benchmark`` table, and how many items those are."""
     return decontamination.contamination(_documents(spark, source_dir), spark.read.parquet(f"{source_dir}/benchmark.parquet"))
+
+
+def hard_negatives_of_embeddings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding.
+
+    Labels of every seventh row are moved on by one, so that near rows with another label exist.
+    """
+    rows = spark.read.parquet(f"{source_dir}/embeddings.parquet")
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", label), F.col("vec_id") % 100 == 0)
