@@ -3,7 +3,8 @@
 1. Every document gets its shingle count, a digest of its shingle set and its HyperMinHash registers.
    Documents with equal sets are one from here on.
 2. Registers are banded.  Documents that share a band form a bucket, named by its smallest document, the hub.
-   A hub's buckets are put together, so a pair that shares several bands meets once.
+   A hub's buckets are put together, so a pair that shares several bands meets once.  Few shingles fill few
+   registers, so small sets also have buckets for their smallest shingles: as many as similar sets must share one of.
 3. Where a hub's documents meet, registers give an estimate of each pair's similarity, corrected for chance
    collisions.  Documents without a likely partner, as most of those that share a passage, leave.
 4. The others meet again with their full shingle sets, on which likely pairs are counted.  Only links
@@ -35,10 +36,18 @@ BAND_ROWS = 4
 # SMALL shingles: a few registers say too little, and counting is cheap.
 MARGIN = 0.2
 SMALL = 16
+# The largest set that can be similar to one with fewer than SMALL shingles.
+NEXT_TO_SMALL = (SMALL - 1) * 100 // PERCENT
 BLOCK = 3_000
 ANCHORS = 100
 
 
+def small_set_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
+    """The smallest of a small set's sorted shingles: of two similar sets, both have one of these in common."""
+    n = len(shingles)
+    return shingles[:n - -(-n * percent // 100) + 1 if 0 < n <= NEXT_TO_SMALL else 0]
+
+
 def _sketches(docs: DataFrame) -> DataFrame:
     def sketch(batches):
         for batch in batches:
@@ -46,14 +55,15 @@ def _sketches(docs: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array([len(s) for s in sets], pa.int64()),
                  pa.array([hashlib.blake2b(s.tobytes(), digest_size=16).digest() for s in sets], pa.binary()),
-                 pa.array([registers(s).tobytes() for s in sets], pa.binary())],
-                ["doc_id", "n_shingles", "digest", "registers"])
+                 pa.array([registers(s).tobytes() for s in sets], pa.binary()),
+                 pa.array([small_set_keys(s).view(np.int64) for s in sets], pa.list_(pa.int64()))],
+                ["doc_id", "n_shingles", "digest", "registers", "smallest"])
 
-    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, registers binary")
+    return docs.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, registers binary, smallest array<bigint>")
 
 
 def _bands(sketches: DataFrame) -> DataFrame:
-    """``band, doc_id``: a row per band and document."""
+    """``band, doc_id``: a row per band and document, and per smallest shingle of a small set."""
     def keys(batches):
         for batch in batches:
             if batch.num_rows:
@@ -63,7 +73,8 @@ def _bands(sketches: DataFrame) -> DataFrame:
                     [pa.array(found.reshape(-1)), pa.array(np.repeat(batch.column(0).to_numpy(), found.shape[1]))],
                     ["band", "doc_id"])
 
-    return sketches.select("doc_id", "registers").mapInArrow(keys, "band bigint, doc_id bigint")
+    bands = sketches.select("doc_id", "registers").mapInArrow(keys, "band bigint, doc_id bigint")
+    return bands.union(sketches.select(F.explode("smallest"), "doc_id"))
 
 
 def _likely(one: int, others: slice, held: np.ndarray, size: np.ndarray, percent: int = PERCENT) -> np.ndarray:
@@ -187,9 +198,9 @@ def _groups_of_rows(rows: DataFrame) -> DataFrame:
     docs = rows.select(F.col("__row").alias("doc_id"), text_or_empty().alias("text"))
     sketches = stored(_sketches(docs), "sketches")
     worded = sketches.filter("n_shingles > 0")
-    same = stored(worded.groupBy("digest").agg(F.min(F.struct("doc_id", "registers", "n_shingles")).alias("first"),
+    same = stored(worded.groupBy("digest").agg(F.min(F.struct("doc_id", "registers", "n_shingles", "smallest")).alias("first"),
                                                F.count(F.lit(1)).alias("n")), "equal-sets")
-    first = same.select("first.doc_id", "first.registers", "first.n_shingles")
+    first = same.select("first.doc_id", "first.registers", "first.n_shingles", "first.smallest")
     bands = stored(_bands(first), "bands")
     hubs = bands.groupBy("band").agg(F.min("doc_id").alias("hub"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     members = stored(bands.join(hubs, "band").select("hub", "doc_id").distinct(), "hub-members")

@@ -10,7 +10,7 @@ from cinestar.llm.chunks import tokenizer_file
 from cinestar.llm.components import components
 from cinestar.llm.exact_copies import RUN_SCHEMA, merge_equal
 from cinestar.llm.mixing import fit_budget
-from cinestar.llm.near_copies import linked
+from cinestar.llm.near_copies import linked, small_set_keys
 from cinestar.llm.neighbours import nearest_vectors
 from cinestar.llm.shards import smallest_capacity
 from cinestar.llm.shingles import shingle_set
@@ -90,6 +90,17 @@ def test_short_texts_are_linked_whatever_their_registers_say():
     assert linked(np.array([1, 2]), [shingle_set(" ".join(words)), shingle_set(" ".join(words[:7]))]) == [(2, 1)]
 
 
+def test_similar_small_sets_always_share_a_bucket():
+    random = np.random.default_rng(9)
+    for _ in range(100_000):
+        n = int(random.integers(1, 21))
+        other = int(random.integers(-(-n * 75 // 100), n + 1))
+        large = np.sort(random.integers(0, 1 << 63, n, dtype=np.uint64))
+        small = np.sort(random.permutation(large)[:other])
+        if other < 16:
+            assert len(np.intersect1d(small_set_keys(large), small_set_keys(small), assume_unique=True))
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 120)] + [(120, 119), (7, 7)]
     got = {r.node: r.component for r in components(spark.createDataFrame(links, "a bigint, b bigint")).collect()}
