@@ -4,6 +4,9 @@ Each stage takes all documents that the one before it kept and returns those it
 the last one returns their token ids.
 """
 
+from collections.abc import Callable
+from functools import wraps
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +19,20 @@ from cinestar.llm.numbering import stored
 from cinestar.llm.toxicity import drop_toxic
 
 
+# Rows with whole texts that a Python worker gets at a time.  Spark's usual 10,000 can be hundreds of MB, and workers
+# keep for the next stage what memory they once took.
+TEXTS_AT_ONCE = 500
+
+
+def _in_small_batches(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """``stage`` in a session that sends few texts to Python at a time, also when its result is stored later."""
+    @wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", TEXTS_AT_ONCE)
+        return stage(spark, docs, sf_dir)
+    return run_stage
+
+
 def toxicity(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the toxicity model, fitted on the labelled ones, does not reject."""
     return drop_toxic(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
@@ -44,8 +61,7 @@ def tokens(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return coded.select("doc_id", "source", "lang", "token_ids", same.alias("round_trip"))
 
 
-STAGES = [("toxicity", toxicity), ("exact_copies", exact_copies), ("near_copies", near_copies),
-          ("mix", mix), ("tokens", tokens)]
+STAGES = [(stage.__name__, _in_small_batches(stage)) for stage in (toxicity, exact_copies, near_copies, mix, tokens)]
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
