@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 # Unicode's White_Space characters, as a character class.
 WHITE_SPACE = "\t-\r \x85\xa0  -     　"
 CHUNK = re.compile(f"[{WHITE_SPACE}]*[^{WHITE_SPACE}]+|[{WHITE_SPACE}]+")
+# The same, with a cut between a word and the punctuation after it as well: fewer different chunks.
+WORD_CHUNK = re.compile(f"[{WHITE_SPACE}]*(?:[^\\W_]+(?=[,.;:!?])|[^{WHITE_SPACE}]+)|[{WHITE_SPACE}]+")
 
 # Longer chunks (keys, encoded data) hardly ever repeat and are not cached.
 LONGEST_CACHED = 48
@@ -50,6 +52,23 @@ class ChunkCache(dict):
         return values
 
 
+class LastingCache(ChunkCache):
+    """A chunk cache that asks about a chunk again only when a whole filling of the cache went by without it."""
+
+    def __init__(self, encode, limit: int = CACHE_ENTRIES, longest: int = LONGEST_CACHED):
+        super().__init__(self._recall, limit, longest)
+        self.compute, self.older = encode, {}
+
+    def _recall(self, new: list[str]) -> list:
+        unknown = [c for c in new if c not in self.older]
+        found = dict(zip(unknown, self.compute(unknown))) if unknown else {}
+        return [found[c] if c in found else self.older[c] for c in new]
+
+    def clear(self) -> None:
+        self.older = dict(self)
+        super().clear()
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:
     """Content of a tokenizer's vocabulary file (a few MB at most) in ``folder`` or TOKENIZER_DIR."""
     with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as f:

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestar.context import new_scratch_dir
-from cinestar.llm.chunks import CHUNK, ChunkCache, json_tokenizer, text_or_empty
+from cinestar.llm.chunks import WORD_CHUNK, LastingCache, json_tokenizer, text_or_empty
 
 LANES, STEPS = 32, 256
 BLOCK = LANES * STEPS
@@ -30,6 +30,9 @@ FRAME_TOKENS = 32 * BLOCK
 # Frequencies add up to 2**BITS; states stay in [LOW, LOW * 2**32).
 BITS, LOW = 20, 1 << 31
 
+# Chunks whose ids a worker remembers, twice; some 120 MB.
+REMEMBERED = 300_000
+
 FRAMES = ("part int, part_start bigint, doc_ids array<bigint>, sizes array<int>, states binary, "
           "word_counts array<int>, words binary, checksums array<bigint>")
 
@@ -87,6 +90,18 @@ class RangeCoder:
         return ids
 
 
+_worker = {}
+
+
+def _worker_cache(tokenizer: bytes, kind: str) -> LastingCache:
+    """This worker's packed ids by chunk, kept from task to task."""
+    if _worker.get("tokenizer") != tokenizer:
+        known = json_tokenizer(tokenizer)
+        _worker.update(tokenizer=tokenizer, cache=LastingCache(
+            lambda new: [np.array(e.ids, kind).tobytes() for e in known.encode_batch_fast(new, add_special_tokens=False)], REMEMBERED))
+    return _worker["cache"]
+
+
 def encode_for_files(docs: DataFrame, tokenizer: bytes, end_id: int | None = 0) -> DataFrame:
     """``doc_id`` and the packed ids of each whole text, ``end_id`` appended unless None.
 
@@ -98,11 +113,9 @@ def encode_for_files(docs: DataFrame, tokenizer: bytes, end_id: int | None = 0)
     shared = docs.sparkSession.sparkContext.broadcast(tokenizer)
 
     def encode(batches):
-        known = json_tokenizer(shared.value)
-        cache = ChunkCache(lambda new: [np.array(e.ids, kind).tobytes()
-                                        for e in known.encode_batch_fast(new, add_special_tokens=False)])
+        cache = _worker_cache(shared.value, kind)
         for batch in batches:
-            coded = [b"".join(cache.values_of(CHUNK.findall(t))) + end for t in batch.column(1).to_pylist()]
+            coded = [b"".join(cache.values_of(WORD_CHUNK.findall(t))) + end for t in batch.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(coded, pa.binary()), pa.array([int(kind[-1])] * len(coded), pa.int32())],
                 ["doc_id", "ids", "width"])
@@ -145,7 +158,7 @@ def write_token_files(coded: DataFrame, path: str) -> None:
     kept = new_scratch_dir(spark, "token-ids")
     coded.write.parquet(kept)
     coded = spark.read.parquet(kept)
-    _frequencies(coded).coalesce(1).write.parquet(f"{path}/table")
+    _frequencies(coded).write.parquet(f"{path}/table")
     coder = _coder(spark, path)
 
     def frames(batches):
