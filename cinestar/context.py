@@ -59,6 +59,11 @@ def shared_dir(spark: SparkSession) -> str:
     return sc.getCheckpointDir().rstrip("/")
 
 
+def lasting_path(spark: SparkSession, *parts: str) -> str:
+    """A path below the shared folder that later sessions with the same ``spark.checkpoint.dir`` find again."""
+    return "/".join([(spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)).rstrip("/"), *parts])
+
+
 def scratch_path(spark: SparkSession, *parts: str) -> str:
     """A fresh path below the shared folder (nothing is created yet)."""
     return "/".join([shared_dir(spark), "cinestar", *parts])

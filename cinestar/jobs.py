@@ -12,8 +12,8 @@ from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from cinestar.context import lasting_path
 from cinestar.context import new_scratch_dir as _scratch
-from cinestar.context import shared_dir
 from cinestar.plans import analytics as A
 from cinestar.plans import history as _H
 from cinestar.plans import pipeline as _L
@@ -193,9 +193,8 @@ def catalogue_build(spark: SparkSession, source_dir: str) -> DataFrame:
     Each source folder has its own warehouse below the shared folder.  A run that stopped there is
     taken up where it stopped; after a finished one everything is loaded anew.
     """
-    shared = spark.conf.get("spark.checkpoint.dir", None) or shared_dir(spark)
     name = hashlib.sha256(source_dir.rstrip("/").encode()).hexdigest()[:16]
-    return _L.new_pipeline(Catalogue(spark, source_dir), f"{shared.rstrip('/')}/cinestar-warehouse/{name}").run()
+    return _L.new_pipeline(Catalogue(spark, source_dir), lasting_path(spark, "cinestar-warehouse", name)).run()
 
 
 # ------------------------------------------------------------ code lists

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -27,14 +29,14 @@ def touch(spark: SparkSession, path: str) -> None:
     fs.create(p, True).close()
 
 
-def fingerprint(spark: SparkSession, path: str) -> int:
-    """A number that changes when a table below ``path`` gets other files, sizes or times."""
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A name, the same in every session, that changes when a table below ``path`` gets other files, sizes or times."""
     fs, p = _fs_path(spark, path)
     seen = []
     for table in fs.listStatus(p):
         for f in fs.listStatus(table.getPath()) if table.isDirectory() else [table]:
             seen.append((f.getPath().toString(), f.getLen(), f.getModificationTime()))
-    return hash(tuple(sorted(seen)))
+    return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
 
 
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:

@@ -7,7 +7,7 @@ from cinestar.context import RunContext, new_scratch_dir
 from cinestar.plans import quality as Q
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.model import SOURCES
-from cinestar.plans.pipeline import Pipeline, Warehouse, new_pipeline
+from cinestar.plans.pipeline import Pipeline, Warehouse, new_pipeline, refresh
 
 
 @pytest.fixture(scope="module")
@@ -103,3 +103,30 @@ def test_a_stopped_run_is_taken_up_and_a_finished_one_followed_by_a_refresh(spar
     landed = {r.table_name: r for r in following.land_bronze().collect()}["bronze_title_ratings"]
     assert landed.status == "MATCH"
     assert landed.bronze_rows == spark.read.parquet(f"{src}/title_ratings.parquet").count() + 10
+
+
+def test_a_refresh_stopped_in_its_second_load_ends_like_one_that_ran_through(spark, src, tmp_path, monkeypatch):
+    following = str(tmp_path)
+    for name in [*SOURCES, "code_pages"]:
+        rows = spark.read.parquet(f"{src}/{name}.parquet")
+        if name == "title_ratings":
+            rows = rows.limit(10)
+        rows.write.parquet(f"{following}/{name}.parquet")
+    through, stopped = new_scratch_dir(spark, "test-refresh"), new_scratch_dir(spark, "test-refresh")
+    want = sorted(refresh(spark, src, following, through).collect())
+    build_gold = Pipeline.build_gold
+
+    def stop_in_second(self, *args, **kwargs):
+        if self.cat.source_dir == following:
+            raise RuntimeError("stopped")
+        return build_gold(self, *args, **kwargs)
+
+    monkeypatch.setattr(Pipeline, "build_gold", stop_in_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        refresh(spark, src, following, stopped)
+    # The stopped run belongs to the second delivery: a load of the first one does not take it up.
+    assert new_pipeline(Catalogue(spark, src), stopped).ctx.run_id != new_pipeline(Catalogue(spark, following), stopped).ctx.run_id
+    monkeypatch.undo()
+    assert sorted(refresh(spark, src, following, stopped).collect()) == want
+    ratings = {r.table_name: r for r in want}["bronze_title_ratings"]
+    assert ratings.rows_after == 10 < ratings.rows_before
