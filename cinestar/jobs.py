@@ -15,6 +15,8 @@ from pyspark.sql import DataFrame, SparkSession
 from cinestar.context import lasting_path
 from cinestar.context import new_scratch_dir as _scratch
 from cinestar.plans import analytics as A
+from cinestar.plans import dashboard as _D
+from cinestar.plans import discovery as _F
 from cinestar.plans import history as _H
 from cinestar.plans import pipeline as _L
 from cinestar.plans import profiling as _P
@@ -119,6 +121,8 @@ column_sample_values = _query(_P.column_sample_values)
 column_quality_flags = _query(_P.column_quality_flags)
 source_overview = _query(_P.source_overview)
 sampled_profile = _query(_P.sampled_profile)
+discover_joins = _query(_F.discover_joins)
+discover_keys = _query(_F.discover_keys)
 
 
 # ------------------------------------------------------------ quality
@@ -142,6 +146,9 @@ layer_reconciliation = _query(_R.layer_reconciliation)
 title_mart = _query(_R.title_mart)
 rating_history = _query(_R.rating_history)
 repeat_collaborations = _query(_R.repeat_collaborations)
+dashboard_figures = _query(_D.dashboard_figures)
+rating_cube = _query(_D.rating_cube)
+season_ratings = _query(_D.season_ratings)
 
 
 # ------------------------------------------------------------ pipeline
