@@ -18,6 +18,7 @@ from cinestar.plans import analytics as A
 from cinestar.plans import dashboard as _D
 from cinestar.plans import discovery as _F
 from cinestar.plans import history as _H
+from cinestar.plans import people as _W
 from cinestar.plans import pipeline as _L
 from cinestar.plans import profiling as _P
 from cinestar.plans import publish as _X
@@ -149,6 +150,8 @@ repeat_collaborations = _query(_R.repeat_collaborations)
 dashboard_figures = _query(_D.dashboard_figures)
 rating_cube = _query(_D.rating_cube)
 season_ratings = _query(_D.season_ratings)
+person_mart = _query(_W.person_mart)
+collaboration_distance = _query(_W.collaboration_distance)
 
 
 # ------------------------------------------------------------ pipeline
