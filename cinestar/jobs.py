@@ -17,6 +17,7 @@ from cinestar.context import new_scratch_dir as _scratch
 from cinestar.plans import analytics as A
 from cinestar.plans import dashboard as _D
 from cinestar.plans import discovery as _F
+from cinestar.plans import gold_update as _G
 from cinestar.plans import history as _H
 from cinestar.plans import people as _W
 from cinestar.plans import pipeline as _L
@@ -266,6 +267,7 @@ def clustered_gold_layout(spark: SparkSession, source_dir: str) -> DataFrame:
 scd2_title_history = _query(_H.scd2_title_history)
 upsert_dim_name = _query(_H.upsert_dim_name)
 apply_deliveries = _query(_H.apply_deliveries)
+gold_after_deliveries = _query(_G.gold_after_deliveries)
 ratings_as_of_title_version = _query(_H.ratings_as_of_title_version)
 
 

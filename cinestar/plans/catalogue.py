@@ -70,6 +70,16 @@ class Catalogue:
                 self._memo[name] = value
             return value
 
+    def set_raw(self, source: str, rows: DataFrame) -> None:
+        """Use ``rows`` in place of a raw source; exact ``\\N`` must be NULL already."""
+        with self._lock:
+            self._memo[f"raw:{source}"] = rows
+
+    def set_keyed(self, titles: DataFrame, names: DataFrame) -> None:
+        """Use titles and people that already have their ``TitleKey`` and ``NameKey`` instead of numbering them anew."""
+        with self._lock:
+            self._memo |= {"keyed:titles": titles, "keyed:names": names}
+
     def set_silver(self, source: str, accepted: DataFrame) -> None:
         """Use a stored silver table instead of cleaning the raw source again."""
         with self._lock:

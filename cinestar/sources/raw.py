@@ -13,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cinestar.context import new_scratch_dir
 from cinestar.functions.cleansing import marker_to_null
+from cinestar.sources.storage import copy_file
 
 
 def text_schema(columns: list[str]) -> StructType:
@@ -40,9 +42,12 @@ def read_csv(spark: SparkSession, path: str, columns: list[str], multi_line: boo
 
 
 def write_csv(df: DataFrame, path: str) -> None:
-    """A small table as one comma-separated file that :func:`read_csv` reads back unchanged."""
-    df.coalesce(1).write.mode("overwrite").csv(path, header=True, quote='"', escape='"', quoteAll=True,
-                                               ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False)
+    """A small table as one comma-separated file at ``path`` that :func:`read_csv` reads back unchanged."""
+    parts = new_scratch_dir(df.sparkSession, "csv-file")
+    df.coalesce(1).write.csv(parts, header=True, quote='"', escape='"', quoteAll=True, ignoreLeadingWhiteSpace=False,
+                             ignoreTrailingWhiteSpace=False)
+    # Spark writes a folder; its only part is the file.
+    copy_file(df.sparkSession, df.sparkSession.read.text(parts).inputFiles()[0], path)
 
 
 def _local_exists(path: str) -> bool | None:

@@ -39,6 +39,12 @@ def fingerprint(spark: SparkSession, path: str) -> str:
     return hashlib.sha256(repr(sorted(seen)).encode()).hexdigest()[:16]
 
 
+def copy_file(spark: SparkSession, source: str, target: str) -> None:
+    """Copy one file, replacing ``target``."""
+    (from_fs, a), (to_fs, b) = _fs_path(spark, source), _fs_path(spark, target)
+    spark.sparkContext._jvm.org.apache.hadoop.fs.FileUtil.copy(from_fs, a, to_fs, b, False, True, spark.sparkContext._jsc.hadoopConfiguration())
+
+
 def write_parquet(df: DataFrame, path: str, files: int | None = None, mode: str = "overwrite") -> DataFrame:
     """Write ``df`` to ``path`` (optionally as ``files`` files) and return the stored table."""
     out = df.repartition(files) if files else df
