@@ -25,6 +25,7 @@ from cinestar.plans import profiling as _P
 from cinestar.plans import publish as _X
 from cinestar.plans import quality as _Q
 from cinestar.plans import reports as _R
+from cinestar.plans import similar as _N
 from cinestar.plans.catalogue import Catalogue, open_catalogue
 from cinestar.sources.storage import write_parquet as _write
 
@@ -153,6 +154,7 @@ rating_cube = _query(_D.rating_cube)
 season_ratings = _query(_D.season_ratings)
 person_mart = _query(_W.person_mart)
 collaboration_distance = _query(_W.collaboration_distance)
+similar_titles = _query(_N.similar_titles)
 
 
 # ------------------------------------------------------------ pipeline
