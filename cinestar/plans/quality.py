@@ -7,7 +7,7 @@ checks only report.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.context import OPEN_END
@@ -115,43 +115,41 @@ LOOKUP_COLUMNS = {"RegionKey", "LanguageKey"}
 SUSPECT_PCT = 50.0
 
 
+def tallies(df: DataFrame, conditions: dict[str, Column]) -> DataFrame:
+    """``name, total_rows, hits``: for each named condition the rows of ``df`` that meet it, from one pass."""
+    counts = df.agg(F.count(F.lit(1)).alias("total_rows"), *[F.count_if(c).alias(f"hits{i}") for i, c in enumerate(conditions.values())])
+    return counts.select("total_rows", F.inline(F.array(*[
+        F.struct(F.lit(name).alias("name"), F.col(f"hits{i}").alias("hits")) for i, name in enumerate(conditions)])))
+
+
 def sentinel_rates(gold) -> DataFrame:
-    """How often each sentinel stands in for a missing value; flags broken code lookups."""
+    """How often each sentinel stands in for a missing value; flags broken code lookups.  Each table is read once."""
     parts = []
-    for table, column, sentinel in SENTINEL_COLUMNS:
-        row = _gold(gold, table).agg(
-            F.count(F.lit(1)).alias("total_rows"),
-            F.count_if(F.col(column) == F.lit(sentinel)).alias("sentinel_rows"))
-        row = row.select(F.lit(upper_name(table)).alias("table_name"), F.lit(column).alias("column_name"),
-                         F.lit(str(sentinel)).alias("sentinel"), "total_rows", "sentinel_rows",
-                         pct("sentinel_rows", "total_rows", 2).alias("sentinel_pct"))
-        suspect = (F.coalesce(F.col("sentinel_pct") >= F.lit(SUSPECT_PCT), F.lit(False))
-                   if column in LOOKUP_COLUMNS else F.lit(False))
-        parts.append(row.withColumn("suspect", suspect))
-    return union_all(parts)
+    for table in dict.fromkeys(t for t, _, _ in SENTINEL_COLUMNS):
+        sentinels = {c: s for t, c, s in SENTINEL_COLUMNS if t == table}
+        found = tallies(_gold(gold, table), {c: F.col(c) == F.lit(s) for c, s in sentinels.items()})
+        of_column = F.create_map(*[F.lit(str(x)) for pair in sentinels.items() for x in pair])
+        parts.append(found.select(F.lit(upper_name(table)).alias("table_name"), F.col("name").alias("column_name"),
+                                  of_column[F.col("name")].alias("sentinel"), "total_rows", F.col("hits").alias("sentinel_rows"),
+                                  pct("hits", "total_rows", 2).alias("sentinel_pct")))
+    broken = F.col("column_name").isin(*LOOKUP_COLUMNS) & F.coalesce(F.col("sentinel_pct") >= F.lit(SUSPECT_PCT), F.lit(False))
+    return union_all(parts).withColumn("suspect", broken)
 
 
 def domain_checks(cat: Catalogue) -> DataFrame:
-    """Silver values breaking domain rules, counted per rule."""
-    akas, titles = cat.silver("title_akas"), cat.silver("title_basics")
-    ratings, credits = cat.silver("title_ratings"), cat.silver("title_principals")
-    unknown = F.lit(UNKNOWN_TEXT)
-
-    def check(df, name, bad):
-        return df.agg(F.count_if(bad).alias("violations")).select(F.lit(name).alias("check_name"),
-                                                                   "violations")
-
-    r = F.col("averageRating")
-    return union_all([
-        check(akas, "akas_region_not_upper",
-              (F.col("region") != unknown) & (F.col("region") != F.upper("region"))),
-        check(akas, "akas_language_not_lower",
-              (F.col("language") != unknown) & (F.col("language") != F.lower("language"))),
-        check(akas, "akas_flag_not_binary", ~F.col("isOriginalTitle").isin(0, 1)),
-        check(titles, "title_adult_not_binary", ~F.col("isAdult").isin(0, 1)),
-        check(ratings, "rating_out_of_range", r.isNotNull() & ((r < 1) | (r > 10))),
-        check(credits, "characters_leftover_bracket", F.col("characters").startswith('["')),
-    ])
+    """Silver values breaking domain rules, counted per rule.  Each table is read once."""
+    unknown, rating = F.lit(UNKNOWN_TEXT), F.col("averageRating")
+    rules = {
+        "title_akas": {
+            "akas_region_not_upper": (F.col("region") != unknown) & (F.col("region") != F.upper("region")),
+            "akas_language_not_lower": (F.col("language") != unknown) & (F.col("language") != F.lower("language")),
+            "akas_flag_not_binary": ~F.col("isOriginalTitle").isin(0, 1)},
+        "title_basics": {"title_adult_not_binary": ~F.col("isAdult").isin(0, 1)},
+        "title_ratings": {"rating_out_of_range": (rating < 1) | (rating > 10)},
+        "title_principals": {"characters_leftover_bracket": F.col("characters").startswith('["')},
+    }
+    return union_all([tallies(cat.silver(table), checks).select(F.col("name").alias("check_name"), F.col("hits").alias("violations"))
+                      for table, checks in rules.items()])
 
 
 def dimension_member_checks(gold) -> DataFrame:
