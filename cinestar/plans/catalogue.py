@@ -9,6 +9,7 @@ queries read them from the shared folder instead of recomputing them.
 from __future__ import annotations
 
 import threading
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -135,12 +136,13 @@ class Catalogue:
     def stage(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` below this catalogue's staging folder and read it back.
 
+        Each call has a folder of its own, so results that still read an earlier one stay valid.
         """
         with self._lock:
             if self._stage_root is None:
                 self._stage_root = new_scratch_dir(self.spark, "catalogue")
-        path = f"{self._stage_root}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        path = f"{self._stage_root}/{name}-{uuid.uuid4().hex[:12]}"
+        df.write.parquet(path)
         return self.spark.read.parquet(path)
 
     def rejects(self, source: str) -> DataFrame:

@@ -22,6 +22,8 @@ from cinestar.plans.catalogue import Catalogue
 MANY_TITLES = 200
 # Sets of genres whose candidates are broadcast: each holds some 50 short rows.
 MAX_SETS = 20_000
+# Tasks that share the partners of one person or genre.
+PARTS = 16
 
 
 def _similarity(shared: Column, one: Column, other: Column) -> Column:
@@ -65,6 +67,23 @@ def _through_people(people: DataFrame, titles: DataFrame) -> DataFrame:
     return pairs.select(F.inline(F.array(*both)))
 
 
+def _sets_that_meet(sets: DataFrame) -> DataFrame:
+    """``leader, other, shortest, shared``: all sets with a common ``through``, and how many traits they share.
+
+    A person or genre may be in nearly every set, so the partners of each are dealt to ``PARTS`` tasks.
+    """
+    spark = sets.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    sets = sets.withColumn("trait", F.explode("through"))
+    mine = sets.select("trait", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))).alias("part"), "leader", "traits", "through")
+    other = sets.select("trait", F.pmod(F.xxhash64("leader"), F.lit(PARTS)).cast("int").alias("part"), F.col("leader").alias("other"), "shortest",
+                        F.col("traits").alias("other_traits"), F.col("through").alias("other_through"))
+    pairs = mine.repartition(tasks, "trait", "part").join(other.repartition(tasks, "trait", "part"), ["trait", "part"])
+    # Sets that share several traits meet once, at the first of them.
+    return (pairs.filter(F.array_intersect("through", "other_through")[0] == F.col("trait"))
+            .select("leader", "other", "shortest", F.size(F.array_intersect("traits", "other_traits")).alias("shared")))
+
+
 def _through_sets(cat: Catalogue, titles: DataFrame, through: str, traits: Column, k: int) -> DataFrame:
     """The ``k`` titles most like each title among those that share one of its ``through``, judged by ``traits`` alone.
 
@@ -75,17 +94,17 @@ def _through_sets(cat: Catalogue, titles: DataFrame, through: str, traits: Colum
     shortest = Window.partitionBy("traits").orderBy("size", "Tconst")
     sets = (titles.withColumn("n", F.row_number().over(shortest)).filter(F.col("n") <= k + 1)
             .groupBy("traits", "through").agg(F.array_sort(F.collect_list(F.struct("size", "Tconst"))).alias("members")))
-    sets = cat.stage(sets, f"sets-of-{through}").withColumn("trait", F.explode("through"))
-    other = sets.select("trait", F.col("traits").alias("other"), F.col("through").alias("other_through"), "members")
-    # Sets that share several traits meet once, at the first of them.
-    pairs = (sets.drop("members").join(other, "trait").filter(F.array_intersect("through", "other_through")[0] == F.col("trait"))
-             .select("traits", F.size(F.array_intersect("traits", "other")).alias("shared"), "members"))
-    # The k + 1 shortest titles lie in the k + 1 sets with the shortest first members.
-    first = Window.partitionBy("traits", "shared").orderBy("members")
-    near = pairs.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1).select("traits", "shared", F.inline("members"))
-    short = Window.partitionBy("traits", "shared").orderBy("size", "Tconst")
+    # A set is known by its shortest title.
+    sets = cat.stage(sets.withColumns({"leader": F.col("members")[0]["Tconst"], "shortest": F.col("members")[0]["size"]}), f"sets-of-{through}")
+    pairs = _sets_that_meet(sets)
+    # The k + 1 shortest titles lie in the k + 1 sets with the shortest leaders.
+    first = Window.partitionBy("leader", "shared").orderBy("shortest", "other")
+    near = (pairs.withColumn("n", F.row_number().over(first)).filter(F.col("n") <= k + 1)
+            .join(sets.select(F.col("leader").alias("other"), "members"), "other").select("leader", "shared", F.inline("members")))
+    short = Window.partitionBy("leader", "shared").orderBy("size", "Tconst")
     near = (near.withColumn("n", F.row_number().over(short)).filter(F.col("n") <= k + 1)
-            .groupBy("traits").agg(F.collect_list(F.struct("shared", "size", "Tconst")).alias("near")))
+            .groupBy("leader").agg(F.collect_list(F.struct("shared", "size", "Tconst")).alias("near"))
+            .join(sets.select("leader", "traits"), "leader").drop("leader"))
     near = broadcast_if_small(cat.stage(near, f"titles-near-{through}"), MAX_SETS)
     others = F.filter("near", lambda o: o["Tconst"] != F.col("Tconst"))
     scored = F.transform(others, lambda o: F.struct((-_similarity(o["shared"], F.col("size"), o["size"])).alias("minus"),
