@@ -119,6 +119,7 @@ def profile_sources(spark: SparkSession, source_dir: str) -> DataFrame:
 approx_profile_sources = _query(_P.approx_profile_sources)
 profile_source_keys = _query(_P.profile_source_keys)
 profile_list_columns = _query(_P.profile_list_columns)
+common_list_items = _query(_P.common_list_items)
 likely_numeric_columns = _query(_P.likely_numeric_columns)
 column_sample_values = _query(_P.column_sample_values)
 column_quality_flags = _query(_P.column_quality_flags)
@@ -247,6 +248,7 @@ def export_gold_parquet(spark: SparkSession, source_dir: str) -> DataFrame:
 export_manifest = _query(_X.export_and_manifest)
 load_conformed_gold = _query(_X.export_and_load_conformed)
 serving_views = _query(_X.serving_views)
+curve_gold_layout = _query(_X.curve_layout)
 publish_catalog = _query(_X.publish_catalog)
 
 

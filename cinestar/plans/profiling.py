@@ -7,11 +7,13 @@ the row-count baseline are saved as tables for the landing step to compare.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestar.context import RunContext, new_scratch_dir
 from cinestar.operators import profile as P
+from cinestar.operators.frequent import frequent_values
+from cinestar.operators.lists import split_list
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.model import LIST_COLUMNS, SOURCE_KEYS, SOURCES
 
@@ -46,6 +48,18 @@ def profile_list_columns(cat: Catalogue) -> DataFrame:
     return P.union_all([P.profile_list(cat.raw(s), s, c) for s, c in LIST_COLUMNS])
 
 
+def common_list_items(cat: Catalogue, k: int = 10) -> DataFrame:
+    """The ``k`` most frequent items of each list column with their exact counts; blank items don't count."""
+    parts = []
+    for source, column in LIST_COLUMNS:
+        items = cat.raw(source).select(F.explode(split_list(column)).alias("item")).filter(F.trim("item") != "")
+        # Ranking takes one task, as there are only k rows.
+        position = F.row_number().over(Window.orderBy(F.desc("n"), "value"))
+        parts.append(frequent_values(items, "item", k).select(F.lit(source).alias("dataset"), F.lit(column).alias("column_name"),
+                                                              position.alias("position"), F.col("value").alias("item"), "n"))
+    return P.union_all(parts)
+
+
 def likely_numeric_columns(cat: Catalogue) -> DataFrame:
     """Text columns whose non-NULL values are mostly decimal numbers (whole column tested)."""
     return P.union_all([P.numeric_share(cat.raw(s), s) for s in SOURCES])

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from cinestar.context import new_scratch_dir
+from cinestar.operators.frequent import frequent_values
 from cinestar.plans import silver as S
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.model import GOLD, GOLD_TABLES, SOURCES
 from cinestar.plans.pipeline import REJECT_LOG, Pipeline, new_pipeline
 from cinestar.sources import export as X
+from cinestar.sources.curve import files_to_read, write_along_curve
 
 LAYERS = ["bronze", "silver", "gold", "serving"]
 
@@ -62,6 +64,28 @@ def clustered_layout(cat: Catalogue, out_dir: str | None = None, rows_per_file:
     return spark.createDataFrame(rows, "table_name string, clustering_keys string, row_count bigint")
 
 
+def curve_layout(cat: Catalogue, out_dir: str | None = None, rows_per_file: int = 1_000_000) -> DataFrame:
+    """Write the tables with several clustering keys along a curve through all of them, and report what filters read.
+
+    One row per table and key: how many of the table's files a filter on the key's most frequent value has to read.
+    """
+    spark = cat.spark
+    out_dir = out_dir or new_scratch_dir(spark, "curve")
+    rows = []
+    for t in GOLD_TABLES:
+        if len(t.clustering) < 2:
+            continue
+        path = f"{out_dir}/{t.stored_name}"
+        n = write_along_curve(cat.gold(t.name), t.clustering, path, rows_per_file)
+        stored = spark.read.parquet(path)
+        files = len(stored.inputFiles())
+        for key in t.clustering:
+            common = frequent_values(stored, key, 1).first()
+            rows.append((t.name, key, n, files, str(common.value) if common else None,
+                         files_to_read(stored, key, common.value) if common else 0))
+    return spark.createDataFrame(rows, "table_name string, key_column string, row_count bigint, files int, common_value string, files_to_read int")
+
+
 # Bucket column per table for the co-located layout: title-keyed tables on
 # TitleKey (episodes on their own title, since one series may hold a large
 # share of all episodes), person-keyed tables on NameKey.
