@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -139,14 +140,26 @@ def orphans(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str
     return unmatched.unionByName(child.filter(F.col(child_col).isNull()))
 
 
-def orphan_count(child: DataFrame, parent: DataFrame, child_col: str, parent_col: str) -> DataFrame:
-    """One row, ``orphan_rows``: child rows whose key matches no parent key (a NULL key counts).
+def key_coverage(children: dict[str, DataFrame], parent: DataFrame) -> DataFrame:
+    """How the key columns ``children`` (one column each, by name) and the key column ``parent`` match, one row per child.
 
-    Child keys are counted before the anti-join, so each task sends one
-    partial count per distinct key: a key on a third of all rows costs no
-    more to check than any other, and the join sees distinct keys only.
+    ``orphan_rows`` counts a child's rows whose key is NULL or matches no parent key.  The other figures leave NULL
+    out: distinct keys on either side and on both, and the most rows that one matched key has on each side.
+
+    All columns are counted together by key, so the parent is read and shuffled once for all its children, and a key
+    on a third of all rows costs one partial count per task.
     """
-    per_key = child.groupBy(F.col(child_col).alias("__ck")).agg(F.count(F.lit(1)).alias("__n"))
-    keys = parent.select(F.col(parent_col).alias("__pk")).filter(F.col("__pk").isNotNull()).distinct()
-    missing = per_key.join(keys, per_key["__ck"] == keys["__pk"], "left_anti")
-    return missing.agg(F.coalesce(F.sum("__n"), F.lit(0)).cast("bigint").alias("orphan_rows"))
+    columns = [*children.values(), parent]
+    keys = reduce(DataFrame.union, [df.select(F.col(df.columns[0]).alias("key"), F.lit(i).alias("side")) for i, df in enumerate(columns)])
+    counts = keys.groupBy("key").agg(*[F.count_if(F.col("side") == i).alias(f"rows{i}") for i in range(len(columns))])
+    known, there = F.col("key").isNotNull(), F.col(f"rows{len(children)}")
+    held = known & (there > 0)
+    figures = []
+    for i in range(len(children)):
+        n = F.col(f"rows{i}")
+        figures += [F.coalesce(F.sum(F.when(~held, n)), F.lit(0)).alias(f"orphan_rows{i}"), F.count_if(known & (n > 0)).alias(f"child_keys{i}"),
+                    F.count_if(held).alias(f"parent_keys{i}"), F.count_if(held & (n > 0)).alias(f"matched_keys{i}"),
+                    F.max(F.when(held & (n > 0), n)).alias(f"most_child_rows{i}"), F.max(F.when(held & (n > 0), there)).alias(f"most_parent_rows{i}")]
+    names = ["orphan_rows", "child_keys", "parent_keys", "matched_keys", "most_child_rows", "most_parent_rows"]
+    return counts.agg(*figures).select(F.inline(F.array(*[
+        F.struct(F.lit(child).alias("child"), *[F.col(f"{name}{i}").alias(name) for name in names]) for i, child in enumerate(children)])))

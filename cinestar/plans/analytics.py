@@ -9,13 +9,15 @@ before the shuffle so a large group never reaches one task whole.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT, known
 from cinestar.functions.common import mean_of_one_decimal, one_decimal, pct
 from cinestar.operators.lists import list_length
-from cinestar.operators.lookup import broadcast_if_small
+from cinestar.operators.lookup import broadcast_if_small, key_coverage
 from cinestar.operators.profile import side_by_side
 from cinestar.plans.catalogue import Catalogue, title_rating
 
@@ -442,22 +444,12 @@ COVERAGE_JOINS = [
 
 
 def join_coverage(cat: Catalogue) -> DataFrame:
-    """Key coverage and fan-out of the catalogue's silver joins."""
-    out = None
-    for name, left, lcol, right, rcol in COVERAGE_JOINS:
-        lk = (cat.silver(left).filter(F.col(lcol).isNotNull()).groupBy(F.col(lcol).alias("k"))
-              .agg(F.count(F.lit(1)).alias("ln")))
-        rk = (cat.silver(right).filter(F.col(rcol).isNotNull()).groupBy(F.col(rcol).alias("k"))
-              .agg(F.count(F.lit(1)).alias("rn")))
-        both = lk.join(rk, "k", "full_outer")
-        row = both.agg(
-            F.count("ln").alias("left_distinct"), F.count("rn").alias("right_distinct"),
-            F.count_if(F.col("ln").isNotNull() & F.col("rn").isNotNull()).alias("matched_distinct"),
-            F.max(F.when(F.col("rn").isNotNull(), F.col("ln"))).alias("max_left_rows"),
-            F.max(F.when(F.col("ln").isNotNull(), F.col("rn"))).alias("max_right_rows"))
-        row = row.select(F.lit(name).alias("join_name"), "left_distinct", "right_distinct",
-                         "matched_distinct",
-                         pct("matched_distinct", "left_distinct", 2).alias("match_pct"),
-                         "max_left_rows", "max_right_rows")
-        out = row if out is None else out.unionByName(row)
-    return out
+    """Key coverage and fan-out of the catalogue's silver joins; joins to one table are measured together."""
+    parts = []
+    for right, key in dict.fromkeys((right, key) for *_, right, key in COVERAGE_JOINS):
+        lefts = {name: cat.silver(left).select(column) for name, left, column, *target in COVERAGE_JOINS if target == [right, key]}
+        parts.append(key_coverage(lefts, cat.silver(right).select(key)))
+    return reduce(DataFrame.union, parts).select(
+        F.col("child").alias("join_name"), F.col("child_keys").alias("left_distinct"), F.col("parent_keys").alias("right_distinct"),
+        F.col("matched_keys").alias("matched_distinct"), pct("matched_keys", "child_keys", 2).alias("match_pct"),
+        F.col("most_child_rows").alias("max_left_rows"), F.col("most_parent_rows").alias("max_right_rows"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cinestar.context import OPEN_END
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT
 from cinestar.functions.common import pct
-from cinestar.operators.lookup import orphan_count, orphans
+from cinestar.operators.lookup import key_coverage, orphans
 from cinestar.operators.profile import side_by_side, union_all
 from cinestar.plans.catalogue import Catalogue
 from cinestar.plans.gold import crew_items, has_crew_item
@@ -61,13 +61,14 @@ def integrity_suite(gold) -> DataFrame:
 
 
 def foreign_key_checks(gold) -> DataFrame:
-    """Orphan rows for each of the 15 foreign keys; a NULL key is an orphan."""
+    """Orphan rows for each of the 15 foreign keys; a NULL key is an orphan.  Each parent meets all its children at once."""
     parts = []
-    for child, ccol, parent, pcol in FOREIGN_KEYS:
-        n = orphan_count(_gold(gold, child), _gold(gold, parent), ccol, pcol)
-        parts.append(n.select(F.lit(upper_name(child)).alias("child_table"),
-                              F.lit(ccol).alias("child_column"),
-                              F.lit(upper_name(parent)).alias("parent_table"), "orphan_rows"))
+    for parent, key in dict.fromkeys((parent, key) for _, _, parent, key in FOREIGN_KEYS):
+        children = {f"{upper_name(child)}.{column}": _gold(gold, child).select(column)
+                    for child, column, *target in FOREIGN_KEYS if target == [parent, key]}
+        name = F.split("child", r"\.")
+        parts.append(key_coverage(children, _gold(gold, parent).select(key)).select(
+            name[0].alias("child_table"), name[1].alias("child_column"), F.lit(upper_name(parent)).alias("parent_table"), "orphan_rows"))
     return union_all(parts)
 
 

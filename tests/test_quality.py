@@ -48,12 +48,20 @@ def test_orphans_with_a_hot_key_match_plain_anti_join(spark):
 
 
 def test_orphan_count_matches_row_level_anti_join(spark):
-    from cinestar.operators.lookup import orphan_count
+    from cinestar.operators.lookup import key_coverage
     # Made-up keys: a third of the rows share one orphan key, plus NULLs and repeats.
     child = spark.createDataFrame([("k0",)] * 300 + [(f"k{i}",) for i in range(1, 600)] + [("k1",)] * 5
                                   + [(None,)] * 3, "k string")
     parent = spark.createDataFrame([(f"k{i}",) for i in range(1, 500)] + [(None,)], "k string")
     want = child.join(parent.withColumnRenamed("k", "p"), child["k"] == F.col("p"), "left_anti").count()
-    assert orphan_count(child, parent, "k", "k").collect()[0].orphan_rows == want == 300 + 100 + 3
+    assert key_coverage({"child": child.select("k")}, parent.select("k")).collect()[0].orphan_rows == want == 300 + 100 + 3
     empty = child.limit(0)
-    assert orphan_count(empty, parent, "k", "k").collect()[0].orphan_rows == 0
+    assert key_coverage({"child": empty.select("k")}, parent.select("k")).collect()[0].orphan_rows == 0
+
+
+def test_key_coverage_of_several_children(spark):
+    from cinestar.operators.lookup import key_coverage
+    def keys(*values):
+        return spark.createDataFrame([(v,) for v in values], "k int")
+    found = key_coverage({"a": keys(1, 1, 2, 9, None), "b": keys(3, 3, 3), "none": keys()}, keys(1, 2, 2, 3, None, None))
+    assert [tuple(r) for r in found.collect()] == [("a", 2, 3, 3, 2, 2, 2), ("b", 0, 1, 3, 1, 3, 1), ("none", 0, 0, 3, 0, None, None)]
