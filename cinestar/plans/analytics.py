@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cinestar.functions.cleansing import UNKNOWN_INT, UNKNOWN_TEXT, known
 from cinestar.functions.common import mean_of_one_decimal, one_decimal, pct
 from cinestar.operators.lists import list_length
-from cinestar.operators.lookup import broadcast_if_small, key_coverage
+from cinestar.operators.lookup import broadcast_if_small, key_coverage, resolve_key_salted, stored_hot_keys
 from cinestar.operators.profile import side_by_side
 from cinestar.plans.catalogue import Catalogue, title_rating
 
@@ -112,42 +112,45 @@ def language_coverage(cat: Catalogue) -> DataFrame:
 def crew_of_title(cat: Catalogue) -> DataFrame:
     """Directors and writers of each title, by role and name."""
     crew = broadcast_if_small(cat.gold("dim_crew").select("CrewKey", "Crew_Role"))
-    return (cat.gold("bridge_title_crew").select("TitleKey", "NameKey", "CrewKey")
-            .join(_titles(cat, "TitleKey", "Tconst", "PrimaryTitle"), "TitleKey")
-            .join(_names(cat, "NameKey", F.col("PrimaryName").alias("DirectorName")), "NameKey")
+    links = cat.gold("bridge_title_crew").select("TitleKey", "NameKey", "CrewKey")
+    # One person may be linked to a large share of all titles.
+    named = resolve_key_salted(links, cat.gold("dim_name"), "NameKey", "NameKey", "PrimaryName", "DirectorName",
+                               hot=stored_hot_keys(links, "NameKey"))
+    return (named.join(_titles(cat, "TitleKey", "Tconst", "PrimaryTitle"), "TitleKey")
             .join(crew, "CrewKey")
             .select("Tconst", "PrimaryTitle", "DirectorName", "Crew_Role")
             .orderBy("Tconst", "Crew_Role", "DirectorName"))
 
 
-def _principals(cat: Catalogue) -> DataFrame:
-    return (cat.gold("dim_principals")
-            .join(_titles(cat, "TitleKey", "Tconst"), "TitleKey"))
+def _with_title_id(cat: Catalogue, per_title: DataFrame) -> DataFrame:
+    """``per_title`` (aggregated by ``TitleKey``, so that credits are never shuffled one by one) with ``Tconst`` in its place."""
+    return per_title.join(_titles(cat, "TitleKey", "Tconst"), "TitleKey").select(
+        "Tconst", *[c for c in per_title.columns if c != "TitleKey"])
 
 
 def title_categories(cat: Catalogue) -> DataFrame:
     """Credit count per title and category."""
-    return (_principals(cat).groupBy("Tconst", "Category")
-            .agg(F.count(F.lit(1)).alias("credit_count")))
+    return _with_title_id(cat, cat.gold("dim_principals").groupBy("TitleKey", "Category")
+                          .agg(F.count(F.lit(1)).alias("credit_count")))
 
 
 def title_jobs(cat: Catalogue) -> DataFrame:
     """Distinct known jobs per title."""
-    return (_principals(cat).filter(F.col("Job") != F.lit(UNKNOWN_TEXT))
-            .select("Tconst", "Job").distinct())
+    return _with_title_id(cat, cat.gold("dim_principals").filter(F.col("Job") != F.lit(UNKNOWN_TEXT))
+                          .select("TitleKey", "Job").distinct())
 
 
 def title_characters(cat: Catalogue) -> DataFrame:
     """Distinct known characters per title (a multi-character credit is one value)."""
-    return (_principals(cat).filter(F.col("Characters") != F.lit(UNKNOWN_TEXT))
-            .select("Tconst", "Characters").distinct())
+    return _with_title_id(cat, cat.gold("dim_principals").filter(F.col("Characters") != F.lit(UNKNOWN_TEXT))
+                          .select("TitleKey", "Characters").distinct())
 
 
 def crew_diversity(cat: Catalogue) -> DataFrame:
     """Distinct people and distinct categories per credited title."""
-    return (_principals(cat).groupBy("Tconst")
-            .agg(F.count_distinct("NameKey").alias("people_count"),
-                 F.count_distinct("Category").alias("category_count")))
+    return _with_title_id(cat, cat.gold("dim_principals").groupBy("TitleKey")
+                          .agg(F.count_distinct("NameKey").alias("people_count"),
+                               F.count_distinct("Category").alias("category_count")))
 
 
 def _ranked(df: DataFrame, part: str, measure: str, k: int) -> DataFrame:

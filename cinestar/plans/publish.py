@@ -102,7 +102,9 @@ def bucketed_layout(cat: Catalogue, namespace: str = "gold_bucketed", buckets: i
 
     Tables bucketed on the same column into the same number of buckets join
     without a shuffle, so queries joining credits, ratings, bridges and titles
-    on ``TitleKey`` reuse one partitioning.
+    on ``TitleKey`` reuse one partitioning.  Rows are brought to their bucket
+    before writing, so a bucket is one file, or several where adaptive
+    execution splits a large one.
     """
     spark = cat.spark
     n = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
@@ -112,7 +114,7 @@ def bucketed_layout(cat: Catalogue, namespace: str = "gold_bucketed", buckets: i
     for name, column in BUCKET_COLUMNS.items():
         table = f"{_sql_ident(namespace)}.{_sql_ident(GOLD[name].stored_name)}"
         unregister_external(spark, namespace, GOLD[name].stored_name)
-        (cat.gold(name).write.bucketBy(n, column).sortBy(column).mode("overwrite")
+        (cat.gold(name).hint("rebalance", n, column).write.bucketBy(n, column).sortBy(column).mode("overwrite")
          .option("path", f"{root}/{GOLD[name].stored_name}").saveAsTable(table))
         rows.append((name, column, n, spark.table(table).count()))
     return spark.createDataFrame(rows, "table_name string, bucket_column string, buckets int, row_count bigint")

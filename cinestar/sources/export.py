@@ -11,6 +11,7 @@ import math
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
 from cinestar.plans.model import GOLD, GoldTable
 from cinestar.sources.storage import list_dirs
@@ -106,9 +107,14 @@ def load_conformed(spark: SparkSession, export_dir: str, out_dir: str,
 
 def write_clustered(df: DataFrame, keys: list[str], path: str, rows_per_file: int = 1_000_000,
                     rows: int | None = None) -> int:
-    """Rewrite ``df`` range-partitioned and sorted by ``keys``; files hold disjoint key ranges."""
+    """Rewrite ``df`` range-partitioned and sorted by ``keys``; files hold successive key ranges.
+
+    A key with more rows than a file should hold is spread over several files by the content of its rows, so only
+    copies of one whole row must stay together.
+    """
     n = df.count() if rows is None else rows
     files = max(1, math.ceil(n / rows_per_file))
-    (df.repartitionByRange(files, *keys).sortWithinPartitions(*keys)
+    content = F.xxhash64(*[f.name for f in df.schema.fields if not isinstance(f.dataType, MapType)])
+    (df.repartitionByRange(files, *keys, content).sortWithinPartitions(*keys)
        .write.mode("overwrite").parquet(path))
     return n

@@ -45,6 +45,17 @@ def test_clustered_files_hold_disjoint_ranges(spark):
     assert all(a.hi < b.lo for a, b in zip(ranges, ranges[1:]))
 
 
+def test_a_key_on_most_rows_is_spread_over_clustered_files(spark):
+    from pyspark.sql import functions as F
+    root = new_scratch_dir(spark, "test-cluster")
+    df = spark.range(0, 4000).selectExpr("if(id % 4 = 0, cast(id as int), -1) as k", "id")
+    X.write_clustered(df, ["k"], f"{root}/t", rows_per_file=500)
+    files = spark.read.parquet(f"{root}/t").groupBy(F.input_file_name()).agg(F.count("k").alias("n"), F.min("k").alias("lo"), F.max("k").alias("hi")).collect()
+    assert sum(f.n for f in files) == 4000 and max(f.n for f in files) < 1000
+    # A filter on another key still skips the files of the frequent one.
+    assert sum(f.lo <= 2000 <= f.hi for f in files) == 1
+
+
 def test_register_table_never_drops_a_managed_table(spark, tmp_path):
     from cinestar.plans.publish import register_table
     spark.sql(f"CREATE DATABASE IF NOT EXISTS reg_guard_test LOCATION '{tmp_path}/reg_guard_test.db'")

@@ -57,6 +57,9 @@ def test_bucketed_gold_tables_join_without_a_shuffle(spark, sf):
     cat = open_catalogue(spark, sf)
     out = {r.table_name: r.row_count for r in bucketed_layout(cat, "gold_bucketed_test").collect()}
     assert out["dim_principals"] == cat.gold("dim_principals").count()
+    # Each bucket is written by one task.
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert len(spark.table("gold_bucketed_test.gold_dim_principals").inputFiles()) <= buckets
     joined = (spark.table("gold_bucketed_test.gold_dim_principals")
               .join(spark.table("gold_bucketed_test.gold_dim_title"), "TitleKey")
               .groupBy("Tconst").count())

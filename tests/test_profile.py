@@ -40,6 +40,18 @@ def test_sample_values_smallest_first(spark):
     assert got == ["B", "a", "b", "c", "d"]
 
 
+def test_sample_values_leave_larger_values_out_early(spark):
+    df = spark.range(0, 20_000).selectExpr("cast(id as string) as many", "cast(id % 3 as string) as few", "cast(null as string) as none", "id as number")
+    bounds = P.smallest_value_bounds(df, 5)
+    assert sum(v <= bounds[0] for v in map(str, range(20_000))) < 50
+    assert bounds[2] is None
+    got = {}
+    for r in P.sample_values(df, "t", 5).orderBy("sample_rank").collect():
+        got.setdefault(r.column_name, []).append(r.value)
+    smallest = sorted(map(str, range(20_000)))[:5]
+    assert got == {"many": smallest, "few": ["0", "1", "2"], "number": smallest}
+
+
 def test_side_by_side_joins_one_row_results_without_a_join(spark):
     from cinestar.operators.profile import side_by_side
     a = spark.range(10).agg(F.count(F.lit(1)).alias("n"))
