@@ -143,30 +143,29 @@ def numeric_share(df: DataFrame, dataset: str, threshold: float = 0.8) -> DataFr
                           F.coalesce(F.col("numeric") > F.lit(threshold) * F.col("non_null"), F.lit(False)))
 
 
+# Rows looked at to bound the smallest values of a column.
+FIRST_ROWS = 2000
+
+
 def smallest_value_bounds(df: DataFrame, n: int) -> list[str | None]:
-    """For each column a value that at least ``n`` distinct values do not exceed, or None if too few were found.
+    """For each text column a value that at least ``n`` distinct values do not exceed, or None if too few were seen.
 
-    Values are dealt to groups by their hash.  The smallest values of different groups differ, so the ``n``-th of them
-    is such a bound, and hardly more than ``n`` values lie below it.  Each task sends one row.
+    The ``n``-th smallest distinct value of any rows is such a bound, so a look at the first few rows is enough.
     """
-    groups = 3 * n
-    found = []
-    for c in df.columns:
-        value = F.col(c).cast("string")
-        group = F.pmod(F.xxhash64(value), F.lit(groups))
-        smallest = F.array(*[F.min(F.when(group == g, value)) for g in range(groups)])
-        found.append(F.get(F.array_sort(F.array_compact(smallest)), F.lit(n - 1)).alias(c))
-    return list(df.agg(*found).first())
+    seen = [sorted({v for v in values if v is not None}) for values in zip(*df.head(FIRST_ROWS))]
+    return [values[n - 1] if len(values) >= n else None for values in seen] or [None] * len(df.columns)
 
 
 def sample_values(df: DataFrame, dataset: str, n: int = 5) -> DataFrame:
     """The ``n`` smallest distinct non-NULL values of each column, in binary order.
 
-    A first pass bounds them, so only values up to the bound are made distinct and ranked.
+    Larger values than a bound taken from the first rows are left out before values are made distinct, which spares
+    shuffling nearly all of them.
     """
-    low = [F.when(F.col(c).cast("string") <= bound, F.col(c)).alias(c) if bound is not None else F.col(c)
-           for c, bound in zip(df.columns, smallest_value_bounds(df, n))]
-    distinct = melt(df.select(*low), dataset).filter(F.col("value").isNotNull()).distinct()
+    text = df.select(*[F.col(c).cast("string").alias(c) for c in df.columns])
+    low = [F.when(F.col(c) <= bound, F.col(c)).alias(c) if bound is not None else F.col(c)
+           for c, bound in zip(df.columns, smallest_value_bounds(text, n))]
+    distinct = melt(text.select(*low), dataset).filter(F.col("value").isNotNull()).distinct()
     w = Window.partitionBy("dataset", "column_name").orderBy("value")
     return (distinct.withColumn("sample_rank", F.row_number().over(w))
             .filter(F.col("sample_rank") <= n)
