@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import math
+from functools import reduce
 from itertools import combinations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,8 +22,8 @@ from cinestar.plans.model import LIST_COLUMNS, SOURCES
 PER_MASK = 60
 # Share of the distinct rows that a key must tell apart; sources carry a few ids twice.
 KEY_SHARE = 0.99
-# Relative standard error of the sketches, and how many such errors rule a set of columns out.
-SKETCH_ERROR, ERRORS = 0.02, 5
+# A table's sketches hold about this many hashes (all, if it has fewer rows), and so many standard errors rule a set of columns out.
+SKETCH, ERRORS = 2 ** 17, 5
 
 
 # ------------------------------------------------------------ joins
@@ -86,6 +90,36 @@ def _distinct(tables: dict[str, DataFrame], sets: list[tuple[str, tuple]]) -> di
     return {sets[r["nth"]]: r["count"] for r in found}
 
 
+def _sketched(tables: dict[str, DataFrame], sets: list[tuple[str, tuple]], parts: dict[str, int]) -> dict[tuple[str, tuple], int]:
+    """Numbers of distinct combinations whose hash lies in the first of its table's ``parts`` equal ranges.
+
+    All rows are read.  Each value is hashed once, and a set's hash combines those of its columns.
+    """
+    def hashes_of(columns: list[str], wanted: list[tuple[int, tuple]], below: np.uint64):
+        def in_range(batches):
+            for batch in batches:
+                hashed = {c: v.to_numpy().view(np.uint64) for c, v in zip(columns, batch.columns)}
+                found = []
+                for _, s in wanted:
+                    # Multiplied, so that the range does not depend on the same bits of each column.
+                    h = reduce(np.bitwise_xor, [hashed[c] for c in s]) * np.uint64(0x9E3779B97F4A7C15)
+                    found.append(np.unique(h[h <= below]).view(np.int64))
+                nth = np.repeat(np.array([i for i, _ in wanted], np.int32), [len(f) for f in found])
+                yield pa.RecordBatch.from_arrays([pa.array(nth), pa.array(np.concatenate(found))], ["nth", "hash"])
+        return in_range
+
+    found = []
+    for name, df in tables.items():
+        wanted = [(i, s) for i, (t, s) in enumerate(sets) if t == name]
+        if wanted:
+            columns = [c for c in df.columns if any(c in s for _, s in wanted)]
+            hashed = df.select(*[F.xxhash64(F.lit(c), F.col(c), F.col(c).isNull()).alias(c) for c in columns])
+            below = np.uint64((2 ** 64 - 1) // parts[name])
+            found.append(hashed.mapInArrow(hashes_of(columns, wanted, below), "nth int, hash bigint"))
+    counts = union_all(found).distinct().groupBy("nth").count().collect()
+    return {sets[r["nth"]]: r["count"] for r in counts}
+
+
 def minimal_keys(tables: dict[str, DataFrame], share: float = KEY_SHARE) -> list[tuple[str, str, int, int]]:
     """``(table, columns, distinct rows, distinct keys)`` of every smallest set of columns that tells rows apart.
 
@@ -94,6 +128,8 @@ def minimal_keys(tables: dict[str, DataFrame], share: float = KEY_SHARE) -> list
     so a table is done once all its columns outside single-column keys fall short together.
     """
     rows = {t: n for (t, _), n in _distinct(tables, [(t, tuple(df.columns)) for t, df in tables.items()]).items()}
+    parts = {t: max(1, n // SKETCH) for t, n in rows.items()}
+    least = {t: share * n / parts[t] - (ERRORS * math.sqrt(n / parts[t]) if parts[t] > 1 else 0) for t, n in rows.items()}
     keys: dict[tuple[str, tuple], int] = {}
     left = {t: tuple(tables[t].columns) for t in rows}
     for size in range(1, max([len(c) for c in left.values()], default=0) + 1):
@@ -101,8 +137,7 @@ def minimal_keys(tables: dict[str, DataFrame], share: float = KEY_SHARE) -> list
                 if not any(t == k[0] and set(k[1]) <= set(s) for k in keys)]
         if not sets:
             break
-        about = _combinations_of(tables, sets).groupBy("nth").agg(F.approx_count_distinct("low", SKETCH_ERROR).alias("n"))
-        possible = [sets[r.nth] for r in about.collect() if r.n >= share * rows[sets[r.nth][0]] * (1 - ERRORS * SKETCH_ERROR)]
+        possible = [s for s, n in _sketched(tables, sets, parts).items() if n >= least[s[0]]]
         keys |= {s: n for s, n in _distinct(tables, possible).items() if n >= share * rows[s[0]]}
         if size == 1:
             left = {t: tuple(c for c in columns if (t, (c,)) not in keys) for t, columns in left.items()}

@@ -3,6 +3,7 @@
 import random
 from itertools import combinations
 
+from cinestar.plans import discovery
 from cinestar.plans.discovery import containments, minimal_keys
 
 
@@ -31,6 +32,19 @@ def test_minimal_keys_equal_brute_force(spark):
         assert set(minimal_keys(tables, share)) == want
 
 
+def test_only_sets_near_the_wanted_share_are_counted_exactly(spark, monkeypatch):
+    # "ab" tells 97% of the rows apart and "cd" all of them.
+    rows = [(str(n // 200), str(n % 200), str(i // 150), str(i % 150)) for i in range(20_000) for n in [max(i, 600)]]
+    table = spark.createDataFrame(rows, "a string, b string, c string, d string")
+    counted, exact = [], discovery._distinct
+    monkeypatch.setattr(discovery, "_distinct", lambda tables, sets: counted.extend(s for _, s in sets) or exact(tables, sets))
+    for size in (discovery.SKETCH, 10_000):
+        monkeypatch.setattr(discovery, "SKETCH", size)
+        counted.clear()
+        assert ("t", "c,d", 20_000, 20_000) in minimal_keys({"t": table})
+        assert ("c", "d") in counted and (size == 10_000 or ("a", "b") not in counted)
+
+
 def test_containments_equal_brute_force(spark):
     films = [("t1", "p1,p2", "None"), ("t2", " p2 ,,\\N", "t1"), (None, "p3", " x "), ("t2", "p2", "")]
     people = [("p1", "t1"), ("p2", "T2"), ("p9", None)]
