@@ -1,48 +1,27 @@
 """Token counts per document, from two tiers of known chunk lengths.
 
 The first tier is a table of frequent chunks with their token counts, broadcast
-to every worker; its size is fixed.  The second is each worker's own cache, which
-asks the tokenizer about chunks it has not met.  Chunks are never shuffled.
-
-Any table gives the same counts, so it only has to hold most of what texts are made
-of: a fixed number of the input's splits send their top chunks, however large the
-input is, and the caches cover what is frequent elsewhere.
+to every worker.  A tokenizer's vocabulary lists what is frequent in texts, so the
+table comes from there: no text is read for it, and its size is fixed.  The second
+is each worker's own cache, which asks the tokenizer about chunks it has not met.
+Chunks are never shuffled.
 """
 
-from collections import Counter
-
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cinestar.llm.chunks import CHUNK, LONGEST_CACHED, ChunkCache, json_tokenizer, text_or_empty
 
-# Chunks in the broadcast table, input splits it is made from, and chunks that each of them proposes.
+# Chunks in the broadcast table.
 FREQUENT = 32_768
-SPLITS = 16
-PER_SPLIT = 8_192
-# A split's running counts are cut back to their upper half beyond this size.
-COUNTED = 400_000
-
-
-def frequent_chunks(docs: DataFrame, text: str = "text", n: int = FREQUENT) -> list[str]:
-    """Up to ``n`` chunks that are frequent in the first ``SPLITS`` splits of ``docs``, most frequent first."""
-    def top(batches):
-        counts = Counter()
-        for batch in batches:
-            for t in batch.column(0).to_pylist():
-                counts.update(CHUNK.findall(t))
-                if len(counts) > COUNTED:
-                    counts = Counter(dict(counts.most_common(COUNTED // 2)))
-        best = [(c, k) for c, k in counts.most_common(PER_SPLIT) if len(c) <= LONGEST_CACHED]
-        yield pa.RecordBatch.from_arrays([pa.array([c for c, _ in best], pa.string()),
-                                          pa.array([k for _, k in best], pa.int64())], ["chunk", "seen"])
-
-    # At most SPLITS * PER_SPLIT short rows come back.
-    found = (docs.select(text_or_empty(text)).filter(F.spark_partition_id() < SPLITS)
-             .mapInArrow(top, "chunk string, seen bigint").toArrow())
-    found = found.group_by("chunk").aggregate([("seen", "sum")])
-    return found.sort_by([("seen_sum", "descending"), ("chunk", "ascending")])["chunk"].to_pylist()[:n]
+
+
+def frequent_chunks(tokenizer: bytes, n: int = FREQUENT) -> list[str]:
+    """The first ``n`` entries of the tokenizer's vocabulary that are whole chunks; merges learned early are the most frequent."""
+    known = json_tokenizer(tokenizer)
+    entries = dict.fromkeys(known.decode_batch([[i] for i in range(known.get_vocab_size())]))
+    return [c for c in entries if len(c) <= LONGEST_CACHED and CHUNK.fullmatch(c)][:n]
 
 
 def count_tokens(docs: DataFrame, tokenizer: bytes, text: str = "text", count: str = "n_tokens") -> DataFrame:
@@ -52,7 +31,7 @@ def count_tokens(docs: DataFrame, tokenizer: bytes, text: str = "text", count: s
     tokenizers library without added tokens; special tokens' strings in a text count as one
     token each, as that library does by default.  A column already called ``count`` is replaced.
     """
-    known = frequent_chunks(docs, text)
+    known = frequent_chunks(tokenizer)
     lengths = [len(e) for e in json_tokenizer(tokenizer).encode_batch_fast(known, add_special_tokens=False)]
     context = docs.sparkSession.sparkContext
     table, shared = context.broadcast(dict(zip(known, lengths))), context.broadcast(tokenizer)
