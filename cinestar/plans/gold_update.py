@@ -60,7 +60,7 @@ def gold_after_deliveries(cat: Catalogue, root: str | None = None) -> DataFrame:
     stored = {}
     for t in GOLD_TABLES:
         path = f"{root}/{t.stored_name}"
-        (history if t.name == "dim_title" else built[t.name]).write.mode("overwrite").parquet(path)
+        (history if t.name == "dim_title" else built[t.name]).write.mode("overwrite").parquet(path, compression="zstd")
         stored[t.name] = spark.read.parquet(path)
     # Against current versions alone, so the check of the parents is also one of the versions.
     lost = Q.foreign_key_checks({**stored, "dim_title": stored["dim_title"].filter("IsCurrent")}).filter("orphan_rows > 0").collect()

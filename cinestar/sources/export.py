@@ -97,7 +97,7 @@ def load_conformed(spark: SparkSession, export_dir: str, out_dir: str,
         spec = GOLD[name]
         loaded = conform(spark.read.parquet(f"{export_dir.rstrip('/')}/{name}"), spec)
         path = f"{out_dir.rstrip('/')}/{name}"
-        loaded.write.mode("overwrite").parquet(path)
+        loaded.write.mode("overwrite").parquet(path, compression="zstd")
         stored = spark.read.parquet(path)
         conforms = [(f.name, f.dataType) for f in loaded.schema] == \
                    [(f.name, f.dataType) for f in declared_schema(spark, spec)]

@@ -1,6 +1,7 @@
 """Gold tables from small silver inputs built in the test."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from cinestar.plans import gold as G
 
@@ -105,3 +106,15 @@ def test_hot_keys_join_apart_with_the_same_result(spark):
         assert salted.columns == plain.columns
         assert sorted(salted.collect()) == sorted(plain.collect())
         assert salted.filter("nconst = 'nm1'").count() == 300
+
+
+def test_lookups_leave_out_columns_that_no_table_keeps(spark, ctx):
+    titles = spark.createDataFrame([("tt1", 1), ("tt2", 2)], "Tconst string, TitleKey int")
+    names = spark.createDataFrame([("nm1", 1)], "NCONST string, NameKey int")
+    # A made-up audit column that fails when it is read.
+    audit = F.raise_error(F.lit("read")).cast("string")
+    credits = spark.createDataFrame([("tt1", 1, "nm1", "actor", "Unknown", "X")],
+                                    "tconst string, ordering long, nconst string, category string, job string, characters string")
+    assert G.dim_principals(credits.withColumn("loaded_by", audit), titles, names, ctx).count() == 1
+    episodes = spark.createDataFrame([("tt1", "tt2", 1, 1)], "tconst string, parentTconst string, seasonNumber int, episodeNumber int")
+    assert G.fact_episodes(episodes.withColumn("loaded_by", audit), titles, ctx).count() == 1
