@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from cinestar.context import new_scratch_dir
-from cinestar.llm.chunks import WORD_CHUNK, LastingCache, json_tokenizer, text_or_empty
+from cinestar.llm.chunks import ChunkIds, cut_texts, json_tokenizer, text_or_empty
 
 LANES, STEPS = 32, 256
 BLOCK = LANES * STEPS
@@ -30,8 +30,10 @@ FRAME_TOKENS = 32 * BLOCK
 # Frequencies add up to 2**BITS; states stay in [LOW, LOW * 2**32).
 BITS, LOW = 20, 1 << 31
 
-# Chunks whose ids a worker remembers, twice; some 120 MB.
-REMEMBERED = 300_000
+# Texts cut and encoded at a time.
+TEXTS = 2_000
+# Chunks whose ids a worker remembers; some 50 MB.
+REMEMBERED = 1_500_000
 
 FRAMES = ("part int, part_start bigint, doc_ids array<bigint>, sizes array<int>, states binary, "
           "word_counts array<int>, words binary, checksums array<bigint>")
@@ -44,6 +46,8 @@ class RangeCoder:
         ids, counts = (ids, counts) if len(ids) else ([0], [1])  # a stream without tokens
         order = np.argsort(ids)
         self.ids = np.asarray(ids, np.uint32)[order]
+        self.symbols = np.zeros(int(self.ids[-1]) + 1, np.uint32)
+        self.symbols[self.ids] = np.arange(len(self.ids))
         share = 1 + np.asarray(counts, np.float64)[order] * (((1 << BITS) - len(ids)) / max(1, np.sum(counts)))
         self.freq = share.astype(np.uint64)
         self.common = int(np.argmax(self.freq))
@@ -55,7 +59,7 @@ class RangeCoder:
         """Checkpoint states, words per block, words, and checksum per block of ``ids``."""
         blocks = -(-len(ids) // BLOCK)
         symbols = np.full(blocks * BLOCK, self.common)
-        symbols[:len(ids)] = np.searchsorted(self.ids, ids)
+        symbols[:len(ids)] = self.symbols[ids]
         symbols = symbols.reshape(blocks, STEPS, LANES)
         state = np.full((blocks, LANES), LOW, np.uint64)
         spilled, words = np.zeros(symbols.shape, bool), np.zeros(symbols.shape, "<u4")
@@ -93,15 +97,23 @@ class RangeCoder:
 _worker = {}
 
 
-def _worker_cache(tokenizer: bytes, kind: str) -> LastingCache:
+def _worker_cache(tokenizer: bytes, kind: str) -> ChunkIds:
     """This worker's packed ids by chunk, kept from task to task."""
     if _worker.get("tokenizer") != tokenizer:
-        known = json_tokenizer(tokenizer)
-        _worker.update(tokenizer=tokenizer, cache=LastingCache(
-            lambda new: [np.array(e.ids, kind).tobytes() for e in known.encode_batch_fast(new, add_special_tokens=False)], REMEMBERED))
+        _worker.update(tokenizer=tokenizer, cache=ChunkIds(json_tokenizer(tokenizer), kind, REMEMBERED))
     return _worker["cache"]
 
 
+def _encoded(texts: pa.Array, cache: ChunkIds, end: bytes) -> list[bytes]:
+    """The packed ids of each text with ``end`` after them.  Each different chunk of the texts is looked up once."""
+    chunks, starts = cut_texts(texts)
+    chunks = chunks.dictionary_encode()
+    ids = cache.ids_of(chunks.dictionary).take(chunks.indices)
+    raw = memoryview(ids.buffers()[2] or b"")
+    at = np.frombuffer(ids.buffers()[1], np.int64)[starts].tolist() if len(ids) else [0] * len(starts)
+    return [bytes(raw[a:b]) + end for a, b in zip(at, at[1:])]
+
+
 def encode_for_files(docs: DataFrame, tokenizer: bytes, end_id: int | None = 0) -> DataFrame:
     """``doc_id`` and the packed ids of each whole text, ``end_id`` appended unless None.
 
@@ -115,7 +127,8 @@ def encode_for_files(docs: DataFrame, tokenizer: bytes, end_id: int | None = 0)
     def encode(batches):
         cache = _worker_cache(shared.value, kind)
         for batch in batches:
-            coded = [b"".join(cache.values_of(WORD_CHUNK.findall(t))) + end for t in batch.column(1).to_pylist()]
+            texts = batch.column(1)
+            coded = [ids for i in range(0, len(texts), TEXTS) for ids in _encoded(texts.slice(i, TEXTS), cache, end)]
             yield pa.RecordBatch.from_arrays(
                 [batch.column(0), pa.array(coded, pa.binary()), pa.array([int(kind[-1])] * len(coded), pa.int32())],
                 ["doc_id", "ids", "width"])
@@ -132,8 +145,9 @@ def _frequencies(coded: DataFrame) -> DataFrame:
     def count(batches):
         seen = np.zeros(0, np.int64)
         for batch in batches:
-            for packed, width in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                one = np.bincount(_ids(packed, width), minlength=len(seen))
+            texts = [_ids(packed, width) for packed, width in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            if texts:
+                one = np.bincount(np.concatenate(texts), minlength=len(seen))
                 one[:len(seen)] += seen
                 seen = one
         ids = np.flatnonzero(seen)
