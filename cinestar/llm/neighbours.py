@@ -161,19 +161,21 @@ def search_graph(queries: DataFrame, nodes: DataFrame, edges: DataFrame, kind: s
     links = edges.select("a", "b").union(edges.select("b", "a"))
     asked = queries.select("query_id", F.col("vector").alias("asked"))
     best = Window.partitionBy("query_id").orderBy("distance", "node")
-    seen = stored(queries.select("query_id", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("visited")), "search")
-    while True:
-        ahead = Window.partitionBy("query_id", "visited").orderBy("distance", "node")
-        turn = seen.withColumn("now", ~F.col("visited") & (F.row_number().over(ahead) <= VISITED))
-        turn = stored(turn, "search")
-        if not turn.filter("now").limit(1).count():
-            return seen.select("query_id", "node", "distance")
-        new = (turn.filter("now").join(links, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")).distinct()
-               .join(turn.select("query_id", "node"), ["query_id", "node"], "left_anti"))
+    ahead = Window.partitionBy("query_id", "visited").orderBy("distance", "node")
+
+    def with_turn(seen: DataFrame) -> DataFrame:
+        """``seen``, stored with ``now``: whether a node is visited next.  One write a round keeps plans few and short."""
+        return stored(seen.withColumn("now", ~F.col("visited") & (F.row_number().over(ahead) <= VISITED)), "search")
+
+    seen = with_turn(queries.select("query_id", "node", F.lit(0.0).alias("distance"), F.lit(False).alias("visited")))
+    while not seen.filter("now").isEmpty():
+        new = (seen.filter("now").join(links, F.col("node") == F.col("a")).select("query_id", F.col("b").alias("node")).distinct()
+               .join(seen.select("query_id", "node"), ["query_id", "node"], "left_anti"))
         new = new.join(nodes.select("node", "vector"), "node").join(asked, "query_id").select(
             "query_id", "node", away("asked", "vector").alias("distance"), F.lit(False).alias("visited"))
-        seen = turn.select("query_id", "node", "distance", (F.col("visited") | F.col("now")).alias("visited")).union(new)
-        seen = stored(seen.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= kept).drop("n"), "search")
+        known = seen.select("query_id", "node", "distance", (F.col("visited") | F.col("now")).alias("visited")).union(new)
+        seen = with_turn(known.withColumn("n", F.row_number().over(best)).filter(F.col("n") <= kept).drop("n"))
+    return seen.select("query_id", "node", "distance")
 
 
 def nearest_vectors(vectors: DataFrame, every: int = 100, k: int = 10) -> DataFrame:
