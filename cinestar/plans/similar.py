@@ -54,17 +54,25 @@ def _traits(cat: Catalogue, many: int) -> tuple[DataFrame, DataFrame]:
 
 
 def _through_people(people: DataFrame, titles: DataFrame) -> DataFrame:
-    """``Tconst, similar_tconst, similarity`` of all titles that share one of ``people``."""
-    cast = people.join(titles, "TitleKey").select("trait", "Tconst", "size", F.concat("genres", "stars").alias("common"))
-    other = cast.toDF("trait", "other", "other_size", "other_common")
-    pairs = (cast.join(other, "trait").filter("Tconst < other")
-             .select("Tconst", "other", "size", "other_size", F.size(F.array_intersect("common", "other_common")).alias("common"))
-             .groupBy("Tconst", "other", "size", "other_size", "common").agg(F.count(F.lit(1)).alias("people")))
-    score = _similarity(F.col("people") + F.col("common"), F.col("size"), F.col("other_size"))
-    pairs = pairs.select("Tconst", F.col("other").alias("similar_tconst"), score.alias("similarity"))
-    both = [F.struct(F.col(one).alias("Tconst"), F.col(other).alias("similar_tconst"), "similarity")
-            for one, other in (("Tconst", "similar_tconst"), ("similar_tconst", "Tconst"))]
-    return pairs.select(F.inline(F.array(*both)))
+    """``Tconst, similar_tconst, similarity`` of titles that share one of ``people``, if similar enough for either title.
+
+    ``titles`` have a ``least`` similarity, below which a pair cannot be among the best of a title.  Pairs are by far the
+    most rows here, so they carry numbers alone, and only those that are left get their title ids.
+    """
+    cast = people.join(titles, "TitleKey").select("trait", F.col("TitleKey").cast("bigint").alias("one"), "size", "least",
+                                                  F.concat("genres", "stars").alias("common"))
+    other = cast.toDF("trait", "other", "other_size", "other_least", "other_common")
+    pairs = (cast.join(other, "trait").filter("one < other")
+             .select("one", "other", (F.col("size") + F.col("other_size")).alias("sizes"), F.least("least", "other_least").alias("least"),
+                     F.size(F.array_intersect("common", "other_common")).alias("common"))
+             .groupBy("one", "other", "sizes", "least", "common").agg(F.count(F.lit(1)).alias("people")))
+    pairs = pairs.withColumn("similarity", _similarity(F.col("people") + F.col("common"), F.col("sizes"), F.lit(0))).filter("similarity >= least")
+    ids = titles.select(F.col("TitleKey").cast("bigint").alias("key"), "Tconst", "least")
+    pairs = (pairs.select("one", "other", "similarity").join(ids.toDF("one", "id", "least"), "one")
+             .join(ids.toDF("other", "other_id", "other_least"), "other"))
+    both = [F.struct(F.col(one).alias("Tconst"), F.col(other).alias("similar_tconst"), "similarity", F.col(least).alias("least"))
+            for one, other, least in (("id", "other_id", "least"), ("other_id", "id", "other_least"))]
+    return pairs.select(F.inline(F.array(*both))).filter("similarity >= least").drop("least")
 
 
 def _sets_that_meet(sets: DataFrame) -> DataFrame:
@@ -85,12 +93,13 @@ def _sets_that_meet(sets: DataFrame) -> DataFrame:
 
 
 def _through_sets(cat: Catalogue, titles: DataFrame, through: str, traits: Column, k: int) -> DataFrame:
-    """The ``k`` titles most like each title among those that share one of its ``through``, judged by ``traits`` alone.
+    """``TitleKey, Tconst, best``: the ``k`` titles most like each title among those that share one of its ``through``.
 
+    They are judged by ``traits`` alone and listed best first, as ``minus`` their similarity and ``similar_tconst``.
     At equal numbers of shared traits the shorter title is more similar, so ``k + 1`` titles (one may be the title
     itself) are kept per set of traits and number shared.
     """
-    titles = titles.filter(F.size(through) > 0).select("Tconst", "size", F.col(through).alias("through"), traits.alias("traits"))
+    titles = titles.filter(F.size(through) > 0).select("TitleKey", "Tconst", "size", F.col(through).alias("through"), traits.alias("traits"))
     shortest = Window.partitionBy("traits").orderBy("size", "Tconst")
     sets = (titles.withColumn("n", F.row_number().over(shortest)).filter(F.col("n") <= k + 1)
             .groupBy("traits", "through").agg(F.array_sort(F.collect_list(F.struct("size", "Tconst"))).alias("members")))
@@ -109,8 +118,13 @@ def _through_sets(cat: Catalogue, titles: DataFrame, through: str, traits: Colum
     others = F.filter("near", lambda o: o["Tconst"] != F.col("Tconst"))
     scored = F.transform(others, lambda o: F.struct((-_similarity(o["shared"], F.col("size"), o["size"])).alias("minus"),
                                                     o["Tconst"].alias("similar_tconst")))
-    return (titles.join(near, "traits").select("Tconst", F.inline(F.slice(F.array_sort(scored), 1, k)))
-            .select("Tconst", "similar_tconst", (-F.col("minus")).alias("similarity")))
+    best = titles.join(near, "traits").select("TitleKey", "Tconst", F.slice(F.array_sort(scored), 1, k).alias("best"))
+    return cat.stage(best, f"best-through-{through}")
+
+
+def _listed(best: DataFrame) -> DataFrame:
+    """``Tconst, similar_tconst, similarity`` of all titles in the lists of :func:`_through_sets`."""
+    return best.select("Tconst", F.inline("best")).select("Tconst", "similar_tconst", (-F.col("minus")).alias("similarity"))
 
 
 def similar_titles(cat: Catalogue, k: int = 10, many: int = MANY_TITLES) -> DataFrame:
@@ -120,9 +134,14 @@ def similar_titles(cat: Catalogue, k: int = 10, many: int = MANY_TITLES) -> Data
     Titles that share nothing with any other have no rows.
     """
     people, titles = _traits(cat, many)
-    found = (_through_people(people, titles)
-             .union(_through_sets(cat, titles, "genres", F.col("genres"), k))
-             .union(_through_sets(cat, titles, "stars", F.concat("genres", "stars"), k)))
+    by_genres = _through_sets(cat, titles, "genres", F.col("genres"), k)
+    by_stars = _through_sets(cat, titles, "stars", F.concat("genres", "stars"), k)
+    # A title with k similar ones by genre, or by people of many titles, needs no others that are less similar than those.
+    least = (by_genres.union(by_stars).filter(F.size("best") == k).groupBy("TitleKey")
+             .agg(F.max(-F.element_at("best", k)["minus"]).alias("least")))
+    titles = titles.join(least, "TitleKey", "left").fillna(0.0, ["least"])
+    # One shuffle by title serves both the pairs and the ranking.
+    found = _through_people(people, titles).union(_listed(by_genres)).union(_listed(by_stars)).repartition("Tconst")
     # A pair met in several ways has its full similarity in one of them and a smaller one in the others.
     found = found.groupBy("Tconst", "similar_tconst").agg(F.max("similarity").alias("similarity"))
     best = Window.partitionBy("Tconst").orderBy(F.desc("similarity"), "similar_tconst")

@@ -6,7 +6,7 @@ from collections import defaultdict
 import pytest
 
 from cinestar.plans.catalogue import Catalogue
-from cinestar.plans.similar import similar_titles
+from cinestar.plans.similar import _through_people, similar_titles
 
 
 def expected(traits, k):
@@ -37,3 +37,12 @@ def test_equals_a_comparison_of_all_pairs(spark, many):
             traits[f"tt{(t * 37) % 120:03}"].add((kind, trait))
     found = {(r.Tconst, r.position): (r.similar_tconst, r.similarity) for r in similar_titles(cat, 10, many).collect()}
     assert found == expected(traits, 10)
+
+
+def test_pairs_below_the_least_similarity_are_dropped(spark):
+    people = spark.createDataFrame([(t, 2) for t in (1, 2, 3)], "TitleKey int, trait bigint")
+    # Made-up titles that share one person; the third has many other people, and takes any partner.
+    titles = spark.createDataFrame([(1, "a", 2, [], [], 0.2), (2, "b", 2, [], [], 0.2), (3, "c", 9, [], [], 0.0)],
+                                   "TitleKey int, Tconst string, size int, genres array<bigint>, stars array<bigint>, least double")
+    got = {(r.Tconst, r.similar_tconst): r.similarity for r in _through_people(people, titles).collect()}
+    assert got == {("a", "b"): 1 / 3, ("b", "a"): 1 / 3, ("c", "a"): 0.1, ("c", "b"): 0.1}
