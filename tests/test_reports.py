@@ -2,6 +2,7 @@
 
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 from pyspark.sql import functions as F
@@ -30,6 +31,23 @@ def test_repeat_collaborations_equal_brute_force(spark):
         assert len(got) == len(want) and set(got) == want
 
 
+def _plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_loaded_crew_rows_are_counted_without_grouping_their_lists(spark):
+    # Made-up crew rows: one twice, one of a person in both lists, one of an unknown title, one of unknown people, one empty.
+    rows = [("t1", "n1,n2", "n1"), ("t1", "n1,n2", "n1"), ("t2", "n9", "n2"), ("t9", "n1", None), ("t2", "n8", "n9"), ("t2", None, None)]
+    cat = Catalogue(spark, "made-up")
+    cat.set_silver("title_crew", spark.createDataFrame(rows, "tconst string, directors string, writers string"))
+    cat.set_gold("dim_title", spark.createDataFrame([(1, "t1"), (2, "t2")], "TitleKey int, Tconst string"))
+    cat.set_gold("dim_name", spark.createDataFrame([(1, "n1"), (2, "n2")], "NameKey int, NCONST string"))
+    loaded = R._loaded_crew_rows(cat)
+    assert loaded.first().n == 3
+    # Title, item and row number are all that rows are brought together by.
+    assert len(re.findall("Exchange hashpartitioning", _plan(loaded))) <= 5
+
+
 def test_rating_history(spark, tmp_path):
     ratings = [("t1", "5.7", "10"), ("t1", "5.7", "10"), ("t1", "9.0", "2"), ("t2", "\\N", "5"), (None, "1.0", "1")]
     later = [("t1", "5.6", "8", "2026-02-01"), ("t1", "5.6", "8", "2026-02-01"), ("t2", "4.0", "6", "2026-03-01"),
