@@ -35,6 +35,17 @@ def _plan(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def test_tasks_for_pairs_of_people_grow_with_the_pairs(spark, monkeypatch):
+    cat = Catalogue(spark, "made-up")
+    cat.set_gold("dim_principals", spark.createDataFrame([(t, p) for t in range(10) for p in range(4)], "TitleKey int, NameKey int"))
+    cat.set_gold("dim_name", spark.createDataFrame([(i, f"nm{i}") for i in range(4)], "NameKey int, NCONST string"))
+    monkeypatch.setattr(R, "PAIRS_PER_TASK", 2)
+    pairs = R.repeat_collaborations(cat)
+    # 10 titles of 6 pairs each.
+    assert "30" in re.findall(r"hashpartitioning\(a#\d+L?, b#\d+L?, (\d+)\)", _plan(pairs))
+    assert sorted(map(tuple, pairs.collect())) == [(f"nm{a}", f"nm{b}", 10) for a, b in itertools.combinations(range(4), 2)]
+
+
 def test_loaded_crew_rows_are_counted_without_grouping_their_lists(spark):
     # Made-up crew rows: one twice, one of a person in both lists, one of an unknown title, one of unknown people, one empty.
     rows = [("t1", "n1,n2", "n1"), ("t1", "n1,n2", "n1"), ("t2", "n9", "n2"), ("t9", "n1", None), ("t2", "n8", "n9"), ("t2", None, None)]
