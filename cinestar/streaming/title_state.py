@@ -1,8 +1,9 @@
 """Latest known attributes of each title, maintained from a stream of title deliveries.
 
 The stream is a folder of Parquet files holding title snapshot rows
-(``title_basics`` columns plus ``snapshot_ts`` and ``received_ts``), read
-one file per micro-batch in arrival order.  Rows are cleaned by the silver
+(``title_basics`` columns plus ``snapshot_ts`` and ``received_ts``), read in
+arrival order.  A micro-batch takes files up to a total size, so a delivery in
+many small files costs no more batches than the same rows in one.  Rows are cleaned by the silver
 title rules, and a streaming aggregation keeps, per title,
 ``min(struct(-snapshot_ts, survivor order...))``: the row with the newest
 snapshot time, ties broken by the dimension's survivor order.  The order of
@@ -28,6 +29,7 @@ from cinestar.plans.model import SOURCES
 
 SNAPSHOT_SCHEMA = ", ".join([f"{c} string" for c in SOURCES["title_basics"]]
                             + ["snapshot_ts timestamp", "received_ts timestamp"])
+BYTES_PER_BATCH = 256 * 1024 * 1024
 STATE_COLUMNS = ["tconst", *TITLE_SURVIVOR_ORDER, "snapshot_ts"]
 
 
@@ -39,9 +41,9 @@ def _best(df: DataFrame) -> DataFrame:
 
 
 def start_title_state(spark: SparkSession, snapshot_dir: str, changes_dir: str, checkpoint_dir: str,
-                      files_per_batch: int = 1, available_now: bool = True) -> StreamingQuery:
+                      bytes_per_batch: int = BYTES_PER_BATCH, available_now: bool = True) -> StreamingQuery:
     """Start the stateful query over ``snapshot_dir``; returns the running query."""
-    stream = (spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxFilesPerTrigger", files_per_batch)
+    stream = (spark.readStream.schema(SNAPSHOT_SCHEMA).option("maxBytesPerTrigger", bytes_per_batch)
               .parquet(snapshot_dir))
     clean = S.clean_snapshot(stream, "title_basics", ["snapshot_ts"])
 

@@ -56,3 +56,10 @@ def test_stream_restart_equals_uninterrupted(spark):
                 os.link(f"{root}/all-src/b{i}/{f}", f"{root}/part/{i:03d}-{f}")
         got = run_title_state(spark, f"{root}/part", f"{root}/work-part")
     assert _state(got.collect()) == want
+
+
+def test_many_small_files_share_a_batch(spark):
+    root = new_scratch_dir(spark, "test-stream").replace("file:", "")
+    spark.createDataFrame([r for rows in BATCHES for r in rows], SNAPSHOT_SCHEMA).repartition(6).write.parquet(f"{root}/feed")
+    assert _state(run_title_state(spark, f"{root}/feed", f"{root}/work").collect()) == {"tt1": ("New", 95, MAR), "tt2": ("A", 80, FEB)}
+    assert len([d for d in os.listdir(f"{root}/work/changes") if d.startswith("batch_id=")]) == 1
