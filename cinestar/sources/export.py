@@ -30,11 +30,18 @@ def file_count(rows: int) -> int:
 
 
 def export_table(df: DataFrame, path: str) -> tuple[int, int]:
-    """Write ``df`` to ``path`` replacing earlier output, as many files as its tier says."""
-    rows = df.count()
-    files = file_count(rows)
-    df.repartition(files).write.mode("overwrite").parquet(path)
-    return rows, files
+    """Write ``df`` to ``path`` replacing earlier output, as many files as its tier says.
+
+    A large stored table that is read in several parts per file is not shuffled: each file takes whole parts, which
+    also compress better than mixed rows.  Rows are dealt out anew when the table is small, when there are too few
+    parts or when one holds more than a file's share.
+    """
+    parts = df.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("n"))
+    held = parts.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("rows"), F.count(F.lit(1)).alias("parts"), F.max("n").alias("most")).first()
+    files = file_count(held["rows"])
+    whole = files > 1 and held["parts"] >= 2 * files and held["most"] * files <= held["rows"]
+    (df.coalesce(files) if whole else df.repartition(files)).write.mode("overwrite").parquet(path)
+    return held["rows"], files
 
 
 def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:

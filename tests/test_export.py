@@ -34,6 +34,26 @@ def test_export_manifest_and_conformed_load(spark):
     assert spark.read.parquet(f"{root}/conformed/dim_principals").columns == GOLD["dim_principals"].column_names
 
 
+def _rows_per_file(spark, path):
+    from pyspark.sql import functions as F
+    return spark.read.parquet(path).groupBy(F.input_file_name()).agg(F.count("id").alias("n"), F.min("id").alias("lo"), F.max("id").alias("hi")).collect()
+
+
+def test_a_large_table_is_exported_without_mixing_its_parts(spark):
+    path = f"{new_scratch_dir(spark, 'test-export')}/t"
+    assert X.export_table(spark.range(0, 1_200_000, 1, 8), path) == (1_200_000, 2)
+    low, high = sorted(_rows_per_file(spark, path), key=lambda f: f.lo)
+    assert low.n + high.n == 1_200_000 and low.hi < high.lo
+
+
+def test_a_table_mostly_in_one_part_is_exported_in_even_files(spark):
+    path = f"{new_scratch_dir(spark, 'test-export')}/t"
+    uneven = spark.range(0, 1_100_000, 1, 1).union(spark.range(1_100_000, 1_200_000, 1, 7))
+    assert X.export_table(uneven, path) == (1_200_000, 2)
+    files = _rows_per_file(spark, path)
+    assert len(files) == 2 and max(f.n for f in files) < 700_000
+
+
 def test_clustered_files_hold_disjoint_ranges(spark):
     root = new_scratch_dir(spark, "test-cluster")
     df = spark.range(0, 1000).selectExpr("cast(id * 7 % 1000 as int) as k", "id")
