@@ -8,6 +8,7 @@ statistics let range filters skip files.
 from __future__ import annotations
 
 import math
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -44,12 +45,13 @@ def export_table(df: DataFrame, path: str) -> tuple[int, int]:
     return held["rows"], files
 
 
-def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str) -> DataFrame:
-    """Export each table to ``<out_dir>/<name>``; one row per table with rows and files."""
-    rows = []
-    for name, df in tables.items():
-        n, files = export_table(df, f"{out_dir.rstrip('/')}/{name}")
-        rows.append((name, n, files))
+def export_tables(spark: SparkSession, tables: dict[str, DataFrame], out_dir: str, workers: int = 4) -> DataFrame:
+    """Export each table to ``<out_dir>/<name>``, several at a time; one row per table with rows and files."""
+    def export(name: str) -> tuple:
+        return (name, *export_table(tables[name], f"{out_dir.rstrip('/')}/{name}"))
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = list(pool.map(export, tables))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, file_count int")
 
 
@@ -97,10 +99,9 @@ def declared_schema(spark: SparkSession, spec: GoldTable):
 
 
 def load_conformed(spark: SparkSession, export_dir: str, out_dir: str,
-                   names: list[str] | None = None) -> DataFrame:
-    """Load each exported table into its declared columns, write it, and report conformance."""
-    rows = []
-    for name in names or list(GOLD):
+                   names: list[str] | None = None, workers: int = 4) -> DataFrame:
+    """Load each exported table into its declared columns, write it, and report conformance; several at a time."""
+    def load(name: str) -> tuple:
         spec = GOLD[name]
         loaded = conform(spark.read.parquet(f"{export_dir.rstrip('/')}/{name}"), spec)
         path = f"{out_dir.rstrip('/')}/{name}"
@@ -108,7 +109,10 @@ def load_conformed(spark: SparkSession, export_dir: str, out_dir: str,
         stored = spark.read.parquet(path)
         conforms = [(f.name, f.dataType) for f in loaded.schema] == \
                    [(f.name, f.dataType) for f in declared_schema(spark, spec)]
-        rows.append((name, stored.count(), conforms))
+        return (name, stored.count(), conforms)
+
+    with ThreadPoolExecutor(max_workers=workers) as pool:
+        rows = list(pool.map(load, names or list(GOLD)))
     return spark.createDataFrame(rows, "table_name string, row_count bigint, conforms boolean")
 
 
